@@ -81,8 +81,8 @@ def country_text_variants(spark: SparkSession, folder: str) -> DataFrame:
 def _archive_verdicts(spark: SparkSession, folder: str):
     annotated = cleaning.annotate_archive(read_state_vectors(spark, folder))
     silver = cleaning.silver_rows(annotated, ["snapshot_time", "file_name"])
-    snapshots = annotated.groupBy("file_name").agg(F.max("snapshot_time").alias("snapshot_time"))
-    return silver, quality.check_violations(silver.drop("snapshot_time"), snapshots, ARCHIVE_KEYS)
+    stats = cleaning.snapshot_stats(annotated, ARCHIVE_KEYS)
+    return silver, quality.violations_from_stats(stats, ARCHIVE_KEYS)
 
 
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,14 +107,20 @@ def _gold(spark: SparkSession, folder: str) -> DataFrame:
     return gold.window_aggregates(silver, quality.gate(violations, ARCHIVE_KEYS), ARCHIVE_KEYS)
 
 
+def _stored_gold(spark: SparkSession, folder: str, job: str) -> tuple[Warehouse, DataFrame]:
+    """Write silver to a fresh warehouse and aggregate gold from it; empty silver is an error."""
+    wh = _warehouse(spark, job)
+    silver, _, rows = batch.stage_archive(wh, read_state_vectors(spark, folder))
+    if silver.isEmpty():
+        raise ValueError("silver is empty: nothing to aggregate")
+    return wh, rows
+
+
 def window_aggregates(spark: SparkSession, folder: str) -> DataFrame:
     """Gold of passing snapshots; an archive with no silver rows at all is an error."""
     _ready(spark)
-    wh = _warehouse(spark, "window_aggregates")
-    wh.write_silver(cleaning.clean_states(read_state_vectors(spark, folder)))
-    if wh.read_silver().isEmpty():
-        raise ValueError("silver is empty: nothing to aggregate")
-    return _gold(spark, folder)
+    _, rows = _stored_gold(spark, folder, "window_aggregates")
+    return rows.drop("landed_at")
 
 
 def gold_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,16 +160,15 @@ def snapshot_profile(spark: SparkSession, folder: str) -> DataFrame:
 def _archive_source(spark: SparkSession, folder: str) -> DataFrame:
     state_vectors = read_state_vectors(spark, folder)
     landed_at = state_vectors.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
-    rows = _gold(spark, folder).join(landed_at, "file_name")
-    return staging.latest_per_key(rows, ["snapshot_time", "landed_at", "file_name"])
+    return batch.upsert_source(_gold(spark, folder).join(landed_at, "file_name"))
 
 
 def upsert_window_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Staging after upserting the archive's gold at the month-end load time."""
     _ready(spark)
-    wh = _warehouse(spark, "upsert_window_metrics")
+    wh, rows = _stored_gold(spark, folder, "upsert_window_metrics")
     wh.seed_staging(read_window_metrics(spark, folder))
-    wh.upsert(_archive_source(spark, folder), MONTH_END_LOAD)
+    wh.upsert(batch.upsert_source(rows), MONTH_END_LOAD)
     return wh.read_staging()
 
 
@@ -411,8 +416,8 @@ def silver_csv_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     _ready(spark)
-    out = f"{session.new_run_folder(spark, 'gold_csv_export')}/gold_csv"
-    return csv_export.gold_csv_export(spark, _gold(spark, folder), out)
+    wh, rows = _stored_gold(spark, folder, "gold_csv_export")
+    return csv_export.gold_csv_export(spark, rows.drop("landed_at"), f"{wh.root}/gold_csv")
 
 
 def csv_readback(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,10 +5,11 @@ first, from every stored row; only then are the plausibility rules applied.
 If the newest report is bad the aircraft is absent from that snapshot: an
 older, good report never replaces it.
 
-The choice of the newest report is an aggregation (``min`` over an ordering
-struct that carries the whole row), not a window. Spark combines it map-side,
-so a hot key, such as an aircraft with many reports or a file stored many
-times, is reduced before the shuffle instead of landing whole in one task.
+The newest report is chosen with ``row_number() = 1`` per snapshot and
+aircraft, which Spark runs with a partial group limit on the map side: a hot
+group, such as an aircraft with many reports or a file stored many times, is
+cut down to one row per map task before the shuffle. All later steps are
+aggregations with partial (map-side) combination.
 
 Rules, in the order a rejected report is attributed to them:
 
@@ -21,7 +22,7 @@ Rules, in the order a rejected report is attributed to them:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aviolake.functions import clean_text, flag_or_false, parse_double, parse_long, snapshot_seconds
@@ -57,38 +58,48 @@ def archive_vectors(state_vectors: DataFrame) -> DataFrame:
     return state_vectors.select(*cols)
 
 
-def pick_latest(vectors: DataFrame, snapshot_keys: list[str], count_reports: bool = False) -> DataFrame:
+def _newest_first(has_identity: bool) -> list[Column]:
+    """Ordering of an aircraft's reports within a snapshot: newest first."""
+    lc = parse_double("last_contact")
+    order = [lc.isNull(), lc.desc(), F.col("pos").asc()]
+    if has_identity:
+        order += [F.col(ROW_FILE).asc(), F.col(ROW_INDEX).asc()]
+    return order
+
+
+def pick_latest(vectors: DataFrame, snapshot_keys: list[str]) -> DataFrame:
     """One row per snapshot and aircraft id: the newest stored report.
 
     Newest means the greatest ``last_contact`` read as a number; reports
     without one come last; ties go to the smallest position in the payload,
-    then to the first stored copy. Null ids form one group. Adds
-    ``stored_rows`` (all stored rows of the group) and, with
-    ``count_reports``, ``reports`` (its distinct positions).
+    then to the first stored copy. Null ids form one group.
+
+    Planned as ``row_number() = 1`` over the group, which Spark executes with
+    a partial group limit before the shuffle: each map task already keeps
+    only its newest report per group, so a hot group (an aircraft with many
+    reports, a file stored many times) is reduced before it is exchanged.
+    """
+    newest = Window.partitionBy(*snapshot_keys, "icao24").orderBy(
+        *_newest_first(ROW_FILE in vectors.columns)
+    )
+    return vectors.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1).drop("_rank")
+
+
+def pick_latest_with_reports(vectors: DataFrame, snapshot_keys: list[str]) -> DataFrame:
+    """Like :func:`pick_latest`, plus ``reports``: the group's distinct positions.
+
+    An aggregation: the newest report is the minimum of an ordering struct
+    that carries the row, and the distinct count is planned by Spark as a
+    two-step aggregation, both combined map-side.
     """
     lc = parse_double("last_contact")
-    has_identity = ROW_FILE in vectors.columns
-    order = [
-        lc.isNull().alias("o_missing"),
-        (-lc).alias("o_newest"),
-        F.col("pos").alias("o_pos"),
-    ]
-    if has_identity:
-        order += [F.col(ROW_FILE).alias("o_file"), F.col(ROW_INDEX).alias("o_index")]
-    carried = [c for c in vectors.columns if c not in (*snapshot_keys, "icao24", ROW_FILE, ROW_INDEX)]
-    aggs = [
+    order = [lc.isNull().alias("o_missing"), (-lc).alias("o_newest"), F.col("pos").alias("o_pos")]
+    carried = [c for c in vectors.columns if c not in (*snapshot_keys, "icao24")]
+    picked = vectors.groupBy(*snapshot_keys, "icao24").agg(
         F.min(F.struct(*order, *[F.col(c) for c in carried])).alias("w"),
-        F.count(F.lit(1)).alias("stored_rows"),
-    ]
-    if count_reports:
-        aggs.append(F.count_distinct("pos").alias("reports"))
-    picked = vectors.groupBy(*snapshot_keys, "icao24").agg(*aggs)
-    out = [*snapshot_keys, "icao24", *[F.col(f"w.{c}").alias(c) for c in carried], "stored_rows"]
-    if has_identity:
-        out += [F.col("w.o_file").alias(ROW_FILE), F.col("w.o_index").alias(ROW_INDEX)]
-    if count_reports:
-        out.append("reports")
-    return picked.select(*out)
+        F.count_distinct("pos").alias("reports"),
+    )
+    return picked.select(*snapshot_keys, "icao24", *[F.col(f"w.{c}").alias(c) for c in carried], "reports")
 
 
 def rejection_reason(raw_velocity: Column, raw_altitude: Column, country: Column,
@@ -165,42 +176,59 @@ def dedup_latest(state_vectors: DataFrame) -> DataFrame:
     Returns the chosen position, its raw ``last_contact`` text and
     ``reports``, the number of distinct positions the aircraft had.
     """
-    vectors = archive_vectors(state_vectors).select("file_name", "icao24", "pos", "last_contact")
-    latest = pick_latest(vectors, ["file_name"], count_reports=True)
+    vectors = state_vectors.select("file_name", "icao24", "pos", "last_contact")
+    latest = pick_latest_with_reports(vectors, ["file_name"])
     return latest.select("file_name", "icao24", "pos", "last_contact", "reports")
 
 
-def funnel_from_annotated(annotated: DataFrame, keys: list[str]) -> DataFrame:
-    """Per snapshot: stored rows, rows removed by each rule, rows kept."""
-    def dropped(reason: str) -> Column:
-        return F.count_if(F.col("reason") == reason).cast("bigint")
+def snapshot_stats(annotated: DataFrame, keys: list[str]) -> DataFrame:
+    """One aggregation per snapshot over its chosen reports: rule counts and check inputs.
+
+    Gives the snapshot time, the chosen reports, how many each rule removed,
+    the kept (silver) rows, and over the kept rows the figures the quality
+    checks need: distinct ids (null counted as one), null ids, negative
+    velocities and null countries.
+    """
+    kept = F.col("reason").isNull()
 
-    agg = annotated.groupBy(*keys).agg(
+    def count_when(cond: Column) -> Column:
+        return F.count_if(cond).cast("bigint")
+
+    stats = annotated.groupBy(*keys).agg(
         F.max("snapshot_time").alias("snapshot_time"),
-        F.sum("stored_rows").cast("bigint").alias("raw_rows"),
         F.count(F.lit(1)).alias("chosen_rows"),
-        dropped("no_signal").alias("dropped_no_signal"),
-        dropped("no_country").alias("dropped_no_country"),
-        dropped("overspeed").alias("dropped_overspeed"),
-        dropped("stale").alias("dropped_stale"),
-        F.count_if(F.col("reason").isNull()).cast("bigint").alias("kept_rows"),
+        *[count_when(F.col("reason") == r).alias(f"dropped_{r}") for r in REASONS[1:]],
+        count_when(kept).alias("kept_rows"),
+        F.count_distinct(F.when(kept, F.col("icao24"))).alias("kept_ids"),
+        count_when(kept & F.col("icao24").isNull()).alias("kept_null_ids"),
+        count_when(kept & (F.col("s_velocity") < 0)).alias("kept_negative_velocity"),
+        count_when(kept & F.col("s_country").isNull()).alias("kept_null_country"),
     )
-    return agg.select(
+    return stats
+
+
+def raw_counts(state_vectors: DataFrame, keys: list[str]) -> DataFrame:
+    """Stored rows per snapshot, copies included."""
+    return state_vectors.groupBy(*keys).agg(F.count(F.lit(1)).alias("raw_rows"))
+
+
+def funnel_from_stats(raw: DataFrame, stats: DataFrame, keys: list[str]) -> DataFrame:
+    """Per snapshot: stored rows, rows removed by each rule, rows kept."""
+    return raw.join(stats, keys).select(
         *keys,
         "snapshot_time",
         "raw_rows",
         (F.col("raw_rows") - F.col("chosen_rows")).alias("dropped_duplicate"),
-        "dropped_no_signal",
-        "dropped_no_country",
-        "dropped_overspeed",
-        "dropped_stale",
+        *[f"dropped_{r}" for r in REASONS[1:]],
         "kept_rows",
     )
 
 
 def cleaning_funnel(state_vectors: DataFrame) -> DataFrame:
     """Per archived file: how many stored reports each rule removed and how many were kept."""
-    return funnel_from_annotated(annotate_archive(state_vectors), ["file_name"])
+    keys = ["file_name"]
+    stats = snapshot_stats(annotate_archive(state_vectors), keys)
+    return funnel_from_stats(raw_counts(state_vectors, keys), stats, keys)
 
 
 def rejected_states(state_vectors: DataFrame) -> DataFrame:

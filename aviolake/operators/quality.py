@@ -11,41 +11,51 @@ still get a verdict.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The checks in the order they are applied.
 CHECKS = ["min_rows", "unique_id", "id_not_null", "velocity_non_negative", "country_not_null"]
 
 
-def check_violations(silver: DataFrame, snapshots: DataFrame, keys: list[str]) -> DataFrame:
-    """Per snapshot, the number of violations of each check.
+def violations_from_stats(stats: DataFrame, keys: list[str]) -> DataFrame:
+    """Violations per check from per-snapshot figures over the kept rows.
 
-    ``snapshots`` lists every snapshot (``keys`` plus ``snapshot_time``);
-    ``silver`` holds their kept rows. Duplicate ids count null as one value.
+    ``stats`` holds ``snapshot_time``, ``kept_rows``, ``kept_ids`` (distinct
+    non-null ids), ``kept_null_ids``, ``kept_negative_velocity`` and
+    ``kept_null_country``; missing figures count as zero.
     """
-    stats = silver.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("silver_rows"),
-        F.count_distinct("icao24").alias("distinct_ids"),
-        F.count_if(F.col("icao24").isNull()).cast("bigint").alias("null_ids"),
-        F.count_if(F.col("velocity") < 0).cast("bigint").alias("negative_velocity"),
-        F.count_if(F.col("origin_country").isNull()).cast("bigint").alias("null_country"),
-    )
-    joined = snapshots.join(stats, keys, "left")
-    rows = F.coalesce(F.col("silver_rows"), F.lit(0).cast("bigint"))
-    distinct_ids = F.coalesce(F.col("distinct_ids"), F.lit(0).cast("bigint")) + F.when(
-        F.col("null_ids") > 0, 1
-    ).otherwise(0)
-    return joined.select(
+    def z(name: str) -> Column:
+        return F.coalesce(F.col(name), F.lit(0)).cast("bigint")
+
+    rows = z("kept_rows")
+    distinct_ids = z("kept_ids") + F.when(z("kept_null_ids") > 0, 1).otherwise(0)
+    return stats.select(
         *keys,
         "snapshot_time",
         rows.alias("silver_rows"),
         F.when(rows == 0, 1).otherwise(0).cast("bigint").alias("min_rows"),
         (rows - distinct_ids).cast("bigint").alias("unique_id"),
-        F.coalesce(F.col("null_ids"), F.lit(0)).cast("bigint").alias("id_not_null"),
-        F.coalesce(F.col("negative_velocity"), F.lit(0)).cast("bigint").alias("velocity_non_negative"),
-        F.coalesce(F.col("null_country"), F.lit(0)).cast("bigint").alias("country_not_null"),
+        z("kept_null_ids").alias("id_not_null"),
+        z("kept_negative_velocity").alias("velocity_non_negative"),
+        z("kept_null_country").alias("country_not_null"),
+    )
+
+
+def check_violations(silver: DataFrame, snapshots: DataFrame, keys: list[str]) -> DataFrame:
+    """Per snapshot, the number of violations of each check.
+
+    ``snapshots`` lists every snapshot (``keys`` plus ``snapshot_time``);
+    ``silver`` holds their kept rows. Duplicate ids count null as one value.
+    """
+    stats = silver.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("kept_rows"),
+        F.count_distinct("icao24").alias("kept_ids"),
+        F.count_if(F.col("icao24").isNull()).cast("bigint").alias("kept_null_ids"),
+        F.count_if(F.col("velocity") < 0).cast("bigint").alias("kept_negative_velocity"),
+        F.count_if(F.col("origin_country").isNull()).cast("bigint").alias("kept_null_country"),
     )
+    return violations_from_stats(snapshots.join(stats, keys, "left"), keys)
 
 
 def gate(violations: DataFrame, keys: list[str]) -> DataFrame:

@@ -25,8 +25,14 @@ from aviolake.sources.poll_json import named_poll_files, parse_payloads
 ARCHIVE_KEYS = ["file_name"]
 
 
-def load_archive(warehouse: Warehouse, state_vectors: DataFrame, load_time: dt.datetime) -> int:
-    """Load archived snapshots into staging; returns the number of upserted keys."""
+def stage_archive(warehouse: Warehouse, state_vectors: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Write silver for the archived snapshots, then gate and aggregate from the stored silver.
+
+    Returns the stored silver of these snapshots, the quality violations per
+    snapshot and the gold rows (with each file's landing time). Reading silver
+    back from its table cuts the lineage: gate and gold start from Parquet,
+    not from a second run of the dedup.
+    """
     warehouse.write_silver(cleaning.clean_states(state_vectors))
     # Every stored file is a snapshot, also when none of its rows survive cleaning.
     snapshots = state_vectors.groupBy("file_name").agg(
@@ -43,13 +49,23 @@ def load_archive(warehouse: Warehouse, state_vectors: DataFrame, load_time: dt.d
         .select(*schemas.SILVER_COLUMNS)
     )
     violations = quality.check_violations(silver, snapshots.select("file_name", "snapshot_time"), ARCHIVE_KEYS)
-    warehouse.append_audit(quality.report(violations, ARCHIVE_KEYS), load_time)
     verdicts = quality.gate(violations, ARCHIVE_KEYS)
     rows = gold.window_aggregates(silver, verdicts, ARCHIVE_KEYS).join(
         snapshots.select("file_name", "landed_at"), "file_name"
     )
-    source = staging.latest_per_key(rows, ["snapshot_time", "landed_at", "file_name"])
-    return warehouse.upsert(source, load_time)
+    return silver, violations, rows
+
+
+def upsert_source(gold_rows: DataFrame) -> DataFrame:
+    """One row per staging key: the latest snapshot, then landing, then file name wins."""
+    return staging.latest_per_key(gold_rows, ["snapshot_time", "landed_at", "file_name"])
+
+
+def load_archive(warehouse: Warehouse, state_vectors: DataFrame, load_time: dt.datetime) -> int:
+    """Load archived snapshots into staging; returns the number of upserted keys."""
+    _, violations, rows = stage_archive(warehouse, state_vectors)
+    warehouse.append_audit(quality.report(violations, ARCHIVE_KEYS), load_time)
+    return warehouse.upsert(upsert_source(rows), load_time)
 
 
 def batch_load(warehouse: Warehouse, state_vectors: DataFrame, load_time: dt.datetime) -> DataFrame:
@@ -66,18 +82,25 @@ def load_landed(warehouse: Warehouse, poll_files: DataFrame, load_time: dt.datet
     skipped. Per key, the file with the latest landing time, then the
     greatest id, wins. Returns the number of upserted keys.
     """
-    parsed = parse_payloads(named_poll_files(poll_files))
-    silver = landed.landed_silver(landed.annotate_landed(parsed))
-    verdicts = landed.landed_verdicts(parsed, silver)
-    checks = quality.report(verdicts, landed.FILE_KEYS).drop("file_id")
-    payload = parsed.where(F.col("status") != "ok").select(
-        "file_name", "snapshot_time", F.lit(0).alias("check_order"), F.lit("payload").alias("check_name"),
-        F.lit(1).cast("bigint").alias("violations"), F.lit(False).alias("passed"),
-    )
-    warehouse.append_audit(checks.unionByName(payload), load_time)
-    rows = landed.landed_gold(silver, verdicts)
-    source = staging.latest_per_key(rows, ["landed_at", "file_id"])
-    return warehouse.upsert(source, load_time)
+    # A load is one batch of files (one replayed day or one micro-batch), so
+    # its parsed files and silver are kept for the audit, gate and gold steps
+    # instead of being parsed and deduplicated once per step.
+    parsed = parse_payloads(named_poll_files(poll_files)).drop("body").persist()
+    silver = landed.landed_silver(landed.annotate_landed(parsed)).persist()
+    try:
+        verdicts = landed.landed_verdicts(parsed, silver)
+        checks = quality.report(verdicts, landed.FILE_KEYS).drop("file_id")
+        payload = parsed.where(F.col("status") != "ok").select(
+            "file_name", "snapshot_time", F.lit(0).alias("check_order"), F.lit("payload").alias("check_name"),
+            F.lit(1).cast("bigint").alias("violations"), F.lit(False).alias("passed"),
+        )
+        warehouse.append_audit(checks.unionByName(payload), load_time)
+        rows = landed.landed_gold(silver, verdicts)
+        source = staging.latest_per_key(rows, ["landed_at", "file_id"])
+        return warehouse.upsert(source, load_time)
+    finally:
+        silver.unpersist()
+        parsed.unpersist()
 
 
 def replay_landed_day(warehouse: Warehouse, day: dt.date, load_time: dt.datetime) -> DataFrame:
