@@ -20,11 +20,16 @@ _OPTIONS = {
     "escape": '"',
     "quote": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
+# Empty text is written as a quoted "" so that it differs from a null, which
+# is written as nothing. On reading, the parser reports an unquoted empty
+# field as ``nullValue`` and a quoted one as empty text; a NUL character, which
+# never occurs in the data, keeps the two apart.
+_WRITE_OPTIONS = {**_OPTIONS, "emptyValue": '""'}
+_READ_OPTIONS = {**_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}
 
 
 def with_run_date(frame: DataFrame) -> DataFrame:
@@ -36,7 +41,7 @@ def export_csv(frame: DataFrame, path: str) -> None:
     (
         frame.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .options(**_OPTIONS)
+        .options(**_WRITE_OPTIONS)
         .partitionBy("run_date")
         .csv(path)
     )
@@ -45,7 +50,7 @@ def export_csv(frame: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read an export back with ``schema`` plus the ``run_date`` of its folder."""
     full = StructType([*schema.fields, StructField("run_date", DateType())])
-    return spark.read.schema(full).options(**_OPTIONS).option("multiLine", "true").csv(path)
+    return spark.read.schema(full).options(**_READ_OPTIONS).option("multiLine", "true").csv(path)
 
 
 def silver_csv_export(spark: SparkSession, silver: DataFrame, path: str) -> DataFrame:
