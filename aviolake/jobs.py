@@ -271,6 +271,11 @@ def daily_trend(spark: SparkSession, folder: str) -> DataFrame:
     return views.daily_trend(read_window_metrics(spark, folder))
 
 
+def country_hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
+    _ready(spark)
+    return views.country_hourly_profile(read_window_metrics(spark, folder))
+
+
 def load_freshness(spark: SparkSession, folder: str) -> DataFrame:
     _ready(spark)
     return views.load_freshness(read_window_metrics(spark, folder), REPORT_AS_OF)
@@ -378,6 +383,11 @@ def distinct_aircraft_daily_approx(spark: SparkSession, folder: str) -> DataFram
     return archive.distinct_aircraft_daily_approx(read_state_vectors(spark, folder))
 
 
+def aircraft_dwell(spark: SparkSession, folder: str) -> DataFrame:
+    _ready(spark)
+    return archive.aircraft_dwell(read_state_vectors(spark, folder))
+
+
 def velocity_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     _ready(spark)
     return archive.velocity_quantiles_approx(read_state_vectors(spark, folder))

@@ -382,3 +382,20 @@ DISTINCT_AIRCRAFT_DAILY_SQL = f"""WITH {ANNOTATED}
 SELECT CAST(make_timestamp(snapshot_time * 1000000) AS DATE) AS day, origin_country,
   COUNT(DISTINCT icao24) AS aircraft, COUNT(*) AS sightings
 FROM silver GROUP BY 1, 2"""
+
+COUNTRY_HOURLY_PROFILE_SQL = """
+SELECT origin_country, hour, flights, windows,
+  CASE WHEN SUM(flights) OVER (PARTITION BY origin_country) > 0
+       THEN flights / SUM(flights) OVER (PARTITION BY origin_country) END AS share
+FROM (
+  SELECT origin_country, CAST(hour(window_start) AS INTEGER) AS hour,
+    CAST(SUM(total_flights) AS BIGINT) AS flights, COUNT(*) AS windows
+  FROM window_metrics GROUP BY 1, 2
+)"""
+
+AIRCRAFT_DWELL_SQL = f"""WITH {ANNOTATED}
+SELECT CAST(make_timestamp(snapshot_time * 1000000) AS DATE) AS day, icao24,
+  make_timestamp(MIN(snapshot_time) * 1000000) AS first_seen,
+  make_timestamp(MAX(snapshot_time) * 1000000) AS last_seen,
+  COUNT(*) AS polls, COUNT(DISTINCT origin_country) AS countries
+FROM silver WHERE icao24 IS NOT NULL GROUP BY 1, 2"""

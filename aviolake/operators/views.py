@@ -111,3 +111,21 @@ def load_freshness(window_metrics: DataFrame, as_of: dt.datetime,
         minutes.cast("bigint").alias("minutes_since_load"),
         (F.col("last_loaded_at").isNull() | (minutes > stale_after_minutes)).alias("is_stale"),
     )
+
+
+def country_hourly_profile(window_metrics: DataFrame) -> DataFrame:
+    """Flights per country and hour of day over the whole history, with the hour's share.
+
+    The share is the hour's flights over the country's flights in all hours.
+    The ratio is taken after aggregation, over at most 24 rows per country.
+    """
+    hourly = window_metrics.groupBy("origin_country", F.hour("window_start").alias("hour")).agg(
+        F.sum("total_flights").cast("bigint").alias("flights"),
+        F.count(F.lit(1)).alias("windows"),
+    )
+    per_country = Window.partitionBy("origin_country")
+    total = F.sum("flights").over(per_country)
+    return hourly.select(
+        "origin_country", "hour", "flights", "windows",
+        F.when(total > 0, F.col("flights") / total).alias("share"),
+    )

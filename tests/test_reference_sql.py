@@ -44,6 +44,8 @@ CASES = {
     "late_files": (jobs.late_files, ref.LATE_FILES_SQL),
     "daily_feed_health": (jobs.daily_feed_health, ref.DAILY_FEED_HEALTH_SQL),
     "distinct_aircraft_daily": (jobs.distinct_aircraft_daily, ref.DISTINCT_AIRCRAFT_DAILY_SQL),
+    "country_hourly_profile": (jobs.country_hourly_profile, ref.COUNTRY_HOURLY_PROFILE_SQL),
+    "aircraft_dwell": (jobs.aircraft_dwell, ref.AIRCRAFT_DWELL_SQL),
 }
 
 
