@@ -88,3 +88,36 @@ def report(violations: DataFrame, keys: list[str]) -> DataFrame:
         F.col("violations").cast("bigint").alias("violations"),
         (F.col("violations") == 0).alias("passed"),
     )
+
+
+# Columns the checks read; silver without them cannot be gated.
+REQUIRED_COLUMNS = ["icao24", "origin_country", "velocity", "on_ground", "time_position"]
+
+# What a failed check means, for the error raised in strict mode.
+FAILURE_MESSAGES = {
+    "min_rows": "silver has no rows, expected at least 1",
+    "unique_id": "Duplicate icao24 values survived the dedup",
+    "id_not_null": "null icao24 values",
+    "velocity_non_negative": "negative velocity values",
+    "country_not_null": "null origin_country values",
+}
+
+
+def require_columns(silver: DataFrame) -> None:
+    """Raise ``ValueError`` when silver lacks a column the checks read."""
+    missing = [c for c in REQUIRED_COLUMNS if c not in silver.columns]
+    if missing:
+        raise ValueError(f"silver is missing required columns: {missing}")
+
+
+def assert_passed(verdicts: DataFrame, keys: list[str]) -> None:
+    """Strict mode: raise ``ValueError`` naming the first failing check of a failed snapshot.
+
+    Only failing snapshots reach the driver, and at most one of them.
+    """
+    failed = verdicts.where(~F.col("passed")).select(*keys, "failed_check").limit(1).collect()
+    if failed:
+        row = failed[0]
+        where = ", ".join(f"{k}={row[k]}" for k in keys)
+        raise ValueError(f"quality check '{row['failed_check']}' failed ({where}): "
+                         f"{FAILURE_MESSAGES[row['failed_check']]}")
