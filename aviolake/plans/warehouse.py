@@ -124,8 +124,9 @@ class Warehouse:
         """
         source = source.persist()
         try:
-            dates = [r[0] for r in source.select(F.to_date("window_start")).distinct().collect()]
-            count = source.count()
+            per_date = source.groupBy(F.to_date("window_start").alias("d")).count().collect()
+            dates = [r["d"] for r in per_date]
+            count = sum(r["count"] for r in per_date)
             if not dates:
                 return 0
             touched = self.spark.table(self.staging).where(F.col("window_date").isin(dates))
@@ -157,11 +158,23 @@ class Warehouse:
         return self.spark.table(self.silver).select(*schemas.SILVER_COLUMNS)
 
     def append_audit(self, report: DataFrame, audited_at: dt.datetime) -> None:
+        """Append check rows stamped ``audited_at``; rows already audited at that stamp are skipped.
+
+        Replaying a load (a retried micro-batch, a rerun) therefore adds no
+        rows; only the audit-date partition of the stamp is read to check.
+        """
         stamp = F.lit(audited_at.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
-        report.select(
+        rows = report.select(
             "file_name", "snapshot_time", "check_order", "check_name", "violations", "passed",
             stamp.alias("audited_at"), F.to_date(stamp).alias("audit_date"),
-        ).write.insertInto(self.audit)
+        )
+        keys = ["file_name", "check_name", "audited_at"]
+        done = (
+            self.spark.table(self.audit)
+            .where(F.col("audit_date") == F.lit(audited_at.date().isoformat()).cast("date"))
+            .select(*keys)
+        )
+        rows.join(done, [rows[k].eqNullSafe(done[k]) for k in keys], "left_anti").write.insertInto(self.audit)
 
     def read_audit(self) -> DataFrame:
         return self.spark.table(self.audit)

@@ -90,7 +90,7 @@ def test_batch_load_is_idempotent(spark, scratch, sf001):
     second = sorted(map(tuple, batch.batch_load(wh, sv, load_time).collect()), key=str)
     assert first == second
     audit = wh.read_audit()
-    assert audit.count() == 2 * 5 * sv.select("file_name").distinct().count()
+    assert audit.count() == 5 * sv.select("file_name").distinct().count()  # the rerun audits nothing twice
     assert wh.read_silver().count() == cleaning.clean_states(sv).count()
 
 
