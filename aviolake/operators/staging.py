@@ -59,26 +59,42 @@ def upsert(target: DataFrame, source: DataFrame, load_time: dt.datetime) -> Data
 
 
 def upsert_changes(target: DataFrame, source: DataFrame) -> DataFrame:
-    """Per source key: insert or update, matched rows, old and new flights, and whether anything changes."""
+    """Per source key: insert or update, matched rows, old and new flights, and whether anything changes.
+
+    The target is first reduced to one row per key (row count, and per
+    measure its least and greatest value and how many rows know it). That is
+    enough to tell exactly whether any stored row differs from the source,
+    null equal to null, and it is combined map-side, so a key stored very
+    many times never moves as a group.
+    """
     target = as_staging(target)
-    t = target.select(*KEYS, *[F.col(m).alias(f"t_{m}") for m in MEASURES], F.lit(1).alias("t_row"))
-    joined = source.select(*KEYS, *MEASURES).join(t, KEYS, "left")
-    differs = F.lit(False)
-    for m in MEASURES:
-        differs = differs | ~F.col(m).cast("double").eqNullSafe(F.col(f"t_{m}").cast("double"))
-    per_key = joined.groupBy(*KEYS).agg(
-        F.count("t_row").alias("target_rows"),
-        F.max("t_total_flights").cast("bigint").alias("old_total_flights"),
-        F.max("total_flights").cast("bigint").alias("new_total_flights"),
-        F.max(F.when(F.col("t_row").isNotNull(), differs)).alias("any_differs"),
+    per_key = target.groupBy(*KEYS).agg(
+        F.count(F.lit(1)).alias("target_rows"),
+        *[agg for m in MEASURES for agg in (
+            F.min(m).alias(f"lo_{m}"), F.max(m).alias(f"hi_{m}"), F.count(m).alias(f"known_{m}"))],
     )
-    return per_key.select(
+    joined = source.select(*KEYS, *MEASURES).join(per_key, KEYS, "left")
+    rows = F.coalesce(F.col("target_rows"), F.lit(0).cast("bigint"))
+
+    def all_equal(m: str) -> Column:
+        v = F.col(m).cast("double")
+        same_null = v.isNull() & (F.col(f"known_{m}") == 0)
+        same_value = (
+            v.isNotNull() & (F.col(f"known_{m}") == F.col("target_rows"))
+            & (F.col(f"lo_{m}").cast("double") == v) & (F.col(f"hi_{m}").cast("double") == v)
+        )
+        return same_null | same_value
+
+    unchanged = F.lit(True)
+    for m in MEASURES:
+        unchanged = unchanged & all_equal(m)
+    return joined.select(
         *KEYS,
-        F.when(F.col("target_rows") > 0, F.lit("update")).otherwise(F.lit("insert")).alias("action"),
-        "target_rows",
-        "old_total_flights",
-        "new_total_flights",
-        ((F.col("target_rows") == 0) | F.coalesce(F.col("any_differs"), F.lit(False))).alias("changed"),
+        F.when(rows > 0, F.lit("update")).otherwise(F.lit("insert")).alias("action"),
+        rows.alias("target_rows"),
+        F.col("hi_total_flights").cast("bigint").alias("old_total_flights"),
+        F.col("total_flights").cast("bigint").alias("new_total_flights"),
+        ((rows == 0) | ~F.coalesce(unchanged, F.lit(False))).alias("changed"),
     )
 
 
