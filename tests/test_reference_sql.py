@@ -6,6 +6,7 @@ import pytest
 
 from aviolake import jobs
 from aviolake.operators import reference_sql as ref
+from aviolake.sources import reference_sql as storage_ref
 from tests.compare import assert_same_rows, duckdb_rows, rows_of
 
 CASES = {
@@ -46,6 +47,12 @@ CASES = {
     "distinct_aircraft_daily": (jobs.distinct_aircraft_daily, ref.DISTINCT_AIRCRAFT_DAILY_SQL),
     "country_hourly_profile": (jobs.country_hourly_profile, ref.COUNTRY_HOURLY_PROFILE_SQL),
     "aircraft_dwell": (jobs.aircraft_dwell, ref.AIRCRAFT_DWELL_SQL),
+    "land_poll_files": (jobs.land_poll_files, storage_ref.LAND_POLL_FILES_SQL),
+    "retention_expired": (jobs.retention_expired, storage_ref.RETENTION_EXPIRED_SQL),
+    "retention_apply": (jobs.retention_apply, storage_ref.RETENTION_APPLY_SQL),
+    "silver_csv_export": (jobs.silver_csv_export, storage_ref.SILVER_CSV_EXPORT_SQL),
+    "csv_readback": (jobs.csv_readback, storage_ref.SILVER_CSV_EXPORT_SQL),
+    "gold_csv_export": (jobs.gold_csv_export, storage_ref.GOLD_CSV_EXPORT_SQL),
 }
 
 
