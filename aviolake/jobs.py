@@ -217,9 +217,10 @@ def warehouse_setup(spark: SparkSession, folder: str) -> DataFrame:
     for ns in ("bronze", "silver", "staging", "audit", "analytics"):
         for t in spark.catalog.listTables(f"{wh.prefix}_{ns}"):
             rows.append((ns, t.name, t.tableType))
-    objects = spark.createDataFrame(rows, "namespace string, name string, kind string")
-    staged = wh.read_staging().agg(F.count(F.lit(1)).alias("staging_rows"))
-    return objects.crossJoin(staged)
+    staged = wh.read_staging().count()
+    return spark.createDataFrame(
+        [(*row, staged) for row in rows], "namespace string, name string, kind string, staging_rows bigint"
+    )
 
 
 def view_sql_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,26 +55,32 @@ def top_countries_24h(rolling: DataFrame, n: int = TOP_N) -> DataFrame:
 
 
 def headline_kpis(today: DataFrame, rolling: DataFrame) -> DataFrame:
-    """One row, also for empty inputs: flights and countries today, flights in 24 h, last load."""
-    day = today.agg(
-        F.coalesce(F.sum("total_flights"), F.lit(0)).cast("bigint").alias("flights_today"),
-        F.count_distinct("origin_country").alias("countries_today"),
-    )
-    recent = rolling.agg(
-        F.coalesce(F.sum("flights_last_24h"), F.lit(0)).cast("bigint").alias("flights_last_24h"),
+    """One row, also for empty inputs: flights and countries today, flights in 24 h, last load.
+
+    Both views are stacked with a tag and reduced by one global aggregation,
+    which always yields exactly one row.
+    """
+    stacked = today.select(
+        F.lit(True).alias("is_today"), "origin_country", F.col("total_flights").alias("flights"),
+        F.lit(None).cast("timestamp_ntz").alias("last_loaded_at"),
+    ).unionByName(rolling.select(
+        F.lit(False).alias("is_today"), "origin_country", F.col("flights_last_24h").alias("flights"),
+        "last_loaded_at",
+    ))
+    today_only = F.col("is_today")
+    return stacked.agg(
+        F.coalesce(F.sum(F.when(today_only, F.col("flights"))), F.lit(0)).cast("bigint").alias("flights_today"),
+        F.count_distinct(F.when(today_only, F.col("origin_country"))).alias("countries_today"),
+        F.coalesce(F.sum(F.when(~today_only, F.col("flights"))), F.lit(0)).cast("bigint").alias("flights_last_24h"),
         F.max("last_loaded_at").alias("last_loaded_at"),
     )
-    # Both sides are global aggregates of exactly one row each.
-    return day.crossJoin(recent)
 
 
 def country_index(today: DataFrame, rolling: DataFrame) -> DataFrame:
     """One row per country found today or in the trailing 24 hours, or both.
 
-    Fields of the side a country is missing from are null. Also carries
-    ``index_order``, the order the search box walks the index in: today's
-    countries by volume, then countries seen only in the last 24 hours by
-    their volume, ties by name.
+    Fields of the side a country is missing from are null. The order the
+    search box walks the index in is :func:`index_order_key`.
     """
     t = today.select(
         "origin_country",
@@ -97,7 +103,11 @@ INDEX_COLUMNS = [
 
 
 def index_order_key() -> F.Column:
-    """Sort key of the search order over :func:`country_index` rows (ascending)."""
+    """Sort key of the search order over :func:`country_index` rows (ascending).
+
+    Today's countries by volume, then countries seen only in the trailing 24
+    hours by their volume, ties by name.
+    """
     only_recent = F.col("total_flights_today").isNull()
     volume = F.when(only_recent, F.col("flights_last_24h")).otherwise(F.col("total_flights_today"))
     return F.struct(
