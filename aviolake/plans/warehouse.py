@@ -31,6 +31,17 @@ STAGING_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas
 SILVER_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.SILVER.fields)
 
 
+def _by_partition(frame: DataFrame, column: str) -> DataFrame:
+    """Group rows of one table partition into few, well-sized writer tasks.
+
+    The ``rebalance`` hint lets adaptive execution pick the number of writer
+    tasks from the data size: a small date goes to one task (one file rather
+    than one per upstream task), and a date holding a large share of the rows
+    is split over several.
+    """
+    return frame.hint("rebalance", column)
+
+
 class Warehouse:
     """Namespaces, tables and views of one deployment, rooted at ``root``."""
 
@@ -111,7 +122,7 @@ class Warehouse:
 
     def _write_staging(self, rows: DataFrame) -> None:
         out = staging.as_staging(rows).withColumn("window_date", F.to_date("window_start"))
-        out.write.insertInto(self.staging, overwrite=True)
+        _by_partition(out, "window_date").write.insertInto(self.staging, overwrite=True)
 
     def seed_staging(self, window_metrics: DataFrame) -> None:
         """Load existing window metrics as they are, replacing the dates they cover."""
@@ -152,7 +163,7 @@ class Warehouse:
         out = silver.select(*schemas.SILVER_COLUMNS).withColumn(
             "snapshot_date", F.to_date(epoch_to_timestamp("snapshot_time"))
         )
-        out.write.insertInto(self.silver, overwrite=True)
+        _by_partition(out, "snapshot_date").write.insertInto(self.silver, overwrite=True)
 
     def read_silver(self) -> DataFrame:
         return self.spark.table(self.silver).select(*schemas.SILVER_COLUMNS)
