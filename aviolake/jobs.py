@@ -223,7 +223,7 @@ def warehouse_setup(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def view_sql_job(spark: SparkSession, folder: str) -> DataFrame:
+def analyst_view_query(spark: SparkSession, folder: str) -> DataFrame:
     """An analyst query in upper case against the daily view, answered with lower-case names."""
     _ready(spark)
     wh = _warehouse(spark, "view_sql")
