@@ -1,6 +1,7 @@
 """Run one job over a tables folder and store its result.
 
-    spark-submit -m aviolake JOB TABLES_FOLDER OUTPUT [--format parquet|json|csv]
+    python -m aviolake JOB TABLES_FOLDER OUTPUT [--format parquet|json|csv]
+    spark-submit --py-files aviolake.zip aviolake/__main__.py JOB TABLES_FOLDER OUTPUT
     python -m aviolake --list
 
 The session comes from ``spark-submit`` (or a local default); the result is
