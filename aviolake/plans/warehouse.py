@@ -7,6 +7,8 @@ explicit location so a new session can re-attach it:
 * ``<prefix>_silver.state_vectors``       silver rows, partitioned by snapshot date
 * ``<prefix>_staging.window_metrics``     window metrics, partitioned by window date
 * ``<prefix>_audit.quality_report``       quality results, appended per load
+* ``<prefix>_archive.state_vectors``      optional: the decoded archive, bucketed by
+  file and aircraft so the newest-report dedup reads it without a shuffle
 * ``<prefix>_analytics.country_daily_summary`` and ``.rolling_24h_activity`` views
 
 Writes replace whole date partitions (dynamic partition overwrite): a load
@@ -53,6 +55,7 @@ class Warehouse:
         self.silver = f"{prefix}_silver.state_vectors"
         self.staging = f"{prefix}_staging.window_metrics"
         self.audit = f"{prefix}_audit.quality_report"
+        self.archive = f"{prefix}_archive.state_vectors"
         self.daily_view = f"{prefix}_analytics.country_daily_summary"
         self.rolling_view = f"{prefix}_analytics.rolling_24h_activity"
 
@@ -62,7 +65,7 @@ class Warehouse:
         """Create missing namespaces, tables and views; re-attach stored partitions."""
         session.prepare(self.spark)
         sql = self.spark.sql
-        for ns in ("bronze", "silver", "staging", "audit", "analytics"):
+        for ns in ("bronze", "silver", "staging", "audit", "analytics", "archive"):
             sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}_{ns} LOCATION '{self.root}/{ns}'")
         tables = {
             self.bronze: ("file_id bigint, file_name string, landed_at timestamp_ntz, body string, land_date date",
@@ -115,6 +118,30 @@ class Warehouse:
             WHERE window_start >= localtimestamp() - INTERVAL 24 HOURS
             GROUP BY origin_country""")
 
+    # -- archive -------------------------------------------------------------
+
+    def store_archive(self, state_vectors: DataFrame, buckets: int = 64) -> None:
+        """Append archived files not stored yet to the bucketed archive table.
+
+        Rows are hashed on ``(file_name, icao24)`` into ``buckets`` buckets and
+        sorted within them, which is exactly the grouping of the newest-report
+        dedup: reading the table back, Spark runs the dedup without an
+        exchange. Bucketing on the aircraft as well as the file keeps a very
+        large file spread over many buckets. Files already stored are skipped.
+        """
+        ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.STATE_VECTORS.fields)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.archive} ({ddl}) USING parquet "
+            f"CLUSTERED BY (file_name, icao24) SORTED BY (file_name, icao24) INTO {buckets} BUCKETS "
+            f"LOCATION '{self.root}/archive/state_vectors'"
+        )
+        stored = self.spark.table(self.archive).select("file_name").distinct()
+        fresh = state_vectors.join(stored, "file_name", "left_anti").select(*schemas.STATE_VECTORS.fieldNames())
+        fresh.write.insertInto(self.archive)
+
+    def read_archive(self) -> DataFrame:
+        return self.spark.table(self.archive)
+
     # -- staging ---------------------------------------------------------------
 
     def read_staging(self) -> DataFrame:

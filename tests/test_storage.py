@@ -113,3 +113,16 @@ def test_replaying_a_day_twice_equals_once(spark, scratch, sf001):
     once = sorted(map(tuple, batch.replay_landed_day(wh, dt.date(2026, 7, 29), load_time).collect()), key=str)
     twice = sorted(map(tuple, batch.replay_landed_day(wh, dt.date(2026, 7, 29), load_time).collect()), key=str)
     assert once == twice
+
+
+def test_bucketed_archive_dedups_without_a_shuffle(spark, scratch, sf001):
+    wh = _warehouse(spark, scratch)
+    sv = read_state_vectors(spark, sf001)
+    wh.store_archive(sv, buckets=8)
+    wh.store_archive(sv, buckets=8)  # files already stored are skipped
+    archive = wh.read_archive()
+    assert archive.count() == sv.count()
+    silver = cleaning.clean_states(archive)
+    plan = silver._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+    assert sorted(map(tuple, silver.collect()), key=str) == sorted(map(tuple, cleaning.clean_states(sv).collect()), key=str)
