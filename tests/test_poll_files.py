@@ -146,3 +146,65 @@ def test_spark_decoder_matches_python_decoder(spark, request, folder_fixture):
                  r["velocity"], r["baro_altitude"], r["on_ground"])
                 for r in poll_json.decode_landed_states(files).collect()}
     assert got_rows == expected_rows
+
+
+# Unicode White_Space, the characters cleaning strips from both ends of text.
+_WS_CLASS = "[\\s\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+_WHITE = re.compile(f"^{_WS_CLASS}+|{_WS_CLASS}+$")
+
+
+def _clean_text(v):
+    if v is None:
+        return None
+    s = _WHITE.sub("", str(v))
+    return None if s in ("", "None") else s
+
+
+def _python_landed(files):
+    """Per usable file: its silver rows and its profile, computed row by row in Python."""
+    silver, profile = {}, {}
+    for f in files:
+        if not fnmatch.fnmatchcase(f["file_name"], "flights_*.json"):
+            continue
+        status, snap, n, width, states = _python_parse(f["file_name"], f["body"])
+        rows = []
+        if status == "ok":
+            newest = {}
+            for pos, v in enumerate(states):
+                v = list(v) + [None] * (17 - len(v))
+                lc = _number(v[4])
+                key = (lc is None, -(lc or 0.0), pos)
+                if v[0] not in newest or key < newest[v[0]][0]:
+                    newest[v[0]] = (key, v)
+            for _, v in newest.values():
+                velocity, tp, lc = _number(v[9]), _number(v[3]), _number(v[4])
+                country = _clean_text(v[2])
+                if v[9] is None and v[7] is None:
+                    continue
+                if country is None or (velocity is not None and velocity > 350):
+                    continue
+                if lc is not None and tp is not None and lc - tp > 900:
+                    continue
+                rows.append((v[0], country, None if tp is None else int(tp), velocity))
+        silver[f["file_id"]] = rows
+        ids = [r[0] for r in rows]
+        passed = (len(rows) > 0 and len(set(ids)) == len(ids) and None not in ids
+                  and not any(r[3] is not None and r[3] < 0 for r in rows))
+        windows = {(r[2] - r[2] % 300, r[1]) for r in rows if r[2] is not None}
+        profile[f["file_id"]] = (n, n == 0, len(rows), len({r[1] for r in rows}), len(windows) if passed else 0)
+    return silver, profile
+
+
+@pytest.mark.parametrize("folder_fixture", ["sf001", "odd"])
+def test_landed_silver_and_profile_match_python(spark, request, folder_fixture):
+    folder = request.getfixturevalue(folder_fixture)
+    files = read_poll_files(spark, folder)
+    expected_silver, expected_profile = _python_landed(files.collect())
+    got_silver = {}
+    for r in landed.clean_landed_files(files).collect():
+        got_silver.setdefault(r["file_id"], []).append((r["icao24"], r["origin_country"], r["time_position"], r["velocity"]))
+    assert {k: sorted(v, key=str) for k, v in got_silver.items()} == \
+        {k: sorted(v, key=str) for k, v in expected_silver.items() if v}
+    got_profile = {r["file_id"]: (r["states_received"], r["is_empty"], r["silver_rows"], r["silver_countries"], r["gold_rows"])
+                   for r in landed.snapshot_profile(files).collect()}
+    assert got_profile == expected_profile
