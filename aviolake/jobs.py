@@ -63,11 +63,12 @@ def cleaning_funnel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_states(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantined reports, written next to silver and read back."""
+    """Silver and its quarantine of rejected reports, written side by side; returns the quarantine."""
     _ready(spark)
-    out = f"{session.new_run_folder(spark, 'rejected_states')}/quarantine"
-    cleaning.rejected_states(read_state_vectors(spark, folder, with_row_identity=True)).write.parquet(out)
-    return spark.read.parquet(out)
+    wh = _warehouse(spark, "rejected_states")
+    wh.write_silver(cleaning.clean_states(read_state_vectors(spark, folder)))
+    wh.write_quarantine(cleaning.rejected_states(read_state_vectors(spark, folder, with_row_identity=True)))
+    return wh.read_quarantine()
 
 
 def country_text_variants(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,8 +146,12 @@ def decode_landed_states(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver from raw landed files; unusable files are recorded in the audit table."""
     _ready(spark)
-    return landed.clean_landed_files(read_poll_files(spark, folder))
+    files = read_poll_files(spark, folder)
+    wh = _warehouse(spark, "clean_landed_files")
+    wh.append_audit(landed.skipped_files(files), MONTH_END_LOAD)
+    return landed.clean_landed_files(files)
 
 
 def snapshot_profile(spark: SparkSession, folder: str) -> DataFrame:

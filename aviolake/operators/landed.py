@@ -79,6 +79,16 @@ def snapshot_profile(poll_files: DataFrame) -> DataFrame:
     return profile(parsed, silver, verdicts, landed_gold(silver, verdicts))
 
 
+def skipped_files(poll_files: DataFrame) -> DataFrame:
+    """One audit row per ``flights_*.json`` file that cannot be used (``payload`` check)."""
+    parsed = parse_payloads(named_poll_files(poll_files))
+    return parsed.where(F.col("status") != "ok").select(
+        "file_name", "snapshot_time",
+        F.lit(0).alias("check_order"), F.lit("payload").alias("check_name"),
+        F.lit(1).cast("bigint").alias("violations"), F.lit(False).alias("passed"),
+    )
+
+
 def landed_quality_report(poll_files: DataFrame) -> DataFrame:
     """Audit rows per file: the five checks for usable files, one ``payload`` failure otherwise."""
     parsed = parse_payloads(named_poll_files(poll_files))

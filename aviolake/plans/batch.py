@@ -94,7 +94,7 @@ def load_landed(warehouse: Warehouse, poll_files: DataFrame, load_time: dt.datet
             "file_name", "snapshot_time", F.lit(0).alias("check_order"), F.lit("payload").alias("check_name"),
             F.lit(1).cast("bigint").alias("violations"), F.lit(False).alias("passed"),
         )
-        warehouse.append_audit(checks.unionByName(payload), load_time)
+        warehouse.append_audit(checks.unionByName(payload), load_time)  # usable and skipped files alike
         rows = landed.landed_gold(silver, verdicts)
         source = staging.latest_per_key(rows, ["landed_at", "file_id"])
         return warehouse.upsert(source, load_time)

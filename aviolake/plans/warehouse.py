@@ -56,6 +56,7 @@ class Warehouse:
         self.staging = f"{prefix}_staging.window_metrics"
         self.audit = f"{prefix}_audit.quality_report"
         self.archive = f"{prefix}_archive.state_vectors"
+        self.quarantine = f"{prefix}_silver.rejected_states"
         self.daily_view = f"{prefix}_analytics.country_daily_summary"
         self.rolling_view = f"{prefix}_analytics.rolling_24h_activity"
 
@@ -195,6 +196,22 @@ class Warehouse:
     def read_silver(self) -> DataFrame:
         return self.spark.table(self.silver).select(*schemas.SILVER_COLUMNS)
 
+    def write_quarantine(self, rejected: DataFrame) -> None:
+        """Store rejected reports next to silver, one folder per rejection reason."""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.quarantine} (file_name string, pos int, icao24 string, "
+            f"origin_country string, velocity string, reason string) USING parquet PARTITIONED BY (reason) "
+            f"LOCATION '{self.root}/silver/rejected_states'"
+        )
+        rejected.select("file_name", "pos", "icao24", "origin_country", "velocity", "reason").write.insertInto(
+            self.quarantine, overwrite=True
+        )
+
+    def read_quarantine(self) -> DataFrame:
+        return self.spark.table(self.quarantine).select(
+            "file_name", "pos", "icao24", "origin_country", "velocity", "reason"
+        )
+
     def append_audit(self, report: DataFrame, audited_at: dt.datetime) -> None:
         """Append check rows stamped ``audited_at``; rows already audited at that stamp are skipped.
 
