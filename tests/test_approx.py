@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from aviolake import jobs
 from aviolake.operators import cleaning
@@ -46,3 +47,19 @@ def test_velocity_quantiles_are_actual_values_near_the_exact_rank(spark, request
             ranks = [i + 1 for i, v in enumerate(vs) if v == row[col]]
             assert ranks, (country, col, row[col])
             assert min(abs(r - exact_rank) for r in ranks) <= slack, (country, col)
+
+
+def test_daily_sketches_merge_into_a_period_estimate(spark, sf001, scratch):
+    from aviolake.operators import archive
+
+    state_vectors = read_state_vectors(spark, sf001)
+    path = f"{scratch}/sketches"
+    archive.aircraft_sketches(state_vectors).write.parquet(path)  # stored daily sketches
+    period = {r["origin_country"]: r for r in archive.aircraft_over_period(spark.read.parquet(path)).collect()}
+    silver = cleaning.clean_states(state_vectors)
+    exact = {r["origin_country"]: (r["n"], r["s"]) for r in silver.groupBy("origin_country").agg(
+        F.count_distinct("icao24").alias("n"), F.count("*").alias("s")).collect()}
+    assert period.keys() == exact.keys()
+    for country, (n, sightings) in exact.items():
+        assert period[country]["sightings"] == sightings
+        assert abs(period[country]["aircraft_approx"] - n) <= max(2, 0.05 * n)
