@@ -16,24 +16,24 @@ from pyspark.sql import functions as F
 from aviolake.operators import views
 
 TOP_N = 10
-DOCUMENTED_TOP = 5
+SHORT_TOP = 5  # length of the short top lists (busiest, fastest)
 
 
-def top_countries_today(today: DataFrame, n: int = DOCUMENTED_TOP) -> DataFrame:
+def top_countries_today(today: DataFrame, n: int = SHORT_TOP) -> DataFrame:
     """The ``n`` best-ranked countries of today, ties by name; never more than ``n``."""
     return today.orderBy("rank_by_volume", "origin_country").limit(n).select(
         "origin_country", "total_flights", "rank_by_volume"
     )
 
 
-def top_countries_with_ties(today: DataFrame, n: int = DOCUMENTED_TOP) -> DataFrame:
+def top_countries_with_ties(today: DataFrame, n: int = SHORT_TOP) -> DataFrame:
     """Today's countries ranked ``n`` or better; ties at the boundary are all kept."""
     return today.where(F.col("rank_by_volume") <= n).select(
         "origin_country", "total_flights", "rank_by_volume"
     )
 
 
-def fastest_countries_today(today: DataFrame, n: int = DOCUMENTED_TOP) -> DataFrame:
+def fastest_countries_today(today: DataFrame, n: int = SHORT_TOP) -> DataFrame:
     """Today's ``n`` countries with the highest mean velocity; unknown speeds last."""
     return today.orderBy(F.desc_nulls_last("avg_velocity"), "origin_country").limit(n).select(
         "origin_country", "avg_velocity"

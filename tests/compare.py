@@ -44,6 +44,6 @@ def assert_same_rows(spark_cols, spark_rows, ref_cols, ref_rows, name=""):
     assert [c.lower() for c in spark_cols] == [c.lower() for c in ref_cols], (name, spark_cols, ref_cols)
     a = sorted((tuple(_norm(v) for v in r) for r in spark_rows), key=_key)
     b = sorted((tuple(_norm(v) for v in r) for r in ref_rows), key=_key)
-    assert len(a) == len(b), f"{name}: {len(a)} rows from Spark, {len(b)} from the reference"
+    assert len(a) == len(b), f"{name}: {len(a)} rows from Spark, {len(b)} from the reference SQL"
     bad = [(x, y) for x, y in zip(a, b) if x != y]
     assert not bad, f"{name}: {len(bad)} rows differ, first: {bad[:3]}"
