@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aviolake.functions import clean_text, flag_or_false, parse_double, parse_long, snapshot_seconds
+from aviolake.functions import clean_text, flag_or_false, parse_double, snapshot_seconds
 from aviolake.sources.tables import ROW_FILE, ROW_INDEX
 
 # Plausibility limits of the cleaning rules: the highest believable velocity
@@ -58,10 +58,33 @@ def archive_vectors(state_vectors: DataFrame) -> DataFrame:
     return state_vectors.select(*cols)
 
 
-def _newest_first(has_identity: bool) -> list[Column]:
+def typed_vectors(vectors: DataFrame) -> DataFrame:
+    """Decode the raw text fields of every stored report.
+
+    Done before the dedup, so the shuffle that groups an aircraft's reports
+    carries doubles and booleans rather than text. Whether velocity and
+    altitude were both missing in the raw feed (a JSON null, not unparseable
+    text) is kept as one flag for the no-signal rule.
+    """
+    kept = [c for c in vectors.columns if c not in RAW_FIELDS]
+    return vectors.select(
+        *kept,
+        (F.col("velocity").isNull() & F.col("baro_altitude").isNull()).alias("no_signal"),
+        clean_text("callsign").alias("callsign"),
+        clean_text("origin_country").alias("origin_country"),
+        parse_double("time_position").alias("time_position"),
+        parse_double("last_contact").alias("last_contact"),
+        parse_double("longitude").alias("longitude"),
+        parse_double("latitude").alias("latitude"),
+        parse_double("baro_altitude").alias("baro_altitude"),
+        flag_or_false("on_ground").alias("on_ground"),
+        parse_double("velocity").alias("velocity"),
+    )
+
+
+def _newest_first(last_contact: Column, has_identity: bool) -> list[Column]:
     """Ordering of an aircraft's reports within a snapshot: newest first."""
-    lc = parse_double("last_contact")
-    order = [lc.isNull(), lc.desc(), F.col("pos").asc()]
+    order = [last_contact.isNull(), last_contact.desc(), F.col("pos").asc()]
     if has_identity:
         order += [F.col(ROW_FILE).asc(), F.col(ROW_INDEX).asc()]
     return order
@@ -70,9 +93,10 @@ def _newest_first(has_identity: bool) -> list[Column]:
 def pick_latest(vectors: DataFrame, snapshot_keys: list[str]) -> DataFrame:
     """One row per snapshot and aircraft id: the newest stored report.
 
-    Newest means the greatest ``last_contact`` read as a number; reports
-    without one come last; ties go to the smallest position in the payload,
-    then to the first stored copy. Null ids form one group.
+    ``vectors`` are typed (:func:`typed_vectors`). Newest means the greatest
+    ``last_contact``; reports without one come last; ties go to the smallest
+    position in the payload, then to the first stored copy. Null ids form one
+    group.
 
     Planned as ``row_number() = 1`` over the group, which Spark executes with
     a partial group limit before the shuffle: each map task already keeps
@@ -80,13 +104,13 @@ def pick_latest(vectors: DataFrame, snapshot_keys: list[str]) -> DataFrame:
     reports, a file stored many times) is reduced before it is exchanged.
     """
     newest = Window.partitionBy(*snapshot_keys, "icao24").orderBy(
-        *_newest_first(ROW_FILE in vectors.columns)
+        *_newest_first(F.col("last_contact"), ROW_FILE in vectors.columns)
     )
     return vectors.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def pick_latest_with_reports(vectors: DataFrame, snapshot_keys: list[str]) -> DataFrame:
-    """Like :func:`pick_latest`, plus ``reports``: the group's distinct positions.
+    """The newest report of raw (text) ``vectors``, plus ``reports``: the group's distinct positions.
 
     An aggregation: the newest report is the minimum of an ordering struct
     that carries the row, and the distinct count is planned by Spark as a
@@ -102,11 +126,11 @@ def pick_latest_with_reports(vectors: DataFrame, snapshot_keys: list[str]) -> Da
     return picked.select(*snapshot_keys, "icao24", *[F.col(f"w.{c}").alias(c) for c in carried], "reports")
 
 
-def rejection_reason(raw_velocity: Column, raw_altitude: Column, country: Column,
-                     velocity: Column, last_contact: Column, time_position: Column) -> Column:
+def rejection_reason(no_signal: Column, country: Column, velocity: Column,
+                     last_contact: Column, time_position: Column) -> Column:
     """The first rule a chosen report fails, or null when it is kept."""
     return (
-        F.when(raw_velocity.isNull() & raw_altitude.isNull(), F.lit("no_signal"))
+        F.when(no_signal, F.lit("no_signal"))
         .when(country.isNull(), F.lit("no_country"))
         .when(velocity > F.lit(MAX_VELOCITY_MS), F.lit("overspeed"))
         .when((last_contact - time_position) > F.lit(MAX_POSITION_AGE_S), F.lit("stale"))
@@ -114,32 +138,25 @@ def rejection_reason(raw_velocity: Column, raw_altitude: Column, country: Column
 
 
 def annotate(latest: DataFrame) -> DataFrame:
-    """Type the chosen reports and attach the rule each one fails (``reason``)."""
-    velocity = parse_double("velocity")
-    country = clean_text("origin_country")
-    typed = latest.select(
-        "*",
-        velocity.alias("v_velocity"),
-        country.alias("v_country"),
-        parse_double("last_contact").alias("v_last_contact"),
-        parse_double("time_position").alias("v_time_position"),
-    )
+    """Attach to each chosen (typed) report the rule it fails (``reason``), in silver naming."""
     reason = rejection_reason(
-        F.col("velocity"), F.col("baro_altitude"), F.col("v_country"),
-        F.col("v_velocity"), F.col("v_last_contact"), F.col("v_time_position"),
+        F.col("no_signal"), F.col("origin_country"), F.col("velocity"),
+        F.col("last_contact"), F.col("time_position"),
     )
-    return typed.select(
-        *[c for c in latest.columns if c not in RAW_FIELDS],
-        clean_text("callsign").alias("s_callsign"),
-        F.col("v_country").alias("s_country"),
-        parse_long("time_position").alias("s_time_position"),
-        parse_double("longitude").alias("s_longitude"),
-        parse_double("latitude").alias("s_latitude"),
-        parse_double("baro_altitude").alias("s_baro_altitude"),
-        flag_or_false("on_ground").alias("s_on_ground"),
-        F.col("v_velocity").alias("s_velocity"),
-        F.col("origin_country").alias("raw_country"),
-        F.col("velocity").alias("raw_velocity"),
+    whole_seconds = F.when(F.abs("time_position") < F.lit(9.2e18), F.col("time_position").cast("bigint"))
+    typed = [c for c in latest.columns if c not in (
+        "no_signal", "callsign", "origin_country", "time_position", "last_contact",
+        "longitude", "latitude", "baro_altitude", "on_ground", "velocity")]
+    return latest.select(
+        *typed,
+        F.col("callsign").alias("s_callsign"),
+        F.col("origin_country").alias("s_country"),
+        whole_seconds.alias("s_time_position"),
+        F.col("longitude").alias("s_longitude"),
+        F.col("latitude").alias("s_latitude"),
+        F.col("baro_altitude").alias("s_baro_altitude"),
+        F.col("on_ground").alias("s_on_ground"),
+        F.col("velocity").alias("s_velocity"),
         reason.alias("reason"),
     )
 
@@ -162,7 +179,7 @@ def silver_rows(annotated: DataFrame, keys: list[str]) -> DataFrame:
 
 def annotate_archive(state_vectors: DataFrame) -> DataFrame:
     """Chosen report per (file_name, icao24) of the archive with its ``reason``."""
-    return annotate(pick_latest(archive_vectors(state_vectors), ["file_name"]))
+    return annotate(pick_latest(typed_vectors(archive_vectors(state_vectors)), ["file_name"]))
 
 
 def clean_states(state_vectors: DataFrame) -> DataFrame:

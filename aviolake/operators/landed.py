@@ -22,7 +22,7 @@ def annotate_landed(parsed: DataFrame) -> DataFrame:
     vectors = raw_vectors(parsed).select(
         *FILE_KEYS, "landed_at", "snapshot_time", "pos", "icao24", *cleaning.RAW_FIELDS
     )
-    return cleaning.annotate(cleaning.pick_latest(vectors, FILE_KEYS))
+    return cleaning.annotate(cleaning.pick_latest(cleaning.typed_vectors(vectors), FILE_KEYS))
 
 
 def landed_silver(annotated: DataFrame) -> DataFrame:
