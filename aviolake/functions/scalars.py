@@ -11,10 +11,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing characters with the Unicode White_Space property
-# (tabs, newlines, no-break space, em space, ...). Spark's trim() only removes
-# ASCII spaces, so text is stripped with this pattern instead.
-_EDGE_WHITESPACE = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$"
+# The characters with the Unicode White_Space property: tab to carriage
+# return, space, next line, no-break space, ogham space mark, en quad to hair
+# space, line and paragraph separators, narrow no-break space, medium
+# mathematical space and ideographic space. Text is stripped of these at both
+# ends with trim() and this character set, which needs no regular expression.
+_WHITE_SPACE = (
+    "\u0009\u000a\u000b\u000c\u000d\u0020\u0085\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Placeholder the feed uses for a missing country or callsign once stripped.
 _NONE_TEXT = "None"
@@ -30,7 +36,7 @@ def col_of(c: Column | str) -> Column:
 
 def strip_unicode(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(col_of(c), _EDGE_WHITESPACE, "")
+    return F.trim(col_of(c), F.lit(_WHITE_SPACE))
 
 
 def clean_text(c: Column | str) -> Column:
