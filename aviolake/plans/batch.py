@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aviolake import schemas
+from aviolake import schemas, session
 from aviolake.functions import epoch_to_timestamp, snapshot_seconds
 from aviolake.operators import cleaning, gold, landed, quality, staging
 from aviolake.plans.warehouse import Warehouse
@@ -34,11 +34,14 @@ def stage_archive(warehouse: Warehouse, state_vectors: DataFrame) -> tuple[DataF
     not from a second run of the dedup.
     """
     warehouse.write_silver(cleaning.clean_states(state_vectors))
-    # Every stored file is a snapshot, also when none of its rows survive cleaning.
+    # Every stored file is a snapshot, also when none of its rows survive
+    # cleaning. The list has one row per file and several steps below read
+    # it, so it is computed once and checkpointed to the shared folder.
+    session.shared_root(warehouse.spark)
     snapshots = state_vectors.groupBy("file_name").agg(
         F.max(snapshot_seconds("snapshot_time", "file_name")).alias("snapshot_time"),
         F.max("landed_at").alias("landed_at"),
-    )
+    ).checkpoint()
     snapshot_dates = snapshots.select(
         F.to_date(epoch_to_timestamp("snapshot_time")).alias("snapshot_date")
     ).distinct()
