@@ -78,9 +78,12 @@ class Warehouse:
                          "audit_date", "audit/quality_report"),
         }
         for name, (ddl, part, folder) in tables.items():
+            attached = self.spark.catalog.tableExists(name)
             sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet "
                 f"PARTITIONED BY ({part}) LOCATION '{self.root}/{folder}'")
-            if self._exists(f"{self.root}/{folder}"):
+            # Partitions written in an earlier session are registered once,
+            # when the table is first attached; later setups skip the listing.
+            if not attached and self._exists(f"{self.root}/{folder}"):
                 sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
         self._create_views()
         return self

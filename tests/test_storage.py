@@ -126,3 +126,12 @@ def test_bucketed_archive_dedups_without_a_shuffle(spark, scratch, sf001):
     plan = silver._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert sorted(map(tuple, silver.collect()), key=str) == sorted(map(tuple, cleaning.clean_states(sv).collect()), key=str)
+
+
+def test_setup_reattaches_stored_partitions(spark, scratch, sf001):
+    wh = _warehouse(spark, scratch)
+    wh.seed_staging(read_window_metrics(spark, sf001))
+    before = wh.read_staging().count()
+    spark.sql(f"DROP TABLE {wh.staging}")  # the catalog forgets the table, as a new session would
+    wh.setup()
+    assert wh.read_staging().count() == before
