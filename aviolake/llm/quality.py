@@ -55,7 +55,7 @@ def score(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(value, -30, 30)))
 
 
-def train(texts: list[str], labels: list[int], epochs: int = 3, alpha: float = 1.0, beta: float = 0.1, l1: float = 1e-3, l2: float = 1e-3) -> np.ndarray:
+def train(texts: list[str], labels: list[int], epochs: int = 3, alpha: float = 3.0, beta: float = 0.1, l1: float = 1e-3, l2: float = 1e-3) -> np.ndarray:
     """Weights after ``epochs`` passes of follow-the-regularised-leader updates, one document at a time."""
     z, n = np.zeros((1 << BITS) + 1), np.zeros((1 << BITS) + 1)
 

@@ -138,11 +138,15 @@ def _linear_machine(x: np.ndarray, y: np.ndarray, cost: float = 10.0) -> np.ndar
     return w
 
 
+def _beginning(letters: int):
+    return lambda word: F.substring(word, 1, letters)
+
+
 def _stems(sample: DataFrame) -> DataFrame:
     """Word beginnings of 4, 5 and 7 letters and whole words, with the documents and toxic documents that have them."""
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
     words = sample.select("label", F.filter(words, lambda w: F.length(w).between(4, 30)).alias("words"))
-    stems = F.array_distinct(F.concat("words", *(F.transform("words", lambda w, n=n: F.substring(w, 1, n)) for n in (4, 5, 7))))
+    stems = F.array_distinct(F.concat("words", *(F.transform("words", _beginning(n)) for n in (4, 5, 7))))
     counted = words.select("label", F.explode(stems).alias("stem")).groupBy("stem")
     return counted.agg(F.count("*").alias("n"), F.sum("label").alias("toxic"))
 
