@@ -42,6 +42,7 @@ _CACHED_WORDS = 800_000
 _MIXED_SPACE = re.compile(r" [^\S ]|[^\S ] ")
 _NONE = 1e-6
 _ROUNDS = 200
+_WORTHWHILE = 5
 
 
 class WordEncoder:
@@ -168,7 +169,7 @@ def _fractional(counts: np.ndarray, step: float) -> Counter:
     most as far as the pieces go, and raises the weight of the lengths that lag.
     """
     capacity = len(counts) - 1
-    left, used, weights = counts.astype(float), Counter(), (np.arange(capacity + 1) / capacity) ** 1.01
+    left, used, weights = counts.astype(float), Counter(), (np.arange(capacity + 1) / capacity) ** 1.2
     for _ in range(_ROUNDS):
         live = np.flatnonzero(left > _NONE)
         best, take = _worth(np.where(left > _NONE, weights, -np.inf))
@@ -208,16 +209,16 @@ def best_fit(counts: np.ndarray) -> Counter:
     return fillings + open_at
 
 
-def solve(counts: np.ndarray, step: float = 0.3) -> Counter:
+def solve(counts: np.ndarray, step: float = 0.03) -> Counter:
     """Whole numbers of fillings that place every piece; ``counts[n]`` is the number of pieces of length n.
 
-    A filling used less than twice is dropped, the other uses are rounded up
+    A filling used less than five times is dropped, the other uses are rounded up
     while pieces are there, and best fit places what is left: a few pieces for
     each filling, however many pieces there are.
     """
     left, out = counts.astype(np.int64), Counter()
     for filling, times in _fractional(counts, step).items():
-        if times < 2 - _NONE:
+        if times < _WORTHWHILE - _NONE:
             continue
         there = min(int(left[x]) // n for x, n in Counter(filling).items())
         out[filling] = min(there, int(np.ceil(times - _NONE)))
