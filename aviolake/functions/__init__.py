@@ -4,6 +4,7 @@ from aviolake.functions.rounding import mean_half_even, mean_half_up
 from aviolake.functions.scalars import (
     clean_text,
     epoch_to_timestamp,
+    file_slot,
     file_stamp_seconds,
     flag_or_false,
     matches_poll_file_name,
@@ -21,6 +22,7 @@ from aviolake.functions.scalars import (
 __all__ = [
     "clean_text",
     "epoch_to_timestamp",
+    "file_slot",
     "file_stamp_seconds",
     "flag_or_false",
     "matches_poll_file_name",

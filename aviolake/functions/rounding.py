@@ -22,12 +22,21 @@ from aviolake.functions.scalars import col_of
 # Inputs are scaled to integers with this many decimals before summing.
 _INPUT_DECIMALS = 6
 _DEC = "decimal(38,0)"
+# Larger magnitudes, which only junk readings have, could overflow the exact sum.
+_LARGEST = 1e20
 
 
 def scaled_sum(values: Column | str) -> Column:
-    """Sum of the non-null values in micro-units, as an exact decimal(38,0)."""
+    """Sum of the non-null values up to ``_LARGEST`` in micro-units, as an exact decimal(38,0)."""
     v = col_of(values).cast("double")
-    return F.sum(F.round(v * F.lit(10.0**_INPUT_DECIMALS)).cast(_DEC))
+    return F.sum(F.when(F.abs(v) <= _LARGEST, F.round(v * F.lit(10.0**_INPUT_DECIMALS)).cast(_DEC)))
+
+
+def _mean(values: Column | str, decimals: int, half_even: bool) -> Column:
+    """The exact mean, or the floating-point mean of a group that holds a larger value."""
+    v = col_of(values).cast("double")
+    exact = rounded_quotient(scaled_sum(v), F.count(v), decimals, half_even)
+    return F.when(F.max(F.abs(v)) > _LARGEST, F.avg(v)).otherwise(exact)
 
 
 def rounded_quotient(total: Column, count: Column, decimals: int, half_even: bool) -> Column:
@@ -51,21 +60,23 @@ def rounded_quotient(total: Column, count: Column, decimals: int, half_even: boo
 
 def mean_half_even(values: Column | str, decimals: int) -> Column:
     """Aggregate: mean of the non-null values, ties rounded to even."""
-    return rounded_quotient(scaled_sum(values), F.count(col_of(values)), decimals, half_even=True)
+    return _mean(values, decimals, half_even=True)
 
 
 def mean_half_up(values: Column | str, decimals: int) -> Column:
     """Aggregate: mean of the non-null values, ties rounded away from zero."""
-    return rounded_quotient(scaled_sum(values), F.count(col_of(values)), decimals, half_even=False)
+    return _mean(values, decimals, half_even=False)
 
 
 def mean_rounded_sql(column: str, decimals: int, half_even: bool) -> str:
     """The same exactly rounded mean as a Spark SQL expression, for catalog views."""
-    total = f"sum(CAST(round(CAST({column} AS DOUBLE) * 1e{_INPUT_DECIMALS}) AS {_DEC}))"
+    fits = f"abs(CAST({column} AS DOUBLE)) <= {_LARGEST!r}D"
+    total = f"sum(CASE WHEN {fits} THEN CAST(round(CAST({column} AS DOUBLE) * 1e{_INPUT_DECIMALS}) AS {_DEC}) END)"
     count = f"count({column})"
     d = f"CAST(CAST({count} AS {_DEC}) * CAST({10 ** (_INPUT_DECIMALS - decimals)} AS {_DEC}) AS {_DEC})"
     r = f"CAST(pmod({total}, {d}) AS {_DEC})"
     q = f"CAST(({total} - {r}) / {d} AS {_DEC})"
     tie = f"({q} + pmod({q}, CAST(2 AS {_DEC})))" if half_even else f"(CASE WHEN {total} >= 0 THEN {q} + 1 ELSE {q} END)"
     rounded = f"(CASE WHEN {r} * 2 > {d} THEN {q} + 1 WHEN {r} * 2 < {d} THEN {q} ELSE {tie} END)"
-    return f"(CASE WHEN {count} > 0 THEN CAST({rounded} AS DOUBLE) / 1e{decimals} END)"
+    mean = f"CASE WHEN {count} > 0 THEN CAST({rounded} AS DOUBLE) / 1e{decimals} END"
+    return f"(CASE WHEN max(abs(CAST({column} AS DOUBLE))) > {_LARGEST!r}D THEN avg(CAST({column} AS DOUBLE)) ELSE {mean} END)"

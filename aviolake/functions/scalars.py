@@ -46,20 +46,24 @@ def clean_text(c: Column | str) -> Column:
 
 
 def parse_double(c: Column | str) -> Column:
-    """Text to double; unparseable text, NaN and infinities become null."""
-    d = col_of(c).try_cast("double")
-    return F.when(F.isnan(d) | F.abs(d).eqNullSafe(F.lit(float("inf"))), F.lit(None).cast("double")).otherwise(d)
+    """Text to double; unparseable text, NaN and infinities become null.
+
+    Only decimal numbers count: the cast would also read type suffixes and
+    hexadecimal text (``12d``, ``0x1p3``), so text with any letter but an
+    exponent's is refused.
+    """
+    text = col_of(c).cast("string")
+    d = F.when(~text.rlike("[A-DF-Za-df-z]"), text.try_cast("double"))
+    return F.when(F.abs(d) < F.lit(float("inf")), d)
 
 
 def parse_long(c: Column | str) -> Column:
     """Text to whole seconds: parsed as a number, then truncated to bigint."""
-    d = parse_double(c)
-    return F.when(F.abs(d) < F.lit(9.2e18), d.cast("bigint"))
+    return parse_double(c).try_cast("bigint")
 
 
 def parse_int(c: Column | str) -> Column:
-    d = parse_double(c)
-    return F.when(F.abs(d) < F.lit(2.1e9), d.cast("int"))
+    return parse_double(c).try_cast("int")
 
 
 def parse_flag(c: Column | str) -> Column:
@@ -96,6 +100,13 @@ def file_stamp_seconds(file_name: Column | str) -> Column:
     return timestamp_to_epoch(ts)
 
 
+def file_slot(file_name: Column | str) -> Column:
+    """The half hour of the stamp in a file name as ``yyyyMMdd-HHmm``, or ``unstamped``."""
+    seconds = file_stamp_seconds(file_name)
+    half_hour = epoch_to_timestamp(seconds - F.pmod(seconds, F.lit(1800)))
+    return F.coalesce(F.date_format(half_hour, "yyyyMMdd-HHmm"), F.lit("unstamped"))
+
+
 def snapshot_seconds(payload_time: Column | str, file_name: Column | str) -> Column:
     """The snapshot's time: the payload's own ``time``, else the stamp in the file name."""
     return F.coalesce(col_of(payload_time).cast("bigint"), file_stamp_seconds(file_name))
@@ -109,4 +120,5 @@ def window_start(event_seconds: Column | str, width_seconds: int = 300) -> Colum
 
 def matches_poll_file_name(file_name: Column | str) -> Column:
     """Whole-name, case-sensitive match of the glob ``flights_*.json``."""
-    return col_of(file_name).rlike(r"^flights_.*\.json$")
+    name = col_of(file_name)
+    return name.startswith("flights_") & name.endswith(".json") & (F.length(name) >= len("flights_.json"))

@@ -143,7 +143,7 @@ def annotate(latest: DataFrame) -> DataFrame:
         F.col("no_signal"), F.col("origin_country"), F.col("velocity"),
         F.col("last_contact"), F.col("time_position"),
     )
-    whole_seconds = F.when(F.abs("time_position") < F.lit(9.2e18), F.col("time_position").cast("bigint"))
+    whole_seconds = F.col("time_position").try_cast("bigint")
     typed = [c for c in latest.columns if c not in (
         "no_signal", "callsign", "origin_country", "time_position", "last_contact",
         "longitude", "latitude", "baro_altitude", "on_ground", "velocity")]

@@ -43,19 +43,13 @@ def latest_per_key(gold: DataFrame, order: list[str]) -> DataFrame:
 
 def upsert(target: DataFrame, source: DataFrame, load_time: dt.datetime) -> DataFrame:
     """The staging rows after loading ``source`` (one row per key) at ``load_time``."""
-    target = as_staging(target)
     src = source.select(*KEYS, *[F.col(m).alias(f"s_{m}") for m in MEASURES], F.lit(True).alias("s_hit"))
-    matched = target.join(src, KEYS, "left")
     hit = F.col("s_hit").isNotNull()
-    updated = matched.select(
+    return as_staging(as_staging(target).join(src, KEYS, "full_outer").select(
         *KEYS,
         *[F.when(hit, F.col(f"s_{m}")).otherwise(F.col(m)).alias(m) for m in MEASURES],
         F.when(hit, _ts(load_time)).otherwise(F.col("load_time")).alias("load_time"),
-    )
-    inserted = source.join(target.select(*KEYS), KEYS, "left_anti").select(
-        *KEYS, *MEASURES, _ts(load_time).alias("load_time")
-    )
-    return as_staging(updated.unionByName(as_staging(inserted)))
+    ))
 
 
 def upsert_changes(target: DataFrame, source: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aviolake import schemas, session
-from aviolake.functions import epoch_to_timestamp, snapshot_seconds
+from aviolake import session
+from aviolake.functions import matches_poll_file_name, snapshot_seconds
 from aviolake.operators import cleaning, gold, landed, quality, staging
 from aviolake.plans.warehouse import Warehouse
 from aviolake.sources import bronze as bronze_io
@@ -33,7 +33,6 @@ def stage_archive(warehouse: Warehouse, state_vectors: DataFrame) -> tuple[DataF
     back from its table cuts the lineage: gate and gold start from Parquet,
     not from a second run of the dedup.
     """
-    warehouse.write_silver(cleaning.clean_states(state_vectors))
     # Every stored file is a snapshot, also when none of its rows survive
     # cleaning. The list has one row per file and several steps below read
     # it, so it is computed once and checkpointed to the shared folder.
@@ -42,15 +41,8 @@ def stage_archive(warehouse: Warehouse, state_vectors: DataFrame) -> tuple[DataF
         F.max(snapshot_seconds("snapshot_time", "file_name")).alias("snapshot_time"),
         F.max("landed_at").alias("landed_at"),
     ).checkpoint()
-    snapshot_dates = snapshots.select(
-        F.to_date(epoch_to_timestamp("snapshot_time")).alias("snapshot_date")
-    ).distinct()
-    silver = (
-        warehouse.spark.table(warehouse.silver)
-        .join(snapshot_dates, "snapshot_date", "left_semi")
-        .join(snapshots.select("file_name"), "file_name", "left_semi")
-        .select(*schemas.SILVER_COLUMNS)
-    )
+    warehouse.write_silver(cleaning.clean_states(state_vectors), snapshots)
+    silver = warehouse.silver_of(snapshots)
     violations = quality.check_violations(silver, snapshots.select("file_name", "snapshot_time"), ARCHIVE_KEYS)
     verdicts = quality.gate(violations, ARCHIVE_KEYS)
     rows = gold.window_aggregates(silver, verdicts, ARCHIVE_KEYS).join(
@@ -88,6 +80,10 @@ def load_landed(warehouse: Warehouse, poll_files: DataFrame, load_time: dt.datet
     # A load is one batch of files (one replayed day or one micro-batch), so
     # its parsed files and silver are kept for the audit, gate and gold steps
     # instead of being parsed and deduplicated once per step.
+    misnamed = poll_files.where(~matches_poll_file_name("file_name")).select(
+        "file_name", F.lit(None).cast("bigint").alias("snapshot_time"), F.lit(0).alias("check_order"),
+        F.lit("file_name").alias("check_name"), F.lit(1).cast("bigint").alias("violations"), F.lit(False).alias("passed"),
+    )
     parsed = parse_payloads(named_poll_files(poll_files)).drop("body").persist()
     silver = landed.landed_silver(landed.annotate_landed(parsed)).persist()
     try:
@@ -97,7 +93,9 @@ def load_landed(warehouse: Warehouse, poll_files: DataFrame, load_time: dt.datet
             "file_name", "snapshot_time", F.lit(0).alias("check_order"), F.lit("payload").alias("check_name"),
             F.lit(1).cast("bigint").alias("violations"), F.lit(False).alias("passed"),
         )
-        warehouse.append_audit(checks.unionByName(payload), load_time)  # usable and skipped files alike
+        skipped = payload.unionByName(misnamed)
+        warehouse.append_audit(checks.unionByName(skipped), load_time)  # usable and skipped files alike
+        warehouse.write_silver(silver, parsed)
         rows = landed.landed_gold(silver, verdicts)
         source = staging.latest_per_key(rows, ["landed_at", "file_id"])
         return warehouse.upsert(source, load_time)

@@ -4,7 +4,7 @@ Layout under one root folder, every table a Parquet catalog table with an
 explicit location so a new session can re-attach it:
 
 * ``<prefix>_bronze.poll_files``          raw poll files, partitioned by landing date
-* ``<prefix>_silver.state_vectors``       silver rows, partitioned by snapshot date
+* ``<prefix>_silver.state_vectors``       silver rows, partitioned by the half hour of their file
 * ``<prefix>_staging.window_metrics``     window metrics, partitioned by window date
 * ``<prefix>_audit.quality_report``       quality results, appended per load
 * ``<prefix>_archive.state_vectors``      optional: the decoded archive, bucketed by
@@ -25,11 +25,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aviolake import schemas, session
-from aviolake.functions import epoch_to_timestamp
+from aviolake.functions import file_slot
 from aviolake.functions.rounding import mean_rounded_sql
 from aviolake.operators import staging
 
 STAGING_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.STAGING.fields)
+REJECTED_DDL = "file_name string, pos int, icao24 string, origin_country string, velocity string, reason string"
 SILVER_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.SILVER.fields)
 
 
@@ -71,7 +72,8 @@ class Warehouse:
         tables = {
             self.bronze: ("file_id bigint, file_name string, landed_at timestamp_ntz, body string, land_date date",
                           "land_date", "bronze/poll_files"),
-            self.silver: (f"{SILVER_DDL}, snapshot_date date", "snapshot_date", "silver/state_vectors"),
+            self.silver: (f"{SILVER_DDL}, file_slot string", "file_slot", "silver/state_vectors"),
+            self.quarantine: (f"{REJECTED_DDL}, file_slot string", "file_slot", "silver/rejected_states"),
             self.staging: (f"{STAGING_DDL}, window_date date", "window_date", "staging/window_metrics"),
             self.audit: ("file_name string, snapshot_time bigint, check_order int, check_name string, "
                          "violations bigint, passed boolean, audited_at timestamp_ntz, audit_date date",
@@ -103,14 +105,14 @@ class Warehouse:
                    avg_altitude, total_on_ground,
                    RANK() OVER (PARTITION BY flight_date ORDER BY total_flights DESC) AS rank_by_volume
             FROM (
-                SELECT to_date(window_start) AS flight_date, origin_country,
+                SELECT window_date AS flight_date, origin_country,
                        CAST(SUM(total_flights) AS BIGINT) AS total_flights,
                        {velocity} AS avg_velocity,
                        MAX(max_velocity) AS peak_velocity,
                        {altitude} AS avg_altitude,
                        CAST(SUM(on_ground_count) AS BIGINT) AS total_on_ground
                 FROM {self.staging}
-                GROUP BY to_date(window_start), origin_country
+                GROUP BY window_date, origin_country
             )""")
         self.spark.sql(f"""
             CREATE OR REPLACE VIEW {self.rolling_view} AS
@@ -120,6 +122,7 @@ class Warehouse:
                    MAX(load_time) AS last_loaded_at
             FROM {self.staging}
             WHERE window_start >= localtimestamp() - INTERVAL 24 HOURS
+              AND window_date >= to_date(localtimestamp() - INTERVAL 24 HOURS)
             GROUP BY origin_country""")
 
     # -- archive -------------------------------------------------------------
@@ -189,26 +192,38 @@ class Warehouse:
 
     # -- silver, bronze and audit ------------------------------------------------
 
-    def write_silver(self, silver: DataFrame) -> None:
-        """Replace the snapshot dates present in ``silver``."""
-        out = silver.select(*schemas.SILVER_COLUMNS).withColumn(
-            "snapshot_date", F.to_date(epoch_to_timestamp("snapshot_time"))
+    def _replace_files(self, table: str, rows: DataFrame, files: DataFrame) -> None:
+        """Replace what ``table`` holds of ``files`` by ``rows``; the rows of all other files stay.
+
+        A file always belongs to the same partition, the half hour in its own
+        name, so only the slots of the loaded files are read and rewritten.
+        """
+        loaded = files.select("file_name", file_slot("file_name").alias("file_slot")).distinct()
+        others = (
+            self.spark.table(table)
+            .join(loaded.select("file_slot").distinct(), "file_slot", "left_semi")
+            .join(loaded.select("file_name"), "file_name", "left_anti")
         )
-        _by_partition(out, "snapshot_date").write.insertInto(self.silver, overwrite=True)
+        out = rows.withColumn("file_slot", file_slot("file_name")).unionByName(others.select(*rows.columns, "file_slot"))
+        _by_partition(out, "file_slot").write.insertInto(table, overwrite=True)
+
+    def write_silver(self, silver: DataFrame, files: DataFrame | None = None) -> None:
+        """Store the silver rows of ``files`` (by default, of the files in ``silver``), replacing earlier rows of theirs."""
+        rows = silver.select(*schemas.SILVER_COLUMNS)
+        self._replace_files(self.silver, rows, rows if files is None else files)
 
     def read_silver(self) -> DataFrame:
         return self.spark.table(self.silver).select(*schemas.SILVER_COLUMNS)
 
-    def write_quarantine(self, rejected: DataFrame) -> None:
-        """Store rejected reports next to silver, one folder per rejection reason."""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.quarantine} (file_name string, pos int, icao24 string, "
-            f"origin_country string, velocity string, reason string) USING parquet PARTITIONED BY (reason) "
-            f"LOCATION '{self.root}/silver/rejected_states'"
-        )
-        rejected.select("file_name", "pos", "icao24", "origin_country", "velocity", "reason").write.insertInto(
-            self.quarantine, overwrite=True
-        )
+    def silver_of(self, files: DataFrame) -> DataFrame:
+        """The stored silver rows of these files, reading only their partitions."""
+        names = files.select("file_name", file_slot("file_name").alias("file_slot")).distinct()
+        return self.spark.table(self.silver).join(names, ["file_slot", "file_name"], "left_semi").select(*schemas.SILVER_COLUMNS)
+
+    def write_quarantine(self, rejected: DataFrame, files: DataFrame | None = None) -> None:
+        """Store the rejected reports of ``files`` next to silver, replacing earlier ones of the same files."""
+        rows = rejected.select("file_name", "pos", "icao24", "origin_country", "velocity", "reason")
+        self._replace_files(self.quarantine, rows, rows if files is None else files)
 
     def read_quarantine(self) -> DataFrame:
         return self.spark.table(self.quarantine).select(

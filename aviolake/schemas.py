@@ -64,7 +64,9 @@ SEARCH_TERMS = _fields("term_id bigint, searched_at timestamp_ntz, term string")
 
 # The payload of one poll: its time and the states as positional text arrays.
 # Numbers and booleans arrive as their JSON text, nested lists as raw JSON.
-POLL_PAYLOAD = "time string, states array<array<string>>, _corrupt_record string"
+# A body is read as a one-element array, so text after the object is noticed; the vectors are read in a second step.
+POLL_PAYLOAD = "array<struct<time: string, states: string>>"
+POLL_STATES = "array<array<string>>"
 
 SILVER_COLUMNS = [
     "snapshot_time", "file_name", "icao24", "callsign", "origin_country", "time_position",

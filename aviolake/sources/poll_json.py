@@ -44,16 +44,12 @@ def parse_payloads(poll_files: DataFrame) -> DataFrame:
     Adds ``snapshot_time``, ``status``, ``n_states``, ``max_width`` and
     ``states`` (null unless the body parsed).
     """
-    payload = F.from_json(
-        "body", schemas.POLL_PAYLOAD, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
-    )
+    strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+    payload = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), schemas.POLL_PAYLOAD, strict)
     parsed = poll_files.select("*", payload.alias("p"))
-    is_object = (
-        F.col("p").isNotNull()
-        & F.col("p._corrupt_record").isNull()
-        & F.col("body").rlike(r"^\s*\{")
-    )
-    states = F.when(is_object, F.col("p.states"))
+    is_object = F.coalesce((F.size("p") == 1) & F.col("body").rlike(r"^\s*\{"), F.lit(False))
+    first = F.get("p", F.lit(0))
+    states = F.when(is_object, F.from_json(first["states"], schemas.POLL_STATES, strict))
     widths = F.transform(states, lambda v: F.size(v))
     n_states = F.coalesce(F.size(states), F.lit(0))
     max_width = F.when(n_states > 0, F.array_max(widths))
@@ -63,7 +59,7 @@ def parse_payloads(poll_files: DataFrame) -> DataFrame:
         .when(~F.coalesce(max_width == schemas.STATE_WIDTH, F.lit(False)), F.lit("bad_width"))
         .otherwise(F.lit("ok"))
     )
-    payload_time = F.when(is_object, F.col("p.time")).try_cast("bigint")
+    payload_time = F.when(is_object, first["time"]).try_cast("bigint")
     return parsed.select(
         *[c for c in poll_files.columns if c != "body"],
         snapshot_seconds(payload_time, "file_name").alias("snapshot_time"),

@@ -44,6 +44,10 @@ def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool) ->
     return writer.start()
 
 
+def _utc_now() -> dt.datetime:
+    return dt.datetime.now(dt.UTC).replace(tzinfo=None, microsecond=0)
+
+
 def _in_landing_order(batch_df: DataFrame) -> DataFrame:
     return batch_df.select(*schemas.POLL_FILES.fieldNames())
 
@@ -60,12 +64,16 @@ def stream_land_poll_files(spark: SparkSession, inbox: str, bronze_table: str, c
 
 
 def stream_load(spark: SparkSession, inbox: str, warehouse: Warehouse, checkpoint: str,
-                load_time: dt.datetime, max_files_per_trigger: int | None = None,
+                load_time: dt.datetime | None = None, max_files_per_trigger: int | None = None,
                 available_now: bool = True) -> StreamingQuery:
-    """Parse, clean, gate, aggregate and upsert each micro-batch of arriving files."""
+    """Parse, clean, gate, aggregate and upsert each micro-batch of arriving files.
+
+    Rows are stamped with the time their micro-batch began, or with
+    ``load_time`` when past arrivals are replayed.
+    """
 
     def handle(batch_df: DataFrame, batch_id: int) -> None:
-        batch.load_landed(warehouse, _in_landing_order(batch_df), load_time)
+        batch.load_landed(warehouse, _in_landing_order(batch_df), load_time or _utc_now())
 
     return _start(poll_file_stream(spark, inbox, max_files_per_trigger), handle, checkpoint, available_now)
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from aviolake import jobs
@@ -15,45 +14,37 @@ T = BASE_TIME
 
 
 def _snapshot():
-    """A 14-vector poll: seven ordinary reports and seven planted problems."""
+    """An invented poll of eleven reports: six good ones, and one for every reason to drop a report."""
     return [
-        vector(0, "a1b2c3", "United States", velocity="245.3", baro="10972.8"),
-        vector(1, "d4e5f6", "Japan", velocity="255.6", baro="11277.6"),
-        vector(2, "g7h8i9", "Japan", velocity="248.2", baro="10363.2"),
-        vector(3, "j1k2l3", "United States", velocity="0", baro="0", on_ground="true", callsign=None),
-        vector(4, "m4n5o6", "Canada", velocity="242.0", baro="10363.2"),
-        vector(5, "p7q8r9", "France", velocity=None, baro=None),  # no signal
-        vector(6, "s1t2u3", "France", velocity="251.7", baro="11582.4"),
-        vector(7, "a1b2c3", "United States", velocity="245.3", baro="10972.8"),  # identical duplicate
-        vector(8, "v4w5x6", "Germany", velocity="230.0", baro="9000.0", time_position=str(T - 5 - 1800)),  # stale
-        vector(9, "y7z8a9", "Germany", velocity="238.9", baro="9753.6"),
-        vector(10, "b1c2d3", "Singapore", velocity="267.1", baro="12192.0"),
-        vector(11, "e4f5g6", "United States", velocity="229.4", baro="8839.2"),
-        vector(12, "c9d8e7", "Canada", velocity="999.9", baro="10000.0"),  # too fast
-        vector(13, "n2o3p4", None, velocity="240.0", baro="10000.0"),  # no country
+        vector(0, "70aa01", "Ostmere", velocity="400.2", baro="7000.0"),  # too fast
+        vector(1, "70aa02", "Corvania", velocity="120.0", baro="3000.0"),
+        vector(2, "70aa03", None, velocity="150.0", baro="2500.0"),  # no country
+        vector(3, "70aa02", "Corvania", velocity="120.0", baro="3000.0"),  # the same report again
+        vector(4, "70aa04", "Corvania", velocity="60.5", baro="0", on_ground="true", callsign=None),
+        vector(5, "70aa05", "Veltland", velocity="88.0", baro="1500.5", time_position=str(T - 1205)),  # old position
+        vector(6, "70aa06", "Veltland", velocity="90.0", baro="1500.0"),
+        vector(7, "70aa07", "Veltland", velocity="91.0", baro="1600.0"),
+        vector(8, "70aa08", "Ostmere", velocity=None, baro=None),  # no signal
+        vector(9, "70aa09", "Ostmere", velocity="210.25", baro="8000.0"),
+        vector(10, "70aa0a", "Corvania", velocity="100.0", baro="1000.0"),
     ]
 
 
-def test_snapshot_is_cleaned_to_nine_rows(spark):
+def test_only_good_reports_become_silver(spark):
     silver = cleaning.clean_states(state_vectors(spark, _snapshot()))
     rows = {r["icao24"]: r for r in silver.collect()}
-    assert len(rows) == 9
-    assert not {"p7q8r9", "v4w5x6", "c9d8e7", "n2o3p4"} & rows.keys()
-    ground = rows["j1k2l3"]
-    assert ground["on_ground"] is True and ground["callsign"] is None and ground["velocity"] == 0.0
-    kept = rows["a1b2c3"]
+    assert sorted(rows) == ["70aa02", "70aa04", "70aa06", "70aa07", "70aa09", "70aa0a"]
+    ground = rows["70aa04"]
+    assert ground["on_ground"] is True and ground["callsign"] is None and ground["velocity"] == 60.5
+    kept = rows["70aa02"]
     assert kept["longitude"] == 10.5 and kept["latitude"] == 50.25 and kept["time_position"] == T - 10
 
 
 def test_funnel_counts_each_rule_once(spark):
-    funnel = cleaning.cleaning_funnel(state_vectors(spark, _snapshot())).first()
-    assert funnel["raw_rows"] == 14
-    assert funnel["dropped_duplicate"] == 1
-    assert (funnel["dropped_no_signal"], funnel["dropped_no_country"]) == (1, 1)
-    assert (funnel["dropped_overspeed"], funnel["dropped_stale"]) == (1, 1)
-    assert funnel["kept_rows"] == 9
-    total = sum(funnel[c] for c in funnel.asDict() if c.startswith("dropped_")) + funnel["kept_rows"]
-    assert total == funnel["raw_rows"]
+    funnel = cleaning.cleaning_funnel(state_vectors(spark, _snapshot())).first().asDict()
+    dropped = {k: v for k, v in funnel.items() if k.startswith("dropped_")}
+    assert set(dropped.values()) == {1} and len(dropped) == 5
+    assert (funnel["raw_rows"], funnel["kept_rows"]) == (11, 6)
 
 
 def test_gold_of_the_snapshot(spark):
@@ -62,15 +53,12 @@ def test_gold_of_the_snapshot(spark):
     silver = cleaning.silver_rows(annotated, ["snapshot_time", "file_name"])
     verdicts = quality.gate(quality.violations_from_stats(cleaning.snapshot_stats(annotated, ["file_name"]), ["file_name"]), ["file_name"])
     out = {r["origin_country"]: r for r in gold.window_aggregates(silver, verdicts).collect()}
-    assert set(out) == {"United States", "Japan", "Canada", "France", "Germany", "Singapore"}
-    us = out["United States"]
-    assert us["total_flights"] == 3 and us["on_ground_count"] == 1
-    assert us["avg_velocity"] == pytest.approx(158.23)  # (245.3 + 0 + 229.4) / 3 = 158.2333
-    assert us["max_velocity"] == 245.3
-    assert us["avg_altitude"] == pytest.approx(6604.0)
-    assert out["Japan"]["avg_velocity"] == pytest.approx(251.9)
+    assert {c: r["total_flights"] for c, r in out.items()} == {"Corvania": 3, "Veltland": 2, "Ostmere": 1}
+    busiest = out["Corvania"]
+    assert (busiest["on_ground_count"], busiest["avg_velocity"], busiest["max_velocity"]) == (1, 93.5, 120.0)
+    assert busiest["avg_altitude"] == 1333.3  # 4000 / 3
+    assert out["Veltland"]["avg_velocity"] == 90.5
     assert {r["window_start"] for r in out.values()} == {dt.datetime(2026, 7, 13, 11, 55)}
-    assert sum(r["total_flights"] for r in out.values()) == 9
 
 
 def test_newest_report_wins_even_when_it_is_bad(spark):
@@ -176,8 +164,8 @@ def test_all_altitudes_unknown_give_null_mean(spark):
 
 
 def test_rejected_states_match_funnel_and_keep_copies(spark, scratch):
-    rows = _snapshot() + [vector(14, "s1t2u3", "France", velocity="251.7", baro="11582.4", last_contact=str(T - 5))]
-    rows.append(dict(rows[0]))  # a stored copy of a kept row
+    rows = _snapshot() + [vector(11, "70aa09", "Ostmere", velocity="210.25", baro="8000.0", last_contact=str(T - 5))]
+    rows.append(dict(rows[1]))  # a stored copy of a kept row
     write_table(state_vectors(spark, rows), scratch, "state_vectors")
     rejected = jobs.rejected_states(spark, scratch)
     reasons = {r["reason"]: r["n"] for r in rejected.groupBy("reason").agg(F.count("*").alias("n")).collect()}
