@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aviolake.llm.columns import whole_text
+from aviolake.llm.columns import free_name, whole_text
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -37,6 +37,7 @@ _OTHER_PARTS = re.compile(
     r"(?:^|[^a-z])(?:ads?|adverts?|advertisements?|banner|breadcrumbs?|comments?|consent|cookies?|copyright|disqus|footer|masthead|menu|modal|"
     r"nav|navbar|navigation|newsletter|notices?|pagination|popup|promo|related|repl(?:y|ies)|share|sharing|sidebar|social|sponsor(?:ed)?|subscribe|widgets?)(?:$|[^a-z])"
 )
+_PARTS = 32
 _DIGITS = re.compile(r"\d+")
 
 
@@ -153,9 +154,13 @@ def with_main_text(pages: DataFrame, out: str, url: str = "url", html: str = "ht
     def run(texts: pa.Array, paths: pa.Array) -> pa.Array:
         return pa.array([extract(t.as_py(), p.as_py()) for t, p in zip(texts, paths, strict=True)], pa.string())
 
-    agreed = host_paths(pages, url, html).select(F.col("host").alias("_page_host"), F.col("path").alias("_page_path"))
-    joined = pages.withColumn("_page_host", host(F.col(url))).join(agreed, "_page_host", "left")
-    return joined.withColumn(out, run(whole_text(html), F.col("_page_path"))).drop("_page_host", "_page_path")
+    name, path, part = (free_name(pages, c) for c in ("page_host", "page_path", "page_part"))
+    # A host with very many pages is dealt over several parts, each of which meets a copy of the host's path.
+    copies = F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1))).alias(part)
+    agreed = host_paths(pages, url, html).select(F.col("host").alias(name), F.col("path").alias(path), copies)
+    dealt = pages.withColumn(name, host(F.col(url))).withColumn(part, F.pmod(F.xxhash64(url, html), F.lit(_PARTS)).cast("int"))
+    joined = dealt.join(agreed, [name, part], "left")
+    return joined.withColumn(out, run(whole_text(html), F.col(path))).select(*pages.columns, out)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
