@@ -1,6 +1,6 @@
 """Run one job over a tables folder and store its result.
 
-    python -m aviolake JOB TABLES_FOLDER OUTPUT [--format parquet|json|csv]
+    python -m aviolake JOB TABLES_FOLDER OUTPUT [--format parquet|json|csv] [--as-of TIME] [--load-time TIME] [--day DATE]
     spark-submit --py-files aviolake.zip aviolake/__main__.py JOB TABLES_FOLDER OUTPUT
     python -m aviolake --list
 
@@ -11,6 +11,7 @@ written by Spark's own writers, never collected to the driver.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 
@@ -33,6 +34,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables", nargs="?", help="folder holding <table>.parquet inputs")
     parser.add_argument("output", nargs="?", help="where to write the result")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
+    parser.add_argument("--as-of", type=dt.datetime.fromisoformat, help="clock of the reports and of retention (UTC)")
+    parser.add_argument("--load-time", type=dt.datetime.fromisoformat, help="stamp of the rows a load writes (UTC)")
+    parser.add_argument("--day", type=dt.date.fromisoformat, help="landing day to replay")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     known = available_jobs()
@@ -44,6 +48,10 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("job, tables and output are required")
     if args.job not in known:
         parser.error(f"unknown job {args.job!r}; see --list")
+    if args.as_of:
+        jobs.REPORT_AS_OF = jobs.RETENTION_NOW = args.as_of
+    jobs.MONTH_END_LOAD = args.load_time or jobs.MONTH_END_LOAD
+    jobs.REPLAY_DAY = args.day or jobs.REPLAY_DAY
     spark = SparkSession.builder.appName(f"aviolake-{args.job}").getOrCreate()
     result = known[args.job](spark, args.tables)
     writer = result.write.mode("errorifexists")
