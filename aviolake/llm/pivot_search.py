@@ -23,7 +23,7 @@ PIVOTS = 32
 TOP = 20
 VECTOR_BLOCK = 8192
 QUERY_BLOCK = 1024
-_STEP = 128
+_STEPS = (256, 1024, 4096)
 
 
 def quantised(vector: Column, scale: float = 64.0) -> Column:
@@ -61,6 +61,8 @@ def best_in_block(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, own
         squares = (x * x).sum(1)[:, None] + (chosen * chosen).sum(1) - 2 * x @ chosen.T
         return np.sqrt(np.maximum(squares, 0))
 
+    exact = np.abs(q).max(initial=0) * np.abs(v).max(initial=0) * max(1, v.shape[1]) < 2**53  # then floats hold the sums
+    steps = [n for n in _STEPS if n < len(v)]
     to_pivots, norms = distances(v).T.astype(np.float32).copy(), (v * v).sum(1)
     for n, (query, near, norm) in enumerate(zip(queries, distances(q).astype(np.float32), (q * q).sum(1), strict=True)):
         apart = np.zeros(len(v), np.float32)
@@ -69,15 +71,16 @@ def best_in_block(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, own
         slack = 1e-3 * (norm + norms) + 1  # covers the rounding of the distances
         bounds = (norm + norms - apart.astype(float) ** 2) / 2 + slack
         bounds[ids == own[n]] = -np.inf
-        order = np.argsort(-bounds, kind="stable")
+        order = np.argpartition(-bounds, steps) if steps else np.arange(len(v))
         best_ids, best = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for at in range(0, len(order), _STEP):
-            if len(best) == k and bounds[order[at]] < best[-1] or bounds[order[at]] == -np.inf:
+        for some in np.split(order, steps):  # no bound is higher than any in the step before
+            high = bounds[some]
+            some = some[(high > -np.inf) & (high >= best[-1] if len(best) == k else True)]
+            if not len(some):
                 break
-            some = order[at : at + _STEP]
-            some = some[bounds[some] > -np.inf]
-            best_ids = np.concatenate([best_ids, ids[some]])
-            best = np.concatenate([best, vectors[some] @ query])
+            scores = (v[some] @ q[n]).astype(np.int64) if exact else vectors[some] @ query
+            top = np.flatnonzero(scores >= np.partition(scores, -k)[-k]) if len(scores) > k else slice(None)
+            best_ids, best = np.concatenate([best_ids, ids[some[top]]]), np.concatenate([best, scores[top]])
             top = np.lexsort([best_ids, -best])[:k]
             best_ids, best = best_ids[top], best[top]
         yield n, best_ids, best
