@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aviolake import session
-from aviolake.operators import archive, cleaning, gold, landed, quality, reports, search, staging, views
+from aviolake.operators import archive, cleaning, gold, landed, quality, reports, search, staging, traffic, views
 from aviolake.plans import batch
 from aviolake.plans.dashboard import dashboard_build as build_dashboard
 from aviolake.plans.warehouse import Warehouse, view_sql
@@ -30,6 +30,10 @@ MONTH_END_LOAD = dt.datetime(2026, 7, 31, 1, 0, 0)
 RETENTION_NOW = dt.datetime(2026, 7, 31, 0, 0, 0)
 REPLAY_DAY = dt.date(2026, 7, 29)
 
+# Cleaning limits under which quarantined reports are looked at again.
+RELAXED_VELOCITY_MS = 500.0
+RELAXED_POSITION_AGE_S = 1800
+
 ARCHIVE_KEYS = ["file_name"]
 
 
@@ -62,15 +66,28 @@ def cleaning_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.cleaning_funnel(read_state_vectors(spark, folder))
 
 
-def rejected_states(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver and its quarantine of rejected reports, written side by side; returns the quarantine."""
+def _quarantine(spark: SparkSession, folder: str, job: str) -> DataFrame:
+    """Write silver and its quarantine of rejected reports side by side; returns the quarantine."""
     _ready(spark)
-    wh = _warehouse(spark, "rejected_states")
+    wh = _warehouse(spark, job)
     wh.write_silver(cleaning.clean_states(read_state_vectors(spark, folder)))
     wh.write_quarantine(cleaning.rejected_states(read_state_vectors(spark, folder, with_row_identity=True)))
     return wh.read_quarantine()
 
 
+def rejected_states(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rejected report of the archive with the first rule it failed, from the stored quarantine."""
+    return _quarantine(spark, folder, "rejected_states").select(
+        "file_name", "pos", "icao24", "origin_country", "velocity", "reason"
+    )
+
+
+def silver_quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantined reports that relaxed limits would keep; silver and quarantine stay as they are."""
+    rejected = _quarantine(spark, folder, "silver_quarantine_replay")
+    return cleaning.replay_quarantine(rejected, RELAXED_VELOCITY_MS, RELAXED_POSITION_AGE_S)
+
+
 def country_text_variants(spark: SparkSession, folder: str) -> DataFrame:
     _ready(spark)
     return cleaning.country_text_variants(read_state_vectors(spark, folder))
@@ -203,6 +220,16 @@ def batch_load(spark: SparkSession, folder: str) -> DataFrame:
     return batch.batch_load(wh, read_state_vectors(spark, folder), MONTH_END_LOAD)
 
 
+def landed_load_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every landed file as a run of its own into staging and return the log of the runs."""
+    _ready(spark)
+    wh = _warehouse(spark, "landed_load_runs")
+    wh.seed_staging(read_window_metrics(spark, folder))
+    log = f"{wh.root}/run_log"
+    batch.load_landed(wh, read_poll_files(spark, folder), MONTH_END_LOAD, run_log=log)
+    return spark.read.parquet(log)
+
+
 def replay_landed_day(spark: SparkSession, folder: str) -> DataFrame:
     """Land every poll file in bronze, then replay one landing day into staging."""
     _ready(spark)
@@ -394,6 +421,21 @@ def aircraft_dwell(spark: SparkSession, folder: str) -> DataFrame:
     return archive.aircraft_dwell(read_state_vectors(spark, folder))
 
 
+def repeated_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    _ready(spark)
+    return archive.repeated_snapshots(read_state_vectors(spark, folder))
+
+
+def flight_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    _ready(spark)
+    return traffic.flight_tracks(cleaning.clean_states(read_state_vectors(spark, folder)))
+
+
+def traffic_density_grid(spark: SparkSession, folder: str) -> DataFrame:
+    _ready(spark)
+    return traffic.traffic_density_grid(cleaning.clean_states(read_state_vectors(spark, folder)))
+
+
 def velocity_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     _ready(spark)
     return archive.velocity_quantiles_approx(read_state_vectors(spark, folder))

@@ -25,6 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aviolake import schemas
 from aviolake.functions import clean_text, flag_or_false, parse_double, snapshot_seconds
 from aviolake.sources.tables import ROW_FILE, ROW_INDEX
 
@@ -43,8 +44,8 @@ RAW_FIELDS = [
 ]
 
 
-def archive_vectors(state_vectors: DataFrame) -> DataFrame:
-    """Project the archive onto what cleaning reads; resolve each snapshot's time."""
+def archive_vectors(state_vectors: DataFrame, *carry: str) -> DataFrame:
+    """Project the archive onto what cleaning reads (and ``carry``); resolve each snapshot's time."""
     cols = [
         "file_name",
         "landed_at",
@@ -52,6 +53,7 @@ def archive_vectors(state_vectors: DataFrame) -> DataFrame:
         "pos",
         "icao24",
         *RAW_FIELDS,
+        *carry,
     ]
     if ROW_FILE in state_vectors.columns:
         cols += [ROW_FILE, ROW_INDEX]
@@ -127,21 +129,23 @@ def pick_latest_with_reports(vectors: DataFrame, snapshot_keys: list[str]) -> Da
 
 
 def rejection_reason(no_signal: Column, country: Column, velocity: Column,
-                     last_contact: Column, time_position: Column) -> Column:
+                     last_contact: Column, time_position: Column,
+                     max_velocity: float = MAX_VELOCITY_MS, max_position_age: int = MAX_POSITION_AGE_S) -> Column:
     """The first rule a chosen report fails, or null when it is kept."""
     return (
         F.when(no_signal, F.lit("no_signal"))
         .when(country.isNull(), F.lit("no_country"))
-        .when(velocity > F.lit(MAX_VELOCITY_MS), F.lit("overspeed"))
-        .when((last_contact - time_position) > F.lit(MAX_POSITION_AGE_S), F.lit("stale"))
+        .when(velocity > F.lit(max_velocity), F.lit("overspeed"))
+        .when((last_contact - time_position) > F.lit(max_position_age), F.lit("stale"))
     )
 
 
-def annotate(latest: DataFrame) -> DataFrame:
+def annotate(latest: DataFrame, max_velocity: float = MAX_VELOCITY_MS,
+             max_position_age: int = MAX_POSITION_AGE_S) -> DataFrame:
     """Attach to each chosen (typed) report the rule it fails (``reason``), in silver naming."""
     reason = rejection_reason(
         F.col("no_signal"), F.col("origin_country"), F.col("velocity"),
-        F.col("last_contact"), F.col("time_position"),
+        F.col("last_contact"), F.col("time_position"), max_velocity, max_position_age,
     )
     whole_seconds = F.col("time_position").try_cast("bigint")
     typed = [c for c in latest.columns if c not in (
@@ -249,7 +253,7 @@ def cleaning_funnel(state_vectors: DataFrame) -> DataFrame:
 
 
 def rejected_states(state_vectors: DataFrame) -> DataFrame:
-    """Every stored report that does not become silver, with the first rule it failed.
+    """Every stored report that does not become silver, whole, with the first rule it failed.
 
     ``state_vectors`` must carry the row identity of
     :func:`aviolake.sources.tables.read_state_vectors` so stored copies can
@@ -263,16 +267,28 @@ def rejected_states(state_vectors: DataFrame) -> DataFrame:
         F.col(ROW_FILE).alias("c_file"), F.col(ROW_INDEX).alias("c_index"),
         F.lit(True).alias("chosen"), "reason",
     )
-    stored = state_vectors.select("file_name", "pos", "icao24", "origin_country", "velocity", ROW_FILE, ROW_INDEX)
-    joined = stored.join(
+    joined = state_vectors.join(
         annotated,
-        (stored[ROW_FILE] == annotated["c_file"]) & (stored[ROW_INDEX] == annotated["c_index"]),
+        (state_vectors[ROW_FILE] == annotated["c_file"]) & (state_vectors[ROW_INDEX] == annotated["c_index"]),
         "left",
     )
     label = F.when(F.col("chosen").isNull(), F.lit("duplicate")).otherwise(F.col("reason"))
-    return joined.select(
-        "file_name", "pos", "icao24", "origin_country", "velocity", label.alias("reason")
-    ).where(F.col("reason").isNotNull())
+    return joined.select(*schemas.STATE_VECTORS.fieldNames(), label.alias("reason")).where(
+        F.col("reason").isNotNull()
+    )
+
+
+def replay_quarantine(rejected: DataFrame, max_velocity: float, max_position_age: int) -> DataFrame:
+    """Quarantined reports that cleaning with these limits keeps, as silver rows with ``pos`` and ``old_reason``.
+
+    ``rejected`` are rows of :func:`rejected_states`. All rules apply again.
+    Duplicates stay out: the newest report of an aircraft speaks for it
+    whatever the limits are.
+    """
+    chosen = rejected.where(F.col("reason") != "duplicate").withColumnRenamed("reason", "old_reason")
+    annotated = annotate(typed_vectors(archive_vectors(chosen, "old_reason")), max_velocity, max_position_age)
+    kept = silver_rows(annotated, ["snapshot_time", "file_name", "pos", "old_reason"])
+    return kept.select(*schemas.SILVER_COLUMNS, "pos", "old_reason")
 
 
 def country_text_variants(state_vectors: DataFrame) -> DataFrame:

@@ -48,6 +48,24 @@ def landed_gold(silver: DataFrame, verdicts: DataFrame) -> DataFrame:
     return gold.aggregate_windows(passing, FILE_KEYS, carry=["snapshot_time", "landed_at"])
 
 
+def run_log(parsed: DataFrame, verdicts: DataFrame, gold_rows: DataFrame) -> DataFrame:
+    """How the load of each file ended: the step that stopped it and why, its silver rows and merged groups.
+
+    Steps are ``silver`` (the file is unusable), ``quality`` (a check fails)
+    and the upsert. Figures of steps that were not reached are null.
+    """
+    merged = gold_rows.groupBy(*FILE_KEYS).agg(F.count(F.lit(1)).alias("merged"))
+    gated = quality.gate(verdicts, FILE_KEYS).drop("snapshot_time")
+    usable = F.col("status") == "ok"
+    return parsed.select(*FILE_KEYS, "status").join(gated, FILE_KEYS, "left").join(merged, FILE_KEYS, "left").select(
+        *FILE_KEYS,
+        F.when(~usable, "silver").when(~F.col("passed"), "quality").alias("failed_step"),
+        F.when(~usable, F.col("status")).otherwise(F.col("failed_check")).alias("reason"),
+        F.when(usable, F.col("silver_rows")).alias("silver_rows"),
+        F.when(F.col("passed"), F.coalesce("merged", F.lit(0).cast("bigint"))).alias("merged_rows"),
+    )
+
+
 def profile(parsed: DataFrame, silver: DataFrame, verdicts: DataFrame, gold_rows: DataFrame) -> DataFrame:
     """Per file: vectors received, emptiness, silver rows and countries, gold rows."""
     per_file_silver = silver.groupBy(*FILE_KEYS).agg(

@@ -70,12 +70,13 @@ def batch_load(warehouse: Warehouse, state_vectors: DataFrame, load_time: dt.dat
     return warehouse.read_staging()
 
 
-def load_landed(warehouse: Warehouse, poll_files: DataFrame, load_time: dt.datetime) -> int:
+def load_landed(warehouse: Warehouse, poll_files: DataFrame, load_time: dt.datetime, run_log: str | None = None) -> int:
     """Load raw landed files into staging, one snapshot per file.
 
     Files that are misnamed, unparseable or fail the gate are audited and
     skipped. Per key, the file with the latest landing time, then the
-    greatest id, wins. Returns the number of upserted keys.
+    greatest id, wins. With ``run_log``, how each file's load ended is written
+    to that folder. Returns the number of upserted keys.
     """
     # A load is one batch of files (one replayed day or one micro-batch), so
     # its parsed files and silver are kept for the audit, gate and gold steps
@@ -87,6 +88,7 @@ def load_landed(warehouse: Warehouse, poll_files: DataFrame, load_time: dt.datet
     parsed = parse_payloads(named_poll_files(poll_files)).drop("body").persist()
     silver = landed.landed_silver(landed.annotate_landed(parsed)).persist()
     try:
+        quality.require_columns(silver)
         verdicts = landed.landed_verdicts(parsed, silver)
         checks = quality.report(verdicts, landed.FILE_KEYS).drop("file_id")
         payload = parsed.where(F.col("status") != "ok").select(
@@ -98,7 +100,10 @@ def load_landed(warehouse: Warehouse, poll_files: DataFrame, load_time: dt.datet
         warehouse.write_silver(silver, parsed)
         rows = landed.landed_gold(silver, verdicts)
         source = staging.latest_per_key(rows, ["landed_at", "file_id"])
-        return warehouse.upsert(source, load_time)
+        upserted = warehouse.upsert(source, load_time)
+        if run_log:
+            landed.run_log(parsed, verdicts, rows).write.mode("overwrite").parquet(run_log)
+        return upserted
     finally:
         silver.unpersist()
         parsed.unpersist()

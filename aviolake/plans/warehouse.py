@@ -30,7 +30,8 @@ from aviolake.functions.rounding import mean_rounded_sql
 from aviolake.operators import staging
 
 STAGING_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.STAGING.fields)
-REJECTED_DDL = "file_name string, pos int, icao24 string, origin_country string, velocity string, reason string"
+REJECTED_COLUMNS = [*schemas.STATE_VECTORS.fieldNames(), "reason"]
+REJECTED_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.STATE_VECTORS.fields) + ", reason string"
 SILVER_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.SILVER.fields)
 
 
@@ -221,14 +222,12 @@ class Warehouse:
         return self.spark.table(self.silver).join(names, ["file_slot", "file_name"], "left_semi").select(*schemas.SILVER_COLUMNS)
 
     def write_quarantine(self, rejected: DataFrame, files: DataFrame | None = None) -> None:
-        """Store the rejected reports of ``files`` next to silver, replacing earlier ones of the same files."""
-        rows = rejected.select("file_name", "pos", "icao24", "origin_country", "velocity", "reason")
+        """Store the rejected reports of ``files`` whole, next to silver, replacing earlier ones of the same files."""
+        rows = rejected.select(*REJECTED_COLUMNS)
         self._replace_files(self.quarantine, rows, rows if files is None else files)
 
     def read_quarantine(self) -> DataFrame:
-        return self.spark.table(self.quarantine).select(
-            "file_name", "pos", "icao24", "origin_country", "velocity", "reason"
-        )
+        return self.spark.table(self.quarantine).select(*REJECTED_COLUMNS)
 
     def append_audit(self, report: DataFrame, audited_at: dt.datetime) -> None:
         """Append check rows stamped ``audited_at``; rows already audited at that stamp are skipped.

@@ -21,6 +21,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aviolake import schemas
@@ -102,6 +103,41 @@ def stream_snapshot_profile(spark: SparkSession, inbox: str, out: str, checkpoin
     return _start(poll_file_stream(spark, inbox, max_files_per_trigger), handle, checkpoint, available_now)
 
 
+def newest_positions(rows: DataFrame) -> DataFrame:
+    """Per aircraft the row with the latest fix, ties to the greatest file id."""
+    values = [c for c in POSITION_COLUMNS if c not in ("icao24", "time_position", "file_id")]
+    newest = rows.groupBy("icao24").agg(F.max(F.struct("time_position", "file_id", *values)).alias("p"))
+    return newest.select("icao24", "p.*").select(*POSITION_COLUMNS)
+
+
+def stream_live_positions(spark: SparkSession, inbox: str, out: str, checkpoint: str,
+                          max_files_per_trigger: int | None = None,
+                          available_now: bool = True) -> StreamingQuery:
+    """Keep every aircraft's latest known position current as files arrive.
+
+    Each micro-batch writes the whole table, one row per aircraft, as a new
+    version next to the one before and never changes an older one. A
+    micro-batch that is replayed after a failure starts from the same version
+    again. Late files cannot replace newer fixes.
+    """
+
+    def handle(batch_df: DataFrame, batch_id: int) -> None:
+        silver = landed.clean_landed_files(_in_landing_order(batch_df))
+        known = silver.select(*POSITION_COLUMNS).dropna(subset=["icao24", "time_position", "longitude", "latitude"])
+        if batch_id > 0:
+            known = known.unionByName(batch_df.sparkSession.read.parquet(f"{out}/version={batch_id - 1}"))
+        newest_positions(known).write.mode("overwrite").parquet(f"{out}/version={batch_id}")
+
+    return _start(poll_file_stream(spark, inbox, max_files_per_trigger), handle, checkpoint, available_now)
+
+
+def read_positions(spark: SparkSession, out: str) -> DataFrame:
+    """The latest version of the position table."""
+    versions = spark.read.parquet(out)
+    latest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == latest).select(*POSITION_COLUMNS)
+
+
 def read_batches(spark: SparkSession, out: str, schema: str) -> DataFrame:
     """All rows written by a per-batch stream, without the batch folder column."""
     return spark.read.schema(schema).parquet(out).select(*[f.split()[0] for f in schema.split(",")])
@@ -115,6 +151,10 @@ def run_to_end(query: StreamingQuery) -> None:
         raise RuntimeError(f"stream {query.id} failed: {error}")
 
 
+POSITION_COLUMNS = [
+    "icao24", "time_position", "longitude", "latitude", "baro_altitude", "on_ground", "velocity",
+    "callsign", "origin_country", "file_id",
+]
 QUALITY_SCHEMA = (
     "file_id bigint, file_name string, check_order int, check_name string, violations bigint, passed boolean"
 )

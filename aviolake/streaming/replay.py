@@ -70,3 +70,13 @@ def stream_snapshot_profile(spark: SparkSession, folder: str) -> DataFrame:
         lambda inbox, ckpt: loads.stream_snapshot_profile(spark, inbox, out, ckpt),
     )
     return loads.read_batches(spark, out, loads.PROFILE_SCHEMA)
+
+
+def stream_live_positions(spark: SparkSession, folder: str) -> DataFrame:
+    jobs._ready(spark)
+    out = f"{session.new_run_folder(spark, 'stream_positions')}/positions"
+    replay(
+        read_poll_files(spark, folder), session.new_run_folder(spark, "stream"),
+        lambda inbox, ckpt: loads.stream_live_positions(spark, inbox, out, ckpt),
+    )
+    return loads.read_positions(spark, out)

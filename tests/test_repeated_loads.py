@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from aviolake import session
 from aviolake.functions import parse_double, parse_int
 from aviolake.operators import cleaning
@@ -37,7 +39,7 @@ def test_a_second_poll_of_a_day_keeps_the_first(spark):
 def test_quarantine_keeps_other_files(spark):
     wh = _warehouse(spark)
     for name in (NOON, LATER, NOON):
-        wh.write_quarantine(spark.createDataFrame([(name, 0, "ab0001", "Corvania", "999", "overspeed")], wh.read_quarantine().schema))
+        wh.write_quarantine(_poll(spark, name, 0).where("pos = 0").withColumn("reason", F.lit("overspeed")))
     assert sorted(r["file_name"] for r in wh.read_quarantine().collect()) == [NOON, LATER]
 
 
