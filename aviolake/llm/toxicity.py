@@ -30,6 +30,7 @@ from aviolake.llm.words import text_bytes
 MAX_TRAINING_ROWS = 6_000
 LANDMARKS = 80
 MAX_WORDS = 6_000
+HARD_ROUNDS = 4
 THRESHOLD = 0.3
 FOLDS, HELD_OUT = 4, 2
 
@@ -178,11 +179,30 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_rows: int
     values, vectors = np.linalg.eigh((near @ near.T).astype(float))
     solid = values > 1e-3 * values[-1]
     whiten = vectors[:, solid] / np.sqrt(values[solid])
-    kernel = np.concatenate([_triple_table(part) @ near.T for k in (bad, good) for part in (k[i : i + 500] for i in range(0, len(k), 500))])
-    w = _linear_machine(kernel @ whiten, np.concatenate([np.ones(len(bad)), -np.ones(len(good))]))
-    model = ToxicityModel(((whiten @ w[:-1]) @ near).astype(np.float32), float(w[-1]))
-    scored = with_toxicity(sample, model, "margin", raw=True).select("margin", "label").toArrow()
-    return _calibrated(model, scored["margin"].to_numpy(), scored["label"].to_numpy())
+
+    def described(words: list[str]) -> np.ndarray:
+        parts = (words[i : i + 500] for i in range(0, len(words), 500))
+        return np.concatenate([np.zeros((0, len(near)))] + [_triple_table(part) @ near.T for part in parts]) @ whiten
+
+    x, y = np.concatenate([described(bad), described(good)]), np.repeat([1.0, -1.0], [len(bad), len(good)])
+    best, fewest = flat, rows + 1
+    for left in reversed(range(HARD_ROUNDS + 1)):
+        w = _linear_machine(x, y)
+        model = ToxicityModel(((whiten @ w[:-1]) @ near).astype(np.float32), float(w[-1]))
+        scored = with_toxicity(sample, model, "margin", raw=True).select("margin", "label").toArrow()
+        margin, truth = scored["margin"].to_numpy(), scored["label"].to_numpy()
+        model = _calibrated(model, margin, truth)
+        cut = np.log(THRESHOLD / (1 - THRESHOLD))
+        wrong = int(((margin * model.slope + model.shift >= cut) != truth).sum())
+        if wrong < fewest:
+            best, fewest = model, wrong
+        if not left or not wrong:
+            break
+        # A text is judged by its worst word, so the harmless words that look worst are learned too.
+        looks = with_toxicity(stems.where("toxic = 0"), model, "margin", text="stem", raw=True)
+        hard = [r.stem for r in looks.where("margin > -1").orderBy(F.desc("margin"), "stem").limit(MAX_WORDS // 2).collect()]
+        x, y = np.concatenate([x, described(hard)]), np.concatenate([y, -np.ones(len(hard))])
+    return best
 
 
 def _calibrated(model: ToxicityModel, margin: np.ndarray, y: np.ndarray) -> ToxicityModel:
