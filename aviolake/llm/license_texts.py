@@ -4,7 +4,64 @@ Several passages may stand for one licence: its full text, the notice that its
 steward recommends for source files, and the short forms people write.
 """
 
-LICENSE_PASSAGES: list[tuple[str, str]] = [
+#: The names by which people refer to a licence in a sentence.
+LICENSE_NAMES: list[tuple[str, str]] = [
+    ("MIT", "the MIT License"),
+    ("MIT", "MIT"),
+    ("Apache-2.0", "the Apache License, Version 2.0"),
+    ("Apache-2.0", "the Apache License 2.0"),
+    ("Apache-2.0", "the Apache 2.0 License"),
+    ("Apache-2.0", "Apache 2.0"),
+    ("GPL-3.0", "the GNU General Public License, version 3"),
+    ("GPL-3.0", "the GNU General Public License v3.0"),
+    ("GPL-3.0", "the GNU GPL v3"),
+    ("GPL-3.0", "the GPLv3"),
+    ("GPL-3.0", "GPL 3.0"),
+    ("GPL-3.0-or-later", "the GNU General Public License v3.0 or later"),
+    ("GPL-3.0-or-later", "GPL 3.0 or later"),
+    ("GPL-2.0", "the GNU General Public License, version 2"),
+    ("GPL-2.0", "the GNU General Public License v2.0"),
+    ("GPL-2.0", "the GNU GPL v2"),
+    ("GPL-2.0", "the GPLv2"),
+    ("GPL-2.0", "GPL 2.0"),
+    ("GPL-2.0-or-later", "the GNU General Public License v2.0 or later"),
+    ("GPL-2.0-or-later", "GPL 2.0 or later"),
+    ("LGPL-3.0", "the GNU Lesser General Public License, version 3"),
+    ("LGPL-3.0", "the GNU Lesser General Public License v3.0"),
+    ("LGPL-3.0", "the LGPLv3"),
+    ("AGPL-3.0", "the GNU Affero General Public License, version 3"),
+    ("AGPL-3.0", "the GNU Affero General Public License v3.0"),
+    ("AGPL-3.0", "the AGPLv3"),
+    ("MPL-2.0", "the Mozilla Public License, version 2.0"),
+    ("MPL-2.0", "the Mozilla Public License 2.0"),
+    ("MPL-2.0", "the MPL 2.0"),
+    ("CC-BY-4.0", "CC BY 4.0"),
+    ("CC-BY-SA-4.0", "CC BY-SA 4.0"),
+    ("CC-BY-NC-4.0", "CC BY-NC 4.0"),
+    ("CC-BY-ND-4.0", "CC BY-ND 4.0"),
+    ("ISC", "the ISC License"),
+    ("BSD", "the BSD License"),
+    ("BSD", "the 2-Clause BSD License"),
+    ("BSD", "the BSD 2-Clause License"),
+    ("BSD", "the 3-Clause BSD License"),
+    ("BSD", "the BSD 3-Clause License"),
+    ("Zlib", "the zlib License"),
+    ("Unlicense", "the Unlicense"),
+]
+
+#: The short sentences around such a name.
+SHORT_FORMS = [
+    "Licensed under {}.",
+    "Released under {}.",
+    "Distributed under {}.",
+    "Available under {}.",
+    "This work is licensed under {}.",
+    "This project is licensed under {}.",
+    "This project is licensed under {} - see the LICENSE file for details.",
+    "Released under the terms of {}.",
+]
+
+_PASSAGES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     (
         "Apache-2.0",
@@ -70,3 +127,7 @@ LICENSE_PASSAGES: list[tuple[str, str]] = [
     ),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
+
+LICENSE_PASSAGES: list[tuple[str, str]] = list(
+    dict.fromkeys([*_PASSAGES, *((license, form.format(name)) for license, name in LICENSE_NAMES for form in SHORT_FORMS)])
+)

@@ -157,6 +157,24 @@ def test_license_notices_equal_the_reference_sql(spark, documents, prose):
     assert len(expected) > len(LICENSE_PASSAGES)
 
 
+def test_every_short_license_line_is_found(spark, documents, prose):
+    lines = {
+        "Released under the MIT License.": "MIT",
+        "This project is licensed under the MIT License.": "MIT",
+        "This project is licensed under the MIT License - see the LICENSE file for details": "MIT",
+        "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
+        "Released under the Apache License 2.0": "Apache-2.0",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        "This project is licensed under the GPLv2.": "GPL-2.0",
+        "Distributed under the BSD 3-Clause License.": "BSD",
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+    }
+    docs = documents([f"{prose(i)}\n{line}\n{prose(i + 50)}" for i, line in enumerate(lines)])
+    templates = spark.createDataFrame(LICENSE_PASSAGES, "license string, template string")
+    found = {(r.doc_id, r.license) for r in license_scan.license_notices(docs, templates).collect()}
+    assert found == set(enumerate(lines.values()))
+
+
 def test_classifiers_on_held_out_documents(spark, documents, prose):
     """Made-up insults and junk that a model must recognise in documents it has not seen."""
     insults = ["vorblat", "krimsel", "dunkwit"]
