@@ -1,10 +1,11 @@
 """Licence notices inside documents, by Dice similarity of word bigrams.
 
-Every line and every paragraph of a document is a passage. Its normalised words
-give a set of bigrams, which is compared with the bigrams of known licence
-passages. Two sets can only reach a Dice coefficient of ``threshold`` if their
-sizes are close enough, so a passage meets just the templates listed for its
-number of bigrams; most passages have none. Everything runs inside Spark's own
+A notice is a run of neighbouring words whose bigrams resemble those of a known
+licence passage, wherever it stands: on a line of its own, inside a sentence,
+or wrapped over the lines of a source comment. Two sets of bigrams can only
+reach a Dice coefficient of ``threshold`` if they share enough of them, so
+every similar run holds one of a template's few longest bigrams; documents
+without any of these are passed over. Everything runs inside Spark's own
 functions, without a shuffle of the texts.
 """
 
@@ -18,45 +19,80 @@ from aviolake.llm.license_texts import LICENSE_PASSAGES
 
 THRESHOLD = 0.8
 MAX_TEMPLATES = 2_000
-
-#: Reference SQL for DuckDB over ``documents`` and ``templates`` (license, template): every passage against every template.
-LICENSE_NOTICES_SQL = r"""
-WITH passages AS (
-    SELECT DISTINCT doc_id, unnest(string_split(text, chr(10)) || string_split_regex(text, '\n[ \t\r]*\n')) AS passage FROM documents
-), words AS (
-    SELECT doc_id, passage, list_filter(string_split_regex(lower(passage), '[^\p{L}\p{N}]+'), lambda w: w <> '') AS w FROM passages
-), known AS (
-    SELECT license, list_filter(string_split_regex(lower(template), '[^\p{L}\p{N}]+'), lambda w: w <> '') AS t FROM templates
-), scored AS (
-    SELECT doc_id, passage, license, 2.0 * len(list_intersect(
-        list_transform(range(1, len(w)), lambda i: w[i] || ' ' || w[i + 1]), list_transform(range(1, len(t)), lambda i: t[i] || ' ' || t[i + 1])
-    )) / (len(w) + len(t) - 2) AS dice
-    FROM words, known WHERE len(w) > 1 AND len(t) > 1
-)
-SELECT doc_id, license, max(dice) AS dice FROM (
-    SELECT *, row_number() OVER (PARTITION BY doc_id, passage ORDER BY dice DESC, license) AS place FROM scored WHERE dice >= 0.8
-) WHERE place = 1 GROUP BY doc_id, license
-"""
+_BREAK = r"[^\p{L}\p{N}]+"
 
 
 def words(text: Column) -> Column:
     """The normalised words of a text: lower case, letters and digits only."""
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    return F.filter(F.split(F.lower(text), _BREAK), lambda w: w != "")
+
 
+def bigrams(split: Column) -> Column:
+    """The pairs of neighbours in an array of words, each as a hash; the array itself is evaluated once."""
 
-def bigrams(column: str) -> Column:
-    """The pairs of neighbours in an array of two or more words."""
-    first, second = F.slice(column, 1, F.size(column) - 1), F.slice(column, 2, F.size(column) - 1)
-    return F.zip_with(first, second, lambda a, b: F.concat_ws(" ", a, b))
+    def pairs(w: Column) -> Column:
+        count = F.greatest(F.size(w) - 1, F.lit(0))
+        return F.zip_with(F.slice(w, 1, count), F.slice(w, 2, count), lambda a, b: F.xxhash64(a, b))
 
+    return F.transform(F.array(split), pairs)[0]
 
-def _by_size(templates: DataFrame, threshold: float) -> DataFrame:
-    """The templates a passage with ``n`` bigrams may match, one row for each n within a template's size bounds."""
-    split = templates.select("license", words(F.col("template")).alias("w")).where("size(w) > 1")
-    sized = split.select("license", bigrams("w").alias("wanted"))
-    size, reach = F.size("wanted"), (2 - threshold) / threshold
-    least, most = F.ceil(size / reach - 1e-9).cast("int"), F.floor(size * reach + 1e-9).cast("int")
-    return sized.withColumn("n", F.explode(F.sequence(F.greatest(least, F.lit(1)), most)))
+
+def _prepared(templates: DataFrame, threshold: float) -> DataFrame:
+    """Templates with their bigrams, the fewest that a similar run shares, and the rare ones of which it holds at least one.
+
+    Versions tell licences apart, so a run must also hold the template's first
+    number with the word before it (``version``, null without a number).
+    """
+    split = templates.select("license", words(F.col("template")).alias("w")).where("size(w) > 1").distinct()
+    pairs = F.zip_with(F.slice("w", 1, F.size("w") - 1), F.slice("w", 2, F.size("w") - 1), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
+    listed = split.select("license", bigrams(F.col("w")).alias("wanted"), pairs.alias("pairs"))
+    least = F.ceil(F.size("wanted") * threshold / (2 - threshold) - 1e-9).cast("int")
+    numbered = F.filter("pairs", lambda p: p.b.rlike(r"\p{N}") & ~p.a.rlike(r"\p{N}"))
+    sized = F.transform(F.array_distinct("pairs"), lambda p: F.struct((F.length(p.a) + F.length(p.b)).alias("n"), p.a.alias("a"), p.b.alias("b")))
+    by_length = F.reverse(F.array_sort(sized))
+    rare = F.slice(by_length, 1, F.greatest(F.size(by_length) - least + 1, F.lit(0)))
+    return listed.select(
+        "license",
+        "wanted",
+        least.alias("least"),
+        F.transform(rare, lambda p: F.xxhash64(p.a, p.b)).alias("rare"),
+        F.transform(rare, lambda p: F.when(F.length(p.a) >= F.length(p.b), p.a).otherwise(p.b)).alias("rare_words"),
+        F.when(F.size(numbered) > 0, F.xxhash64(numbered[0].a, numbered[0].b)).alias("version"),
+    )
+
+
+def _listed(values: list) -> Column:
+    """A constant array of words or numbers."""
+    return F.split(F.lit(" ".join(map(str, values))), " ")
+
+
+def _runs(threshold: float) -> Column:
+    """For each shared bigram of a document the best run that starts there: weight, dice, first and last place."""
+    size = F.size("wanted")
+    most = F.floor(size * (2 - threshold) / threshold + 1e-9).cast("int")
+
+    def run(start: Column, end: Column) -> Column:
+        held = F.slice("hits", start, end - start + 1)
+        shared = F.size(F.array_distinct(F.transform(held, lambda h: h.bigram)))
+        first, last = F.element_at("hits", start).at, F.element_at("hits", end).at
+        dice = F.when(F.col("version").isNull() | F.exists(held, lambda h: h.bigram == F.col("version")), 2 * shared / (last - first + 1 + size))
+        weight = F.when(dice >= threshold, shared * dice)
+        return F.struct(weight.alias("weight"), dice.alias("dice"), first.alias("first"), last.alias("last"))
+
+    def best_from(start: Column) -> Column:
+        ends = F.sequence(start + F.col("least") - 1, F.least(F.size("hits"), start + most - 1))
+        first = F.element_at("hits", start).at
+        near = F.filter(ends, lambda end: 2 * (end - start + 1) >= threshold * (F.element_at("hits", end).at - first + 1 + size))
+        return F.array_max(F.transform(near, lambda end: run(start, end)))
+
+    starts = F.sequence(F.lit(1), F.size("hits") - F.col("least") + 1)
+    return F.filter(F.transform(starts, best_from), lambda r: r.weight.isNotNull())
+
+
+def _without_overlaps(runs: Column) -> Column:
+    """The runs in order, except those that overlap one kept before them."""
+    none = F.slice(runs, 1, 0)
+    return F.aggregate(runs, none, lambda kept, r: F.when(F.exists(kept, lambda k: (k.first <= r.last) & (r.first <= k.last)), kept).otherwise(F.concat(kept, F.array(r))))
 
 
 def license_notices(
@@ -64,26 +100,35 @@ def license_notices(
 ) -> DataFrame:
     """Rows (doc_id, license, dice): the licences whose passages a document holds, with the best similarity.
 
-    Each passage counts for its most similar template, ties to the first
-    identifier. Null and empty texts have no notices; repeated rows are one
+    Where runs overlap, the one with the greatest similarity times shared bigrams
+    counts, ties to the first identifier, so a whole notice outweighs a short
+    form inside it. Null and empty texts have no notices; repeated rows are one
     document. ``templates`` has columns license and template and at most
     ``MAX_TEMPLATES`` rows, which bounds what is broadcast.
     """
     if templates.limit(MAX_TEMPLATES + 1).count() > MAX_TEMPLATES:
         raise ValueError(f"more than {MAX_TEMPLATES} licence templates")
-    by_size = _by_size(templates, threshold)
-    least, most = by_size.agg(F.min("n"), F.max("n")).first()
+    known = _prepared(templates, threshold)
+    rare, rare_words = known.agg(F.array_distinct(F.flatten(F.collect_list("rare"))), F.array_distinct(F.flatten(F.collect_list("rare_words")))).first()
     body = whole_text(text)
-    several = F.split(body, r"\n[ \t\r]*\n")
-    passages = docs.select(F.col(doc_id).alias("doc_id"), F.explode(F.concat(F.split(body, "\n"), several)).alias("passage"))
-    split = passages.select("doc_id", words(F.col("passage")).alias("w"), F.xxhash64("passage").alias("passage"))
-    near = split.where(F.size("w").between((least or 1) + 1, (most or 0) + 1))
-    paired = near.select("doc_id", "passage", bigrams("w").alias("found"), (F.size("w") - 1).alias("n"))
-    dice = 2 * F.size(F.array_intersect("found", "wanted")) / (F.col("n") + F.size("wanted"))
-    scored = paired.join(F.broadcast(by_size), "n").select("doc_id", "passage", "license", dice.alias("dice"))
-    place = F.struct((-F.col("dice")).alias("far"), "license")
-    best = scored.where(F.col("dice") >= threshold).groupBy("doc_id", "passage").agg(F.min(place).alias("best"))
-    return best.groupBy("doc_id", F.col("best.license").alias("license")).agg((-F.min("best.far")).alias("dice"))
+    likely = docs.where(F.arrays_overlap(F.split(F.lower(body), _BREAK), _listed(rare_words)))
+    paired = likely.select(F.col(doc_id).alias("doc_id"), F.xxhash64(body).alias("text"), bigrams(words(body)).alias("bigrams"))
+    found = paired.withColumn("found", F.array_intersect("bigrams", _listed(rare).cast("array<bigint>")))
+    # explode_outer: a plain explode would add a filter on its array, which evaluates the whole expression again.
+    # A template meets a document once, at the first of its rare bigrams that the document holds.
+    started = found.withColumn("start", F.explode_outer("found"))
+    met = started.join(F.broadcast(known.withColumn("start", F.explode("rare"))), "start")
+    met = met.where(F.element_at(F.array_intersect("rare", "found"), 1) == F.col("start"))
+    shared = F.array_intersect("bigrams", "wanted")
+    at = F.transform("bigrams", lambda b, i: F.struct(i.alias("at"), b.alias("bigram")))
+    # The shared bigrams are bound by a lambda, so that they are found once and not again for each word.
+    held = F.transform(F.array(shared), lambda some: F.filter(at, lambda h: F.array_contains(some, h.bigram)))[0]
+    hits = met.where(F.size(shared) >= F.col("least")).withColumn("hits", held)
+    runs = hits.select("doc_id", "text", "license", F.explode_outer(_runs(threshold)).alias("run")).where("run is not null")
+    ranked = F.struct((-F.col("run.weight")).alias("light"), "license", "run.first", "run.last", "run.dice")
+    kept = runs.groupBy("doc_id", "text").agg(_without_overlaps(F.array_sort(F.collect_set(ranked))).alias("kept"))
+    each = kept.select("doc_id", F.explode("kept").alias("notice"))
+    return each.groupBy("doc_id", F.col("notice.license").alias("license")).agg(F.max("notice.dice").alias("dice"))
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

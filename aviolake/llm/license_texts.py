@@ -39,6 +39,8 @@ LICENSE_NAMES: list[tuple[str, str]] = [
     ("CC-BY-SA-4.0", "CC BY-SA 4.0"),
     ("CC-BY-NC-4.0", "CC BY-NC 4.0"),
     ("CC-BY-ND-4.0", "CC BY-ND 4.0"),
+    ("CC-BY-NC-SA-4.0", "CC BY-NC-SA 4.0"),
+    ("CC-BY-NC-ND-4.0", "CC BY-NC-ND 4.0"),
     ("ISC", "the ISC License"),
     ("BSD", "the BSD License"),
     ("BSD", "the 2-Clause BSD License"),
@@ -46,20 +48,10 @@ LICENSE_NAMES: list[tuple[str, str]] = [
     ("BSD", "the 3-Clause BSD License"),
     ("BSD", "the BSD 3-Clause License"),
     ("Zlib", "the zlib License"),
-    ("Unlicense", "the Unlicense"),
 ]
 
-#: The short sentences around such a name.
-SHORT_FORMS = [
-    "Licensed under {}.",
-    "Released under {}.",
-    "Distributed under {}.",
-    "Available under {}.",
-    "This work is licensed under {}.",
-    "This project is licensed under {}.",
-    "This project is licensed under {} - see the LICENSE file for details.",
-    "Released under the terms of {}.",
-]
+#: What stands before such a name. A longer beginning would outweigh the name, and any licence would resemble it.
+SHORT_FORMS = ["Licensed under {}.", "Released under {}.", "Distributed under {}.", "Terms of {}."]
 
 _PASSAGES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -86,6 +78,24 @@ _PASSAGES = [
         "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
         "License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
     ),
+    (
+        "LGPL-3.0-or-later",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ),
+    (
+        "LGPL-2.1-or-later",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+        "License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+    ),
+    (
+        "AGPL-3.0-or-later",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public "
+        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ),
+    ("GPL", "This work is licensed under the GNU General Public License."),
+    ("LGPL", "This work is licensed under the GNU Lesser General Public License."),
+    ("AGPL", "This work is licensed under the GNU Affero General Public License."),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
     ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
     (
@@ -100,8 +110,16 @@ _PASSAGES = [
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    (
+        "CC-BY-NC-SA-4.0",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    ),
+    (
+        "CC-BY-NC-ND-4.0",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+    ),
     ("MIT", "Licensed under the MIT License."),
-    ("MIT", "Released under the MIT License. See the LICENSE file for details."),
+    ("MIT", "Use of this source code is governed by an MIT-style license that can be found in the LICENSE file."),
     (
         "MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
@@ -125,6 +143,7 @@ _PASSAGES = [
         "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable "
         "for any damages arising from the use of this software.",
     ),
+    ("Unlicense", "Under the Unlicense."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
 

@@ -5,15 +5,14 @@ from __future__ import annotations
 import os
 import random
 import re
+from itertools import pairwise
 
-import duckdb
 import numpy as np
-import pandas as pd
 import pytest
 import xxhash
 
 from aviolake.llm import decontamination, license_scan, packing, personal_data, quality, simhash, toxicity
-from aviolake.llm.license_texts import LICENSE_PASSAGES
+from aviolake.llm.license_texts import LICENSE_PASSAGES, SHORT_FORMS
 
 ODD = [None, "", " \n\t ", "one", "ÉTÉ \U0001f600 été"]
 
@@ -145,16 +144,53 @@ def test_redaction_finds_respelled_data_and_leaves_prose(documents, prose):
     assert personal_data.fit(documents(ODD)).trees == []
 
 
-def test_license_notices_equal_the_reference_sql(spark, documents, prose):
+def _notices(text, templates):
+    """Licence notices of one text by trying every run of words that starts and ends with a template's bigram."""
+    pairs = lambda passage: list(pairwise(re.findall(r"[^\W_]+", passage.lower())))
+    found, runs = pairs(text), []
+    for name, wanted in ((name, pairs(template)) for name, template in templates):
+        version = next((p for p in wanted if re.search(r"\d", p[1]) and not re.search(r"\d", p[0])), None)
+        known = set(wanted)
+        at = [i for i, pair in enumerate(found) if pair in known]
+        for k, first in enumerate(at):
+            best, shared = None, set()
+            for last in at[k:]:
+                if last - first >= 2 * len(wanted):
+                    break
+                shared.add(found[last])
+                dice = 2 * len(shared) / (last - first + 1 + len(wanted))
+                if dice >= 0.8 and (version is None or version in shared):
+                    best = max(best or (0,), (len(shared) * dice, dice, first, last))
+            if best:
+                runs.append((-best[0], name, *best[2:], best[1]))
+    kept = []
+    for run in sorted(runs):
+        if all(run[3] < k[2] or k[3] < run[2] for k in kept):
+            kept.append(run)
+    return {(name, max(k[4] for k in kept if k[1] == name)) for name in {k[1] for k in kept}}
+
+
+def test_license_notices_equal_a_search_of_all_runs(spark, documents, prose):
     texts = [*ODD, *(p for _, p in LICENSE_PASSAGES), prose(1) + "\nLicensed under CC BY-NC 4.0.\n" + prose(2), LICENSE_PASSAGES[5][1].replace(" the ", "\nthe "), "License " * 500]
+    texts += [" ".join(p for _, p in LICENSE_PASSAGES[k : k + 6]) for k in range(0, len(LICENSE_PASSAGES), 6)]
+    texts += [" ".join(w for i, w in enumerate(p.split()) if i % 9 != 5) for _, p in LICENSE_PASSAGES]
     docs, templates = documents(texts), spark.createDataFrame(LICENSE_PASSAGES, "license string, template string")
-    con = duckdb.connect()
-    con.register("documents", pd.DataFrame({"doc_id": range(len(texts)), "text": texts}))
-    con.register("templates", pd.DataFrame(LICENSE_PASSAGES, columns=["license", "template"]))
-    expected = {(d, name, round(dice, 9)) for d, name, dice in con.execute(license_scan.LICENSE_NOTICES_SQL).fetchall()}
+    expected = {(d, name, round(dice, 9)) for d, text in enumerate(texts) for name, dice in _notices(text or "", LICENSE_PASSAGES)}
     rows = license_scan.license_notices(docs, templates).collect()
     assert {(r.doc_id, r.license, round(r.dice, 9)) for r in rows} == expected and len(rows) == len(expected)
     assert len(expected) > len(LICENSE_PASSAGES)
+    assert {(d, name) for d, name, _ in expected} >= {(len(ODD) + i, name) for i, (name, _) in enumerate(LICENSE_PASSAGES)}
+
+
+def test_license_notices_inside_other_text(spark, documents, prose):
+    permission = next(p for name, p in LICENSE_PASSAGES if name == "MIT" and p.startswith("Permission"))
+    comment = "/*\n * Copyright (c) Some Body\n *\n * " + permission.replace(", ", ",\n * ") + "\n *\n * The above notice shall be kept.\n */\nint x;"
+    texts = ["Tools and data. Licensed under the MIT License. See our site for more.", comment, f"{prose(3)} It is licensed under the ISC License and {prose(4)}"]
+    others = [f"{prose(5)} {form.format('the Homemade License')} See the LICENSE file for details." for form in SHORT_FORMS]
+    others += [f"This project is licensed under {name} - see the LICENSE file for details" for name in ("the Homemade License", "Homemade")]
+    templates = spark.createDataFrame(LICENSE_PASSAGES, "license string, template string")
+    found = {(r.doc_id, r.license) for r in license_scan.license_notices(documents(texts + others), templates).collect()}
+    assert found == {(0, "MIT"), (1, "MIT"), (2, "ISC")}
 
 
 def test_every_short_license_line_is_found(spark, documents, prose):
