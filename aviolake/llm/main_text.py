@@ -13,6 +13,7 @@ from __future__ import annotations
 import html as entities
 import re
 from collections import defaultdict
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,25 +38,50 @@ _OTHER_PARTS = re.compile(
     r"(?:^|[^a-z])(?:ads?|adverts?|advertisements?|banner|breadcrumbs?|comments?|consent|cookies?|copyright|disqus|footer|masthead|menu|modal|"
     r"nav|navbar|navigation|newsletter|notices?|pagination|popup|promo|related|repl(?:y|ies)|share|sharing|sidebar|social|sponsor(?:ed)?|subscribe|widgets?)(?:$|[^a-z])"
 )
+#: Elements that hold the article whatever their classes say, such as a body with the class has-sidebar.
+_NEVER_OTHER = {"html", "body", "main", "article"}
+#: What text counts inside a part that its names mark as another one but that holds most of the page.
+_DOUBTFUL = 0.25
 _PARTS = 32
 _DIGITS = re.compile(r"\d+")
 
 
-def blocks(page: str) -> tuple[list[str], list[tuple[tuple[int, ...], str, float]]]:
-    """The paths of a page's containers, and its text blocks outside menus, forms and the like.
+class Container(NamedTuple):
+    """A container of a page: its generalised path, tag, the container around it or -1, and the marked parts around it."""
 
-    A block is (numbers of the containers around it, text, share of linked text).
+    path: str
+    tag: str
+    above: int
+    parts: frozenset[int]
+
+
+class Block(NamedTuple):
+    """A text block: the containers around it, its text, the share of linked text, and the marked parts around it."""
+
+    around: tuple[int, ...]
+    text: str
+    linked: float
+    parts: frozenset[int]
+
+
+def blocks(page: str) -> tuple[list[Container], list[Block]]:
+    """The containers of a page, and its text blocks outside menus, forms and the like.
+
+    Marked parts are elements whose names say that they are not the article. One
+    that holds the page's main heading or its main element is not counted as such.
     """
-    open_tags: list[tuple[str, bool, int]] = []  # tag, whether its text counts, number of the container or -1
-    paths: list[str] = []
-    out, words, linked, at = [], [], 0, 0
+    open_tags: list[tuple[str, bool, int, frozenset[int]]] = []  # tag, whether its text counts, container or -1, marked parts
+    containers: list[Container] = []
+    wrappers: set[int] = set()
+    out, words, linked, at, marked = [], [], 0, 0, 0
     in_link = False
 
     def flush() -> None:
         nonlocal words, linked
         text = " ".join(entities.unescape("".join(words)).split())
         if text and (not open_tags or open_tags[-1][1]):
-            out.append((tuple(n for _, _, n in open_tags if n >= 0), text, linked / max(1, len(text))))
+            around = tuple(n for _, _, n, _ in open_tags if n >= 0)
+            out.append(Block(around, text, linked / max(1, len(text)), open_tags[-1][3] if open_tags else frozenset()))
         words, linked = [], 0
 
     for mark in _MARKUP.finditer(page):
@@ -81,18 +107,26 @@ def blocks(page: str) -> tuple[list[str], list[tuple[tuple[int, ...], str, float
         elif tag not in _VOID and not mark[4].endswith("/"):
             if open_tags and open_tags[-1][0] in ("p", "li", "td", "tr", "dt", "dd", "option") and (tag == open_tags[-1][0] or open_tags[-1][0] == "p"):
                 open_tags.pop()
-            counts = (not open_tags or open_tags[-1][1]) and tag not in _NOT_TEXT and not _other_part(mark[4])
-            inside_article = any(t in ("article", "main") for t, _, _ in open_tags)
-            counts = counts and (tag != "header" or inside_article)
+            counts = (not open_tags or open_tags[-1][1]) and tag not in _NOT_TEXT
+            counts = counts and (tag != "header" or any(t in ("article", "main") for t, _, _, _ in open_tags))
+            parts = open_tags[-1][3] if open_tags else frozenset()
+            if tag in ("h1", "main") and counts:
+                wrappers |= parts
+            if tag not in _NEVER_OTHER and _other_part(mark[4]):
+                parts, marked = parts | {marked}, marked + 1
             number = -1
             if tag in _CONTAINERS:
-                number = len(paths)
-                above = next((paths[n] for _, _, n in reversed(open_tags) if n >= 0), "")
-                paths.append(f"{above}/{tag}{_general_class(mark[4])}")
-            open_tags.append((tag, counts, number))
+                number = len(containers)
+                above = next((n for _, _, n, _ in reversed(open_tags) if n >= 0), -1)
+                path = f"{containers[above].path if above >= 0 else ''}/{tag}{_general_class(mark[4])}"
+                containers.append(Container(path, tag, above, parts))
+            open_tags.append((tag, counts, number, parts))
     words.append(page[at:])
     flush()
-    return paths, out
+    if wrappers:
+        containers = [c._replace(parts=c.parts - wrappers) for c in containers]
+        out = [b._replace(parts=b.parts - wrappers) for b in out]
+    return containers, out
 
 
 def _other_part(attributes: str) -> bool:
@@ -104,24 +138,43 @@ def _general_class(attributes: str) -> str:
     return "." + _DIGITS.sub("", found[1].lower()) if found else ""
 
 
-def container_scores(page: str) -> dict[str, float]:
-    """How much each container path looks like the main text: its own text counts most, linked text against it."""
-    paths, found = blocks(page)
+def _scores(containers: list[Container], found: list[Block]) -> dict[str, float]:
+    total = sum(len(b.text) for b in found)
+    held: dict[int, int] = defaultdict(int)
+    for block in found:
+        for part in block.parts:
+            held[part] += len(block.text)
     scores: dict[str, float] = defaultdict(float)
-    for around, text, linked in found:
+    for around, text, linked, parts in found:
+        if parts and any(2 * held[p] <= total for p in parts):
+            continue
         for up, number in enumerate(reversed(around)):
-            scores[paths[number]] += len(text) * (1 - 2 * linked) * 0.7**up
+            if parts <= containers[number].parts:
+                scores[containers[number].path] += len(text) * (1 - 2 * linked) * 0.7**up * (_DOUBTFUL if parts else 1)
     return dict(scores)
 
 
+def container_scores(page: str) -> dict[str, float]:
+    """How much each container path looks like the main text: its own text counts most, linked text against it.
+
+    Marked parts count only if they hold most of the page's text, and then less.
+    """
+    return _scores(*blocks(page))
+
+
 def extract(page: str, path: str | None) -> str:
-    """The blocks inside the containers with this path, joined by blank lines; without one, those of the page's best container."""
-    paths, found = blocks(page)
-    if path not in paths:
-        scores = container_scores(page)
+    """The blocks inside the containers with this path, joined by blank lines.
+
+    Without such a container, those of the page's best one. Marked parts inside the article are left out.
+    """
+    containers, found = blocks(page)
+    if all(c.path != path for c in containers):
+        scores = _scores(containers, found)
         path = max(scores, key=lambda p: (scores[p], p), default=None)
-    inside = {n for n, p in enumerate(paths) if p == path}
-    return "\n\n".join(text for around, text, _ in found if path is None or inside.intersection(around))
+    if path is None:
+        return "\n\n".join(b.text for b in found if not b.parts)
+    inside = {n for n, c in enumerate(containers) if c.path == path}
+    return "\n\n".join(b.text for b in found if any(n in inside and b.parts <= containers[n].parts for n in b.around))
 
 
 def host(url: Column) -> Column:

@@ -74,3 +74,21 @@ def test_pages_follow_their_host(spark):
     assert (texts[6], texts[7], texts[8]) == ("", "", "plain text")
     assert got.columns == [*rows.columns, "text"]
     assert main_text.with_main_text(rows.limit(0), "text").count() == 0
+
+
+def _own_text(page: str) -> str:
+    scores = main_text.container_scores(page)
+    return main_text.extract(page, max(scores, key=scores.get, default=None))
+
+
+def test_names_of_wrappers_do_not_hide_the_article():
+    story = "<p>A long first paragraph of the story.</p><p>And a second one.</p>"
+    for start, end in (
+        ('<body class="single has-sidebar"><div>', "</div></body>"),
+        ('<body><article class="post category-social">', "</article></body>"),
+        ('<body><div class="content-with-sidebar">', "</div></body>"),
+    ):
+        page = f"<html>{start}{story}{end}</html>"
+        assert _own_text(page) == "A long first paragraph of the story.\n\nAnd a second one."
+    page = f"<body><article>{story}<div class=comments><p>Nice!</p></div></article><div class=sidebar>Other</div></body>"
+    assert _own_text(page) == "A long first paragraph of the story.\n\nAnd a second one."
