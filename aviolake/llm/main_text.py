@@ -162,10 +162,27 @@ def container_scores(page: str) -> dict[str, float]:
     return _scores(*blocks(page))
 
 
+def _widened(number: int, containers: list[Container], found: list[Block]) -> int:
+    """The nearest article or main around a container, or else the widest one that adds mostly unlinked text."""
+    up = number
+    while up >= 0:
+        if containers[up].tag in ("article", "main"):
+            return up
+        up = containers[up].above
+    while (up := containers[number].above) >= 0:
+        added = [b for b in found if up in b.around and number not in b.around and b.parts <= containers[up].parts]
+        if sum(len(b.text) * (1 - 2 * b.linked) for b in added) < 0:
+            break
+        if containers[number].parts - containers[up].parts:
+            break
+        number = up
+    return number
+
+
 def extract(page: str, path: str | None) -> str:
-    """The blocks inside the containers with this path, joined by blank lines.
+    """The blocks of the article around the containers with this path, joined by blank lines.
 
-    Without such a container, those of the page's best one. Marked parts inside the article are left out.
+    Without such a container, those around the page's best one. Marked parts inside the article are left out.
     """
     containers, found = blocks(page)
     if all(c.path != path for c in containers):
@@ -173,7 +190,7 @@ def extract(page: str, path: str | None) -> str:
         path = max(scores, key=lambda p: (scores[p], p), default=None)
     if path is None:
         return "\n\n".join(b.text for b in found if not b.parts)
-    inside = {n for n, c in enumerate(containers) if c.path == path}
+    inside = {_widened(n, containers, found) for n, c in enumerate(containers) if c.path == path}
     return "\n\n".join(b.text for b in found if any(n in inside and b.parts <= containers[n].parts for n in b.around))
 
 

@@ -92,3 +92,11 @@ def test_names_of_wrappers_do_not_hide_the_article():
         assert _own_text(page) == "A long first paragraph of the story.\n\nAnd a second one."
     page = f"<body><article>{story}<div class=comments><p>Nice!</p></div></article><div class=sidebar>Other</div></body>"
     assert _own_text(page) == "A long first paragraph of the story.\n\nAnd a second one."
+
+
+def test_title_and_lead_around_the_inner_container_are_kept():
+    inner = "<div class=entry-content><p>" + "The body of the story. " * 20 + "</p></div>"
+    links = "<div class=more><a href=/1>Another story</a> <a href=/2>One more story</a></div>"
+    for tag in ("article", "main", "div"):
+        text = _own_text(f"<body><{tag}><h1>Title</h1><p>Lead</p>{inner}</{tag}>{links}</body>")
+        assert text.startswith("Title\n\nLead\n\nThe body of the story.") and "Another" not in text
