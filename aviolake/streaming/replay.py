@@ -26,7 +26,8 @@ def replay(files: DataFrame, root: str, start_stream: Callable[[str, str], Strea
     """Run ``start_stream(inbox, checkpoint)`` to its end for the earlier half of ``files``, then again for the rest."""
     landed = timestamp_to_epoch("landed_at")
     middle = files.agg(F.percentile_approx(landed, 0.5)).first()[0] or 0
-    for part in (files.where(landed <= middle), files.where(landed > middle)):
+    later = F.coalesce(landed > middle, F.lit(True))  # files without a landing time arrive with the later ones
+    for part in (files.where(~later), files.where(later)):
         part.write.mode("append").parquet(f"{root}/inbox")
         loads.run_to_end(start_stream(f"{root}/inbox", f"{root}/checkpoint"))
 

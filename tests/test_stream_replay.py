@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import duckdb
+from pyspark.sql import functions as F
 
 from aviolake import jobs, session
 from aviolake.operators import landed
@@ -44,3 +45,16 @@ def test_stream_reports_equal_batch_reports(spark):
     files = read_poll_files(spark, _folder())
     assert _rows(replay.stream_quality_report(spark, _folder())) == _rows(landed.landed_quality_report(files))
     assert _rows(replay.stream_snapshot_profile(spark, _folder())) == _rows(landed.snapshot_profile(files))
+
+
+def test_files_without_a_landing_time_are_streamed(spark, scratch):
+    files = read_poll_files(spark, _folder()).limit(6)
+    unknown = files.limit(1).withColumn("landed_at", F.lit(None).cast(files.schema["landed_at"].dataType))
+    files = spark.createDataFrame(files.unionByName(unknown).collect(), files.schema)
+
+    def copy(inbox, checkpoint):
+        arrived = spark.readStream.schema(files.schema).parquet(inbox)
+        return arrived.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True).start(f"{scratch}/out", "parquet")
+
+    replay.replay(files, scratch, copy)
+    assert _rows(spark.read.schema(files.schema).parquet(f"{scratch}/out")) == _rows(files)
