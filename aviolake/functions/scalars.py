@@ -50,10 +50,12 @@ def parse_double(c: Column | str) -> Column:
 
     Only decimal numbers count: the cast would also read type suffixes and
     hexadecimal text (``12d``, ``0x1p3``), so text with any letter but an
-    exponent's is refused.
+    exponent's is refused. Text that ends in a digit and has no ``x`` cannot be
+    either of them, which spares nearly all values the regular expression.
     """
     text = col_of(c).cast("string")
-    d = F.when(~text.rlike("[A-DF-Za-df-z]"), text.try_cast("double"))
+    usual = F.substring(text, -1, 1).between("0", "9") & ~text.contains("x") & ~text.contains("X")
+    d = F.when(usual | ~text.rlike("[A-DF-Za-df-z]"), text.try_cast("double"))
     return F.when(F.abs(d) < F.lit(float("inf")), d)
 
 

@@ -52,7 +52,8 @@ def clean_states(spark: SparkSession, folder: str) -> DataFrame:
     """Silver from the archive, written to a silver table keyed by snapshot date and read back."""
     _ready(spark)
     wh = _warehouse(spark, "clean_states")
-    wh.write_silver(cleaning.clean_states(read_state_vectors(spark, folder)))
+    archive = read_state_vectors(spark, folder)
+    wh.write_silver(cleaning.clean_states(archive), archive.select("file_name"))
     return wh.read_silver()
 
 
@@ -67,11 +68,11 @@ def cleaning_funnel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _quarantine(spark: SparkSession, folder: str, job: str) -> DataFrame:
-    """Write silver and its quarantine of rejected reports side by side; returns the quarantine."""
+    """Store silver and its quarantine of rejected reports in one pass; returns the quarantine."""
     _ready(spark)
     wh = _warehouse(spark, job)
-    wh.write_silver(cleaning.clean_states(read_state_vectors(spark, folder)))
-    wh.write_quarantine(cleaning.rejected_states(read_state_vectors(spark, folder, with_row_identity=True)))
+    archive = read_state_vectors(spark, folder, with_row_identity=True)
+    wh.write_reports(cleaning.labelled_states(archive), archive.select("file_name"))
     return wh.read_quarantine()
 
 

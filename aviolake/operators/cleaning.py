@@ -35,6 +35,9 @@ from aviolake.sources.tables import ROW_FILE, ROW_INDEX
 MAX_VELOCITY_MS = 350.0
 MAX_POSITION_AGE_S = 900
 
+# The label of a report that no rule removes.
+SILVER = "silver"
+
 REASONS = ["duplicate", "no_signal", "no_country", "overspeed", "stale"]
 
 # Raw text fields that silver or the rules read.
@@ -252,32 +255,46 @@ def cleaning_funnel(state_vectors: DataFrame) -> DataFrame:
     return funnel_from_stats(raw_counts(state_vectors, keys), stats, keys)
 
 
-def rejected_states(state_vectors: DataFrame) -> DataFrame:
-    """Every stored report that does not become silver, whole, with the first rule it failed.
+def labelled_states(state_vectors: DataFrame) -> DataFrame:
+    """Every stored report once: silver rows in the silver layout, rejected ones whole, each with its ``label``.
+
+    The label is ``silver`` or the first rule the report failed. A rejected
+    report has its stored fields in the struct ``raw``, a silver row has none.
 
     ``state_vectors`` must carry the row identity of
     :func:`aviolake.sources.tables.read_state_vectors` so stored copies can
-    be told apart. Each stored row is matched to its group's chosen report by
-    that identity; the join key is unique per row, so no key is hot however
-    the data is skewed.
+    be told apart. The newest reports are chosen once, and each stored row is
+    matched to its group's choice by that identity; the join key is unique per
+    row, so no key is hot however the data is skewed.
     """
     if ROW_FILE not in state_vectors.columns:
-        raise ValueError("rejected_states needs state vectors read with their row identity")
-    annotated = annotate_archive(state_vectors).select(
-        F.col(ROW_FILE).alias("c_file"), F.col(ROW_INDEX).alias("c_index"),
-        F.lit(True).alias("chosen"), "reason",
-    )
-    joined = state_vectors.join(
-        annotated,
-        (state_vectors[ROW_FILE] == annotated["c_file"]) & (state_vectors[ROW_INDEX] == annotated["c_index"]),
-        "left",
+        raise ValueError("labelled_states needs state vectors read with their row identity")
+    chosen = annotate_archive(state_vectors).select(
+        F.col(ROW_FILE).alias("c_file"), F.col(ROW_INDEX).alias("c_index"), "snapshot_time",
+        F.coalesce("reason", F.lit(SILVER)).alias("label"),
+        F.struct(*[F.col(f"s_{c}").alias(c) for c in (
+            "callsign", "country", "time_position", "longitude", "latitude", "baro_altitude", "on_ground", "velocity")]).alias("s"),
     )
-    label = F.when(F.col("chosen").isNull(), F.lit("duplicate")).otherwise(F.col("reason"))
-    return joined.select(*schemas.STATE_VECTORS.fieldNames(), label.alias("reason")).where(
-        F.col("reason").isNotNull()
+    raw = state_vectors.select(ROW_FILE, ROW_INDEX, F.struct(*schemas.STATE_VECTORS.fieldNames()).alias("r"))
+    joined = raw.join(chosen, (F.col(ROW_FILE) == F.col("c_file")) & (F.col(ROW_INDEX) == F.col("c_index")), "left")
+    kept = F.col("label") == SILVER
+    typed = {"origin_country": "country"}
+    return joined.select(
+        snapshot_seconds("r.snapshot_time", "r.file_name").alias("snapshot_time"),
+        F.col("r.file_name").alias("file_name"),
+        F.when(kept, F.col("r.icao24")).alias("icao24"),
+        *[F.when(kept, F.col(f"s.{typed.get(c, c)}")).alias(c) for c in schemas.SILVER_COLUMNS[3:]],
+        F.coalesce("label", F.lit("duplicate")).alias("label"),
+        F.when(~F.coalesce(kept, F.lit(False)), F.col("r")).alias("raw"),
     )
 
 
+def rejected_states(labelled: DataFrame) -> DataFrame:
+    """The reports of ``labelled`` that did not become silver, whole, with the first rule each failed (``reason``)."""
+    rejected = labelled.where(F.col("raw").isNotNull())
+    return rejected.select(*[F.col(f"raw.{c}").alias(c) for c in schemas.STATE_VECTORS.fieldNames()], F.col("label").alias("reason"))
+
+
 def replay_quarantine(rejected: DataFrame, max_velocity: float, max_position_age: int) -> DataFrame:
     """Quarantined reports that cleaning with these limits keeps, as silver rows with ``pos`` and ``old_reason``.
 

@@ -101,7 +101,7 @@ def skipped_files(poll_files: DataFrame) -> DataFrame:
     """One audit row per ``flights_*.json`` file that cannot be used (``payload`` check)."""
     parsed = parse_payloads(named_poll_files(poll_files))
     return parsed.where(F.col("status") != "ok").select(
-        "file_name", "snapshot_time",
+        *FILE_KEYS, "snapshot_time",
         F.lit(0).alias("check_order"), F.lit("payload").alias("check_name"),
         F.lit(1).cast("bigint").alias("violations"), F.lit(False).alias("passed"),
     )
@@ -111,9 +111,10 @@ def landed_quality_report(poll_files: DataFrame) -> DataFrame:
     """Audit rows per file: the five checks for usable files, one ``payload`` failure otherwise."""
     parsed = parse_payloads(named_poll_files(poll_files))
     silver = landed_silver(annotate_landed(parsed))
-    checks = quality.report(landed_verdicts(parsed, silver), FILE_KEYS).drop("snapshot_time")
+    checks = quality.report(landed_verdicts(parsed, silver), FILE_KEYS)
     payload = parsed.where(F.col("status") != "ok").select(
         *FILE_KEYS,
+        "snapshot_time",
         F.lit(0).alias("check_order"),
         F.lit("payload").alias("check_name"),
         F.lit(1).cast("bigint").alias("violations"),

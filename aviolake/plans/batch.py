@@ -82,7 +82,7 @@ def load_landed(warehouse: Warehouse, poll_files: DataFrame, load_time: dt.datet
     # its parsed files and silver are kept for the audit, gate and gold steps
     # instead of being parsed and deduplicated once per step.
     misnamed = poll_files.where(~matches_poll_file_name("file_name")).select(
-        "file_name", F.lit(None).cast("bigint").alias("snapshot_time"), F.lit(0).alias("check_order"),
+        *landed.FILE_KEYS, F.lit(None).cast("bigint").alias("snapshot_time"), F.lit(0).alias("check_order"),
         F.lit("file_name").alias("check_name"), F.lit(1).cast("bigint").alias("violations"), F.lit(False).alias("passed"),
     )
     parsed = parse_payloads(named_poll_files(poll_files)).drop("body").persist()
@@ -90,9 +90,9 @@ def load_landed(warehouse: Warehouse, poll_files: DataFrame, load_time: dt.datet
     try:
         quality.require_columns(silver)
         verdicts = landed.landed_verdicts(parsed, silver)
-        checks = quality.report(verdicts, landed.FILE_KEYS).drop("file_id")
+        checks = quality.report(verdicts, landed.FILE_KEYS)
         payload = parsed.where(F.col("status") != "ok").select(
-            "file_name", "snapshot_time", F.lit(0).alias("check_order"), F.lit("payload").alias("check_name"),
+            *landed.FILE_KEYS, "snapshot_time", F.lit(0).alias("check_order"), F.lit("payload").alias("check_name"),
             F.lit(1).cast("bigint").alias("violations"), F.lit(False).alias("passed"),
         )
         skipped = payload.unionByName(misnamed)

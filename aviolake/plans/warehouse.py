@@ -4,7 +4,8 @@ Layout under one root folder, every table a Parquet catalog table with an
 explicit location so a new session can re-attach it:
 
 * ``<prefix>_bronze.poll_files``          raw poll files, partitioned by landing date
-* ``<prefix>_silver.state_vectors``       silver rows, partitioned by the half hour of their file
+* ``<prefix>_silver.reports``             labelled reports of every loaded file, partitioned by the half hour
+  of the file's name: silver rows, and whole rejected reports where a load keeps them
 * ``<prefix>_staging.window_metrics``     window metrics, partitioned by window date
 * ``<prefix>_audit.quality_report``       quality results, appended per load
 * ``<prefix>_archive.state_vectors``      optional: the decoded archive, bucketed by
@@ -28,11 +29,13 @@ from aviolake import schemas, session
 from aviolake.functions import file_slot
 from aviolake.functions.rounding import mean_rounded_sql
 from aviolake.operators import staging
+from aviolake.operators.cleaning import SILVER, rejected_states
 
 STAGING_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.STAGING.fields)
-REJECTED_COLUMNS = [*schemas.STATE_VECTORS.fieldNames(), "reason"]
-REJECTED_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.STATE_VECTORS.fields) + ", reason string"
 SILVER_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.SILVER.fields)
+RAW_DDL = schemas.STATE_VECTORS.simpleString()
+# Label of the one row that each loaded file has in the reports table, whatever is left of its reports.
+LOADED_FILE = "file"
 
 
 def _by_partition(frame: DataFrame, column: str) -> DataFrame:
@@ -54,11 +57,11 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.prefix = prefix
         self.bronze = f"{prefix}_bronze.poll_files"
-        self.silver = f"{prefix}_silver.state_vectors"
+        self.reports = f"{prefix}_silver.reports"
         self.staging = f"{prefix}_staging.window_metrics"
         self.audit = f"{prefix}_audit.quality_report"
         self.archive = f"{prefix}_archive.state_vectors"
-        self.quarantine = f"{prefix}_silver.rejected_states"
+        self.stream_loads = f"{prefix}_audit.stream_loads"
         self.daily_view = f"{prefix}_analytics.country_daily_summary"
         self.rolling_view = f"{prefix}_analytics.rolling_24h_activity"
 
@@ -73,12 +76,13 @@ class Warehouse:
         tables = {
             self.bronze: ("file_id bigint, file_name string, landed_at timestamp_ntz, body string, land_date date",
                           "land_date", "bronze/poll_files"),
-            self.silver: (f"{SILVER_DDL}, file_slot string", "file_slot", "silver/state_vectors"),
-            self.quarantine: (f"{REJECTED_DDL}, file_slot string", "file_slot", "silver/rejected_states"),
+            self.reports: (f"file_id bigint, {SILVER_DDL}, label string, raw {RAW_DDL}, file_slot string",
+                           "file_slot", "silver/reports"),
             self.staging: (f"{STAGING_DDL}, window_date date", "window_date", "staging/window_metrics"),
-            self.audit: ("file_name string, snapshot_time bigint, check_order int, check_name string, "
+            self.audit: ("file_id bigint, file_name string, snapshot_time bigint, check_order int, check_name string, "
                          "violations bigint, passed boolean, audited_at timestamp_ntz, audit_date date",
                          "audit_date", "audit/quality_report"),
+            self.stream_loads: ("batch_id bigint, load_time timestamp_ntz, stream string", "stream", "audit/stream_loads"),
         }
         for name, (ddl, part, folder) in tables.items():
             attached = self.spark.catalog.tableExists(name)
@@ -97,6 +101,11 @@ class Warehouse:
         fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return bool(fs.exists(hadoop_path))
 
+    def _table(self, name: str) -> DataFrame:
+        """A table with the files it has now; a stream writes through a session of its own, which this one does not notice."""
+        self.spark.catalog.refreshTable(name)
+        return self.spark.table(name)
+
     def _create_views(self) -> None:
         velocity = mean_rounded_sql("avg_velocity", 2, half_even=False)
         altitude = mean_rounded_sql("avg_altitude", 1, half_even=False)
@@ -143,17 +152,17 @@ class Warehouse:
             f"CLUSTERED BY (file_name, icao24) SORTED BY (file_name, icao24) INTO {buckets} BUCKETS "
             f"LOCATION '{self.root}/archive/state_vectors'"
         )
-        stored = self.spark.table(self.archive).select("file_name").distinct()
+        stored = self._table(self.archive).select("file_name").distinct()
         fresh = state_vectors.join(stored, "file_name", "left_anti").select(*schemas.STATE_VECTORS.fieldNames())
         fresh.write.insertInto(self.archive)
 
     def read_archive(self) -> DataFrame:
-        return self.spark.table(self.archive)
+        return self._table(self.archive)
 
     # -- staging ---------------------------------------------------------------
 
     def read_staging(self) -> DataFrame:
-        return self.spark.table(self.staging).select(*schemas.STAGING_COLUMNS)
+        return self._table(self.staging).select(*schemas.STAGING_COLUMNS)
 
     def _write_staging(self, rows: DataFrame) -> None:
         out = staging.as_staging(rows).withColumn("window_date", F.to_date("window_start"))
@@ -175,7 +184,7 @@ class Warehouse:
             count = sum(r["count"] for r in per_date)
             if not dates:
                 return 0
-            touched = self.spark.table(self.staging).where(F.col("window_date").isin(dates))
+            touched = self._table(self.staging).where(F.col("window_date").isin(dates))
             merged = staging.upsert(touched.select(*schemas.STAGING_COLUMNS), source, load_time)
             self._write_staging(merged)
             return count
@@ -187,47 +196,75 @@ class Warehouse:
         dupes = staging.duplicate_keys(self.read_staging())
         dates = [r[0] for r in dupes.select(F.to_date("window_start")).distinct().collect()]
         if dates:
-            touched = self.spark.table(self.staging).where(F.col("window_date").isin(dates))
+            touched = self._table(self.staging).where(F.col("window_date").isin(dates))
             self._write_staging(staging.dedup(touched.select(*schemas.STAGING_COLUMNS)))
         return len(dates)
 
     # -- silver, bronze and audit ------------------------------------------------
 
-    def _replace_files(self, table: str, rows: DataFrame, files: DataFrame) -> None:
-        """Replace what ``table`` holds of ``files`` by ``rows``; the rows of all other files stay.
+    def write_reports(self, labelled: DataFrame, files: DataFrame) -> None:
+        """Replace everything stored of ``files`` by their ``labelled`` reports; all other files stay as they are.
+
+        ``labelled`` has the silver columns, ``label`` and, if rejected reports
+        are kept, ``raw``. ``files`` lists the loaded files by ``file_name``.
+        Landed files also have a ``file_id`` in both: two of them may share a
+        name and are then told apart. Without an id, the name is the file.
 
-        A file always belongs to the same partition, the half hour in its own
-        name, so only the slots of the loaded files are read and rewritten.
+        Every loaded file gets a row of its own, so a file whose reports all
+        turned out bad still replaces its earlier rows. A file always belongs to
+        the same partition, the half hour in its own name, so only the slots of
+        the loaded files are read and rewritten.
         """
-        loaded = files.select("file_name", file_slot("file_name").alias("file_slot")).distinct()
-        others = (
-            self.spark.table(table)
-            .join(loaded.select("file_slot").distinct(), "file_slot", "left_semi")
-            .join(loaded.select("file_name"), "file_name", "left_anti")
+        columns = self._table(self.reports).columns
+
+        def in_layout(frame: DataFrame) -> DataFrame:
+            frame = frame.withColumn("file_slot", file_slot("file_name"))
+            missing = {c: F.lit(None) for c in columns if c not in frame.columns}
+            return frame.withColumns(missing).select(*columns)
+
+        has_id = "file_id" in files.columns
+        carried = [c for c in ("file_id", "snapshot_time") if c in files.columns]
+        loaded = files.select("file_name", *carried).distinct()
+        stored = self._table(self.reports).join(
+            loaded.select(file_slot("file_name").alias("file_slot")).distinct(), "file_slot", "left_semi"
         )
-        out = rows.withColumn("file_slot", file_slot("file_name")).unionByName(others.select(*rows.columns, "file_slot"))
-        _by_partition(out, "file_slot").write.insertInto(table, overwrite=True)
+        same = stored["file_name"] == loaded["file_name"]
+        if has_id:
+            same &= stored["file_id"].isNull() | (stored["file_id"] == loaded["file_id"])
+        out = in_layout(labelled).unionByName(in_layout(loaded.withColumn("label", F.lit(LOADED_FILE))))
+        out = out.unionByName(stored.join(loaded, same, "left_anti").select(*columns))
+        _by_partition(out, "file_slot").write.insertInto(self.reports, overwrite=True)
 
-    def write_silver(self, silver: DataFrame, files: DataFrame | None = None) -> None:
-        """Store the silver rows of ``files`` (by default, of the files in ``silver``), replacing earlier rows of theirs."""
-        rows = silver.select(*schemas.SILVER_COLUMNS)
-        self._replace_files(self.silver, rows, rows if files is None else files)
+    def write_silver(self, silver: DataFrame, files: DataFrame) -> None:
+        """Store the silver rows of ``files``, replacing all that was stored of them."""
+        self.write_reports(silver.withColumn("label", F.lit(SILVER)), files)
 
     def read_silver(self) -> DataFrame:
-        return self.spark.table(self.silver).select(*schemas.SILVER_COLUMNS)
+        return self._table(self.reports).where(F.col("label") == SILVER).select(*schemas.SILVER_COLUMNS)
 
     def silver_of(self, files: DataFrame) -> DataFrame:
-        """The stored silver rows of these files, reading only their partitions."""
+        """The stored silver rows of the files with these names, reading only their partitions."""
         names = files.select("file_name", file_slot("file_name").alias("file_slot")).distinct()
-        return self.spark.table(self.silver).join(names, ["file_slot", "file_name"], "left_semi").select(*schemas.SILVER_COLUMNS)
-
-    def write_quarantine(self, rejected: DataFrame, files: DataFrame | None = None) -> None:
-        """Store the rejected reports of ``files`` whole, next to silver, replacing earlier ones of the same files."""
-        rows = rejected.select(*REJECTED_COLUMNS)
-        self._replace_files(self.quarantine, rows, rows if files is None else files)
+        stored = self._table(self.reports).where(F.col("label") == SILVER)
+        return stored.join(names, ["file_slot", "file_name"], "left_semi").select(*schemas.SILVER_COLUMNS)
 
     def read_quarantine(self) -> DataFrame:
-        return self.spark.table(self.quarantine).select(*REJECTED_COLUMNS)
+        """The stored rejected reports, whole, with the first rule each failed."""
+        return rejected_states(self._table(self.reports))
+
+    def load_time_of(self, stream: str, batch_id: int, now: dt.datetime) -> dt.datetime:
+        """The load time of a micro-batch: ``now`` the first time it is asked for, the same ever after.
+
+        A micro-batch that is tried again after a failure so writes under the
+        time of its first try, and what that try had stored is recognised.
+        """
+        known = self._table(self.stream_loads).where((F.col("stream") == stream) & (F.col("batch_id") == batch_id))
+        first = known.agg(F.min("load_time")).first()[0]
+        if first is None:
+            first = now
+            row = self.spark.createDataFrame([(batch_id, now, stream)], "batch_id bigint, load_time timestamp_ntz, stream string")
+            row.write.insertInto(self.stream_loads)
+        return first
 
     def append_audit(self, report: DataFrame, audited_at: dt.datetime) -> None:
         """Append check rows stamped ``audited_at``; rows already audited at that stamp are skipped.
@@ -236,20 +273,22 @@ class Warehouse:
         rows; only the audit-date partition of the stamp is read to check.
         """
         stamp = F.lit(audited_at.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+        if "file_id" not in report.columns:
+            report = report.withColumn("file_id", F.lit(None).cast("bigint"))
         rows = report.select(
-            "file_name", "snapshot_time", "check_order", "check_name", "violations", "passed",
+            "file_id", "file_name", "snapshot_time", "check_order", "check_name", "violations", "passed",
             stamp.alias("audited_at"), F.to_date(stamp).alias("audit_date"),
         )
-        keys = ["file_name", "check_name", "audited_at"]
+        keys = ["file_id", "file_name", "check_name", "audited_at"]
         done = (
-            self.spark.table(self.audit)
+            self._table(self.audit)
             .where(F.col("audit_date") == F.lit(audited_at.date().isoformat()).cast("date"))
             .select(*keys)
         )
         rows.join(done, [rows[k].eqNullSafe(done[k]) for k in keys], "left_anti").write.insertInto(self.audit)
 
     def read_audit(self) -> DataFrame:
-        return self.spark.table(self.audit)
+        return self._table(self.audit)
 
 
 def view_sql(spark: SparkSession, text: str) -> DataFrame:

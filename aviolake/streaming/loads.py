@@ -11,14 +11,17 @@ Every micro-batch write is idempotent, so a batch replayed after a failure
 or a restart changes nothing:
 
 * bronze landing skips file ids already landed;
-* per-file results (quality rows, profiles) are written to a folder named
-  after the batch id, replaced on replay;
+* a micro-batch keeps the load time of its first try, and audit rows already
+  stored under that time are not added again;
+* per-file profiles are written to a folder named after the batch id, replaced
+  on replay;
 * the staging upsert with the same files and load time gives the same rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +52,10 @@ def _utc_now() -> dt.datetime:
     return dt.datetime.now(dt.UTC).replace(tzinfo=None, microsecond=0)
 
 
+def _stream_key(checkpoint: str) -> str:
+    return hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:16]
+
+
 def _in_landing_order(batch_df: DataFrame) -> DataFrame:
     return batch_df.select(*schemas.POLL_FILES.fieldNames())
 
@@ -69,24 +76,26 @@ def stream_load(spark: SparkSession, inbox: str, warehouse: Warehouse, checkpoin
                 available_now: bool = True) -> StreamingQuery:
     """Parse, clean, gate, aggregate and upsert each micro-batch of arriving files.
 
-    Rows are stamped with the time their micro-batch began, or with
-    ``load_time`` when past arrivals are replayed.
+    Rows are stamped with the time their micro-batch first began, or with
+    ``load_time`` when past arrivals are replayed. A stream is known by its
+    checkpoint, so a micro-batch that is tried again keeps its time.
     """
 
     def handle(batch_df: DataFrame, batch_id: int) -> None:
-        batch.load_landed(warehouse, _in_landing_order(batch_df), load_time or _utc_now())
+        stamp = load_time or warehouse.load_time_of(_stream_key(checkpoint), batch_id, _utc_now())
+        batch.load_landed(warehouse, _in_landing_order(batch_df), stamp)
 
     return _start(poll_file_stream(spark, inbox, max_files_per_trigger), handle, checkpoint, available_now)
 
 
-def stream_quality_report(spark: SparkSession, inbox: str, out: str, checkpoint: str,
+def stream_quality_report(spark: SparkSession, inbox: str, warehouse: Warehouse, checkpoint: str,
                           max_files_per_trigger: int | None = None,
                           available_now: bool = True) -> StreamingQuery:
-    """Write the quality rows of each arriving file, one folder per micro-batch."""
+    """Append the quality rows of each arriving file to the warehouse's audit table, once per file."""
 
     def handle(batch_df: DataFrame, batch_id: int) -> None:
-        rows = landed.landed_quality_report(_in_landing_order(batch_df))
-        rows.write.mode("overwrite").parquet(f"{out.rstrip('/')}/batch={batch_id}")
+        stamp = warehouse.load_time_of(_stream_key(checkpoint), batch_id, _utc_now())
+        warehouse.append_audit(landed.landed_quality_report(_in_landing_order(batch_df)), stamp)
 
     return _start(poll_file_stream(spark, inbox, max_files_per_trigger), handle, checkpoint, available_now)
 
@@ -155,9 +164,7 @@ POSITION_COLUMNS = [
     "icao24", "time_position", "longitude", "latitude", "baro_altitude", "on_ground", "velocity",
     "callsign", "origin_country", "file_id",
 ]
-QUALITY_SCHEMA = (
-    "file_id bigint, file_name string, check_order int, check_name string, violations bigint, passed boolean"
-)
+QUALITY_COLUMNS = ["file_id", "file_name", "check_order", "check_name", "violations", "passed"]
 PROFILE_SCHEMA = (
     "file_id bigint, file_name string, states_received bigint, is_empty boolean, "
     "silver_rows bigint, silver_countries bigint, gold_rows bigint"

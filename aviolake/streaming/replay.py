@@ -55,12 +55,12 @@ def stream_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     jobs._ready(spark)
-    out = f"{session.new_run_folder(spark, 'stream_quality')}/quality"
+    wh = Warehouse(spark, session.new_run_folder(spark, "stream_quality"), session.new_namespace_prefix()).setup()
     replay(
         read_poll_files(spark, folder), session.new_run_folder(spark, "stream"),
-        lambda inbox, ckpt: loads.stream_quality_report(spark, inbox, out, ckpt),
+        lambda inbox, ckpt: loads.stream_quality_report(spark, inbox, wh, ckpt),
     )
-    return loads.read_batches(spark, out, loads.QUALITY_SCHEMA)
+    return wh.read_audit().select(*loads.QUALITY_COLUMNS)
 
 
 def stream_snapshot_profile(spark: SparkSession, folder: str) -> DataFrame:

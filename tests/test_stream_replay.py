@@ -13,7 +13,7 @@ from aviolake.plans import batch
 from aviolake.plans.warehouse import Warehouse
 from aviolake.sources import reference_sql
 from aviolake.sources.tables import read_poll_files, read_window_metrics
-from aviolake.streaming import replay
+from aviolake.streaming import loads, replay
 
 
 def _folder():
@@ -43,7 +43,7 @@ def test_stream_load_equals_one_batch(spark):
 
 def test_stream_reports_equal_batch_reports(spark):
     files = read_poll_files(spark, _folder())
-    assert _rows(replay.stream_quality_report(spark, _folder())) == _rows(landed.landed_quality_report(files))
+    assert _rows(replay.stream_quality_report(spark, _folder())) == _rows(landed.landed_quality_report(files).select(*loads.QUALITY_COLUMNS))
     assert _rows(replay.stream_snapshot_profile(spark, _folder())) == _rows(landed.snapshot_profile(files))
 
 
