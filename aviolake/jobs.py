@@ -97,35 +97,26 @@ def country_text_variants(spark: SparkSession, folder: str) -> DataFrame:
 # -- quality and gold ----------------------------------------------------------
 
 
-def _archive_verdicts(spark: SparkSession, folder: str):
-    annotated = cleaning.annotate_archive(read_state_vectors(spark, folder))
-    silver = cleaning.silver_rows(annotated, ["snapshot_time", "file_name"])
-    stats = cleaning.snapshot_stats(annotated, ARCHIVE_KEYS)
-    return silver, quality.violations_from_stats(stats, ARCHIVE_KEYS)
+def _archive_violations(spark: SparkSession, folder: str) -> DataFrame:
+    stats = cleaning.snapshot_stats(cleaning.annotate_archive(read_state_vectors(spark, folder)), ARCHIVE_KEYS)
+    return quality.violations_from_stats(stats, ARCHIVE_KEYS)
 
 
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     _ready(spark)
-    _, violations = _archive_verdicts(spark, folder)
-    return quality.gate(violations, ARCHIVE_KEYS)
+    return quality.gate(_archive_violations(spark, folder), ARCHIVE_KEYS)
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Audit rows of every check of every snapshot, appended to the audit table and read back."""
     _ready(spark)
-    _, violations = _archive_verdicts(spark, folder)
     wh = _warehouse(spark, "quality_report")
-    wh.append_audit(quality.report(violations, ARCHIVE_KEYS), MONTH_END_LOAD)
+    wh.append_audit(quality.report(_archive_violations(spark, folder), ARCHIVE_KEYS), MONTH_END_LOAD)
     return wh.read_audit().select(
         "file_name", "snapshot_time", "check_order", "check_name", "violations", "passed"
     )
 
 
-def _gold(spark: SparkSession, folder: str) -> DataFrame:
-    silver, violations = _archive_verdicts(spark, folder)
-    return gold.window_aggregates(silver, quality.gate(violations, ARCHIVE_KEYS), ARCHIVE_KEYS)
-
-
 def _stored_gold(spark: SparkSession, folder: str, job: str) -> tuple[Warehouse, DataFrame]:
     """Write silver to a fresh warehouse and aggregate gold from it; empty silver is an error."""
     wh = _warehouse(spark, job)
@@ -144,10 +135,8 @@ def window_aggregates(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     _ready(spark)
-    silver, violations = _archive_verdicts(spark, folder)
-    verdicts = quality.gate(violations, ARCHIVE_KEYS)
-    rows = gold.window_aggregates(silver, verdicts, ARCHIVE_KEYS)
-    return gold.reconcile(silver, verdicts, rows, ARCHIVE_KEYS)
+    silver, violations, rows = batch.stage_archive(_warehouse(spark, "gold_reconciliation"), read_state_vectors(spark, folder))
+    return gold.reconcile(silver, quality.gate(violations, ARCHIVE_KEYS), rows, ARCHIVE_KEYS)
 
 
 # -- landed poll files ---------------------------------------------------------
@@ -180,12 +169,6 @@ def snapshot_profile(spark: SparkSession, folder: str) -> DataFrame:
 # -- staging table -------------------------------------------------------------
 
 
-def _archive_source(spark: SparkSession, folder: str) -> DataFrame:
-    state_vectors = read_state_vectors(spark, folder)
-    landed_at = state_vectors.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
-    return batch.upsert_source(_gold(spark, folder).join(landed_at, "file_name"))
-
-
 def upsert_window_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Staging after upserting the archive's gold at the month-end load time."""
     _ready(spark)
@@ -197,7 +180,8 @@ def upsert_window_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_changes(spark: SparkSession, folder: str) -> DataFrame:
     _ready(spark)
-    return staging.upsert_changes(read_window_metrics(spark, folder), _archive_source(spark, folder))
+    _, _, rows = batch.stage_archive(_warehouse(spark, "upsert_changes"), read_state_vectors(spark, folder))
+    return staging.upsert_changes(read_window_metrics(spark, folder), batch.upsert_source(rows))
 
 
 def staging_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,16 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aviolake.functions import window_start
 from aviolake.operators import cleaning, gold, quality
 from aviolake.sources.poll_json import named_poll_files, parse_payloads, raw_vectors
 
 FILE_KEYS = ["file_id", "file_name"]
 
 
-def annotate_landed(parsed: DataFrame) -> DataFrame:
-    """Chosen report per landed file and aircraft with the rule it fails (``reason``)."""
-    vectors = raw_vectors(parsed).select(
-        *FILE_KEYS, "landed_at", "snapshot_time", "pos", "icao24", *cleaning.RAW_FIELDS
+def annotate_landed(parsed: DataFrame, every_file: bool = False) -> DataFrame:
+    """Chosen report per landed file and aircraft with the rule it fails (``reason``).
+
+    With ``every_file``, a file without usable vectors has one row with a null ``pos``.
+    """
+    vectors = raw_vectors(parsed, every_file).select(
+        *FILE_KEYS, "landed_at", "snapshot_time", "status", "n_states", "pos", "icao24", *cleaning.RAW_FIELDS
     )
     return cleaning.annotate(cleaning.pick_latest(cleaning.typed_vectors(vectors), FILE_KEYS))
 
@@ -66,35 +70,35 @@ def run_log(parsed: DataFrame, verdicts: DataFrame, gold_rows: DataFrame) -> Dat
     )
 
 
-def profile(parsed: DataFrame, silver: DataFrame, verdicts: DataFrame, gold_rows: DataFrame) -> DataFrame:
-    """Per file: vectors received, emptiness, silver rows and countries, gold rows."""
-    per_file_silver = silver.groupBy(*FILE_KEYS).agg(
-        F.count(F.lit(1)).alias("silver_rows"),
-        F.count_distinct("origin_country").alias("silver_countries"),
+def snapshot_profile(poll_files: DataFrame) -> DataFrame:
+    """The figures the load logs for each ``flights_*.json`` file, as a table.
+
+    Bodies are read and parsed once. Kept reports are counted per file, window
+    and country, and those counts again per file, where the gate's checks are
+    applied: after cleaning only missing ids and negative velocities can fail it.
+    """
+    annotated = annotate_landed(parse_payloads(named_poll_files(poll_files)), every_file=True)
+    kept = F.col("pos").isNotNull() & F.col("reason").isNull()
+    bad = F.col("icao24").isNull() | F.coalesce(F.col("s_velocity") < 0, F.lit(False))
+    groups = annotated.groupBy(*FILE_KEYS, window_start("s_time_position").alias("window"), F.col("s_country").alias("country")).agg(
+        F.max("n_states").alias("n_states"), F.count_if(kept).alias("rows"), F.count_if(kept & bad).alias("bad")
     )
-    per_file_gold = gold_rows.groupBy(*FILE_KEYS).agg(F.count(F.lit(1)).alias("gold_rows"))
-    zero = F.lit(0).cast("bigint")
-    return (
-        parsed.select(*FILE_KEYS, "n_states")
-        .join(per_file_silver, FILE_KEYS, "left")
-        .join(per_file_gold, FILE_KEYS, "left")
-        .select(
-            *FILE_KEYS,
-            F.col("n_states").cast("bigint").alias("states_received"),
-            (F.col("n_states") == 0).alias("is_empty"),
-            F.coalesce("silver_rows", zero).alias("silver_rows"),
-            F.coalesce("silver_countries", zero).alias("silver_countries"),
-            F.coalesce("gold_rows", zero).alias("gold_rows"),
-        )
+    holds = F.col("rows") > 0
+    files = groups.groupBy(*FILE_KEYS).agg(
+        F.max("n_states").cast("bigint").alias("states_received"),
+        F.sum("rows").alias("silver_rows"),
+        F.count_distinct(F.when(holds, F.col("country"))).alias("silver_countries"),
+        F.count_if(holds & F.col("window").isNotNull()).cast("bigint").alias("groups"),
+        F.sum("bad").alias("bad"),
+    )
+    return files.select(
+        *FILE_KEYS,
+        "states_received",
+        (F.col("states_received") == 0).alias("is_empty"),
+        "silver_rows",
+        "silver_countries",
+        F.when(F.col("bad") == 0, F.col("groups")).otherwise(F.lit(0)).cast("bigint").alias("gold_rows"),
     )
-
-
-def snapshot_profile(poll_files: DataFrame) -> DataFrame:
-    """The figures the load logs for each ``flights_*.json`` file, as a table."""
-    parsed = parse_payloads(named_poll_files(poll_files))
-    silver = landed_silver(annotate_landed(parsed))
-    verdicts = landed_verdicts(parsed, silver)
-    return profile(parsed, silver, verdicts, landed_gold(silver, verdicts))
 
 
 def skipped_files(poll_files: DataFrame) -> DataFrame:
@@ -108,16 +112,17 @@ def skipped_files(poll_files: DataFrame) -> DataFrame:
 
 
 def landed_quality_report(poll_files: DataFrame) -> DataFrame:
-    """Audit rows per file: the five checks for usable files, one ``payload`` failure otherwise."""
-    parsed = parse_payloads(named_poll_files(poll_files))
-    silver = landed_silver(annotate_landed(parsed))
-    checks = quality.report(landed_verdicts(parsed, silver), FILE_KEYS)
-    payload = parsed.where(F.col("status") != "ok").select(
+    """Audit rows per file: the five checks for usable files, one ``payload`` failure otherwise. Bodies are parsed once."""
+    keys = [*FILE_KEYS, "status"]
+    annotated = annotate_landed(parse_payloads(named_poll_files(poll_files)), every_file=True)
+    reason = F.when(F.col("pos").isNull(), F.lit("no vector")).otherwise(F.col("reason"))
+    checks = quality.report(quality.violations_from_stats(cleaning.snapshot_stats(annotated.withColumn("reason", reason), keys), keys), keys)
+    usable = F.col("status") == "ok"
+    return checks.where(usable | (F.col("check_order") == 1)).select(
         *FILE_KEYS,
         "snapshot_time",
-        F.lit(0).alias("check_order"),
-        F.lit("payload").alias("check_name"),
-        F.lit(1).cast("bigint").alias("violations"),
-        F.lit(False).alias("passed"),
+        F.when(usable, F.col("check_order")).otherwise(0).alias("check_order"),
+        F.when(usable, F.col("check_name")).otherwise("payload").alias("check_name"),
+        F.when(usable, F.col("violations")).otherwise(1).alias("violations"),
+        (usable & F.col("passed")).alias("passed"),
     )
-    return checks.unionByName(payload)

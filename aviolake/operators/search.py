@@ -9,7 +9,7 @@ Prefix matching is turned into an equi-join: every index name is expanded
 into its prefixes (bounded by the name's length), and for each prefix the
 best country is chosen once by aggregation. Each term then needs a single
 hash-join probe on its normalised text, with no nested loop over the index
-and no per-term ranking. A term that is very common (one word typed by a
+and no per-term ranking. Where every single term is asked for, a term that is very common (one word typed by a
 large share of users) is a hot key on the term side only; the prefix side has
 one row per key, so adaptive skew handling can split it freely.
 """
@@ -58,27 +58,22 @@ def best_match_per_prefix(index: DataFrame) -> DataFrame:
     )
 
 
-def resolve_terms(terms: DataFrame, index: DataFrame) -> DataFrame:
-    """Every term with its normalised text ``q``, matched country and match kind."""
-    best = best_match_per_prefix(index)
-    typed = terms.select("term_id", "searched_at", normalise_term("term").alias("q"))
-    return typed.join(best, typed["q"] == best["prefix"], "left").drop("prefix")
-
-
 def country_lookup(terms: DataFrame, index: DataFrame) -> DataFrame:
     """One row per term: the country it resolves to and how (``exact``/``prefix``), or nulls."""
-    return resolve_terms(terms, index).select("term_id", "matched_country", "match_kind")
+    best = best_match_per_prefix(index)
+    typed = terms.select("term_id", normalise_term("term").alias("q"))
+    return typed.join(best, typed["q"] == best["prefix"], "left").select("term_id", "matched_country", "match_kind")
 
 
 def unmatched_search_terms(terms: DataFrame, index: DataFrame) -> DataFrame:
-    """Normalised texts that resolve to no country, with how often and when they were typed."""
-    resolved = resolve_terms(terms, index)
-    return (
-        resolved.where(F.col("q").isNotNull() & F.col("matched_country").isNull())
-        .groupBy("q")
-        .agg(
-            F.count(F.lit(1)).alias("searches"),
-            F.min("searched_at").alias("first_seen"),
-            F.max("searched_at").alias("last_seen"),
-        )
+    """Normalised texts that resolve to no country, with how often and when they were typed.
+
+    Equal texts are counted first, so one that half of all users type is a single row when it is resolved.
+    """
+    typed = terms.select("searched_at", normalise_term("term").alias("q")).where(F.col("q").isNotNull())
+    counted = typed.groupBy("q").agg(
+        F.count(F.lit(1)).alias("searches"),
+        F.min("searched_at").alias("first_seen"),
+        F.max("searched_at").alias("last_seen"),
     )
+    return counted.join(best_match_per_prefix(index).select(F.col("prefix").alias("q")), "q", "left_anti")

@@ -37,9 +37,12 @@ def with_run_date(frame: DataFrame) -> DataFrame:
 
 
 def export_csv(frame: DataFrame, path: str) -> None:
-    """Write ``frame`` (which has ``run_date``) as CSV, replacing the run dates it holds."""
+    """Write ``frame`` (which has ``run_date``) as CSV, replacing the run dates it holds.
+
+    The ``rebalance`` hint gives a small date one file and splits a large one, instead of one file per task and date.
+    """
     (
-        frame.write.mode("overwrite")
+        frame.hint("rebalance", "run_date").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**_WRITE_OPTIONS)
         .partitionBy("run_date")

@@ -44,29 +44,41 @@ def parse_payloads(poll_files: DataFrame) -> DataFrame:
     Adds ``snapshot_time``, ``status``, ``n_states``, ``max_width`` and
     ``states`` (null unless the body parsed).
     """
+    # Each parsing step has a select of its own: a column that several later
+    # ones read is then computed once, where one big select would repeat it.
     strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+    kept = [c for c in poll_files.columns if c != "body"]
+    starts = F.col("body").rlike(r"^\s*\{")
     payload = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), schemas.POLL_PAYLOAD, strict)
-    parsed = poll_files.select("*", payload.alias("p"))
-    is_object = F.coalesce((F.size("p") == 1) & F.col("body").rlike(r"^\s*\{"), F.lit(False))
     first = F.get("p", F.lit(0))
-    states = F.when(is_object, F.from_json(first["states"], schemas.POLL_STATES, strict))
-    widths = F.transform(states, lambda v: F.size(v))
-    n_states = F.coalesce(F.size(states), F.lit(0))
-    max_width = F.when(n_states > 0, F.array_max(widths))
+    is_object = F.coalesce((F.size("p") == 1) & F.col("starts"), F.lit(False))
+    opened = poll_files.select(*kept, starts.alias("starts"), payload.alias("p")).select(
+        *kept, is_object.alias("is_object"), F.when(is_object, first).alias("first")
+    )
+    parsed = opened.select(
+        *kept,
+        "is_object",
+        F.col("first.time").try_cast("bigint").alias("payload_time"),
+        F.from_json("first.states", schemas.POLL_STATES, strict).alias("states"),
+    )
+    counted = parsed.select(
+        "*",
+        F.coalesce(F.size("states"), F.lit(0)).cast("int").alias("n_states"),
+        F.array_max(F.transform("states", lambda v: F.size(v))).cast("int").alias("max_width"),
+    )
     status = (
-        F.when(~is_object, F.lit("invalid_json"))
-        .when(n_states == 0, F.lit("no_states"))
-        .when(~F.coalesce(max_width == schemas.STATE_WIDTH, F.lit(False)), F.lit("bad_width"))
+        F.when(~F.col("is_object"), F.lit("invalid_json"))
+        .when(F.col("n_states") == 0, F.lit("no_states"))
+        .when(~F.coalesce(F.col("max_width") == schemas.STATE_WIDTH, F.lit(False)), F.lit("bad_width"))
         .otherwise(F.lit("ok"))
     )
-    payload_time = F.when(is_object, first["time"]).try_cast("bigint")
-    return parsed.select(
-        *[c for c in poll_files.columns if c != "body"],
-        snapshot_seconds(payload_time, "file_name").alias("snapshot_time"),
+    return counted.select(
+        *kept,
+        snapshot_seconds("payload_time", "file_name").alias("snapshot_time"),
         status.alias("status"),
-        n_states.cast("int").alias("n_states"),
-        max_width.cast("int").alias("max_width"),
-        states.alias("states"),
+        "n_states",
+        "max_width",
+        "states",
     )
 
 
@@ -77,16 +89,19 @@ def parse_poll_files(poll_files: DataFrame) -> DataFrame:
     )
 
 
-def raw_vectors(parsed: DataFrame) -> DataFrame:
+def raw_vectors(parsed: DataFrame, every_file: bool = False) -> DataFrame:
     """One row per vector of the usable files, every field as its raw JSON text.
 
-    Shorter vectors are padded with nulls (``get`` past the end is null).
+    Shorter vectors are padded with nulls (``get`` past the end is null). With
+    ``every_file``, a file without usable vectors has one row whose ``pos`` is null.
+
+    Unusable files are dropped by their missing position, after the vectors
+    are taken apart: a filter on the status would parse every body once more.
     """
-    usable = parsed.where(F.col("status") == "ok")
-    exploded = usable.select(
-        *[c for c in parsed.columns if c not in ("states", "status", "n_states", "max_width")],
-        F.posexplode("states").alias("pos", "v"),
-    )
+    usable = F.when(F.col("status") == "ok", F.col("states"))
+    exploded = parsed.select(*[c for c in parsed.columns if c != "states"], F.posexplode_outer(usable).alias("pos", "v"))
+    if not every_file:
+        exploded = exploded.where(F.col("pos").isNotNull())
     return exploded.select(
         *[c for c in exploded.columns if c != "v"],
         *[F.get(F.col("v"), i).alias(name) for i, name in enumerate(schemas.STATE_FIELDS)],
