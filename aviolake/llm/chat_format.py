@@ -2,8 +2,9 @@
 
 The grammar of a turn is ``open text close`` where the marks name the role. A
 deterministic parser reads rendered text back into turns. Each turn is rendered
-as it is, parsed, and compared with its source; only if they differ are the
-control strings inside its text escaped, and the result is parsed again. An
+as it is, parsed, and compared with its source. If they differ, or if the text
+holds any control string, what conflicts is escaped and the result is parsed
+again, so the only control strings in training text are those of the grammar. An
 escape puts one more backslash after the first character of a control string,
 and the parser takes one away, so texts that already hold escapes survive too.
 
@@ -29,6 +30,7 @@ MARKS = {"system": ("<<SYS>>", "<</SYS>>"), "user": ("[INST]", "[/INST]"), "assi
 _OTHER = ("<<ROLE:", "|>", "<</ROLE>>")
 _CONTROLS = [*(m for pair in MARKS.values() for m in pair), *_OTHER]
 _PLAIN = re.compile("|".join(f"{re.escape(c[0])}(?=\\\\*{re.escape(c[1:])})" for c in sorted(_CONTROLS, key=len, reverse=True)))
+_HELD = re.compile("|".join(map(re.escape, _CONTROLS)))
 _ESCAPED = re.compile("|".join(rf"{re.escape(c[0])}\\(?=\\*{re.escape(c[1:])})" for c in sorted(_CONTROLS, key=len, reverse=True)))
 
 
@@ -70,8 +72,10 @@ def parse(rendered: str) -> list[tuple[str, str]]:
 
 
 def render_turn(role: str, text: str) -> str:
-    """One turn as text that ``parse`` reads back as exactly this turn, escaped only if it has to be."""
+    """One turn as text that ``parse`` reads back as exactly this turn, without control strings inside, escaped only if it has to be."""
     for content, name in ((text, role), (escape(text), escape(role))):
+        if _HELD.search(content) or (role not in MARKS and _HELD.search(name)):
+            continue
         rendered = _render(role, content, name)
         try:
             if parse(rendered) == [(role, text)]:

@@ -2,10 +2,10 @@
 
 Pages of one host share a layout, but a single page can mislead: a long comment
 thread or a short article changes which part looks most like the main text. So
-every page scores its containers and votes for the best one by its generalised
-path (tags and classes, without numbers), and every page is then extracted from
-the container that its host agrees on. A page that
-lacks it uses its own best container.
+every page scores its containers, widens the best one to the article around it,
+and votes for that by its generalised path (tags and classes, without numbers).
+Every page is then extracted from the container that its host agrees on. A page
+that lacks it uses its own choice.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from aviolake.llm.columns import free_name, whole_text
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|textarea|select|iframe|object|head)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|noscript|template|svg|textarea|select|iframe|object|title)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|<[/!?a-zA-Z][^>]*>",
     re.DOTALL | re.IGNORECASE,
@@ -32,7 +32,7 @@ _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>
 _VOID = {"area", "base", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _INLINE = {"a", "abbr", "b", "big", "cite", "code", "em", "font", "i", "kbd", "mark", "q", "s", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "label"}
 _CONTAINERS = {"article", "body", "div", "main", "section", "td"}
-_NOT_TEXT = {"aside", "button", "dialog", "footer", "form", "menu", "nav"}
+_NOT_TEXT = {"aside", "button", "dialog", "footer", "menu", "nav"}
 #: Words in a class, id or role that mark a part of the page as something other than its article.
 _OTHER_PARTS = re.compile(
     r"(?:^|[^a-z])(?:ads?|adverts?|advertisements?|banner|breadcrumbs?|comments?|consent|cookies?|copyright|disqus|footer|masthead|menu|modal|"
@@ -67,7 +67,7 @@ class Block(NamedTuple):
 def blocks(page: str) -> tuple[list[Container], list[Block]]:
     """The containers of a page, and its text blocks outside menus, forms and the like.
 
-    Marked parts are elements whose names say that they are not the article. One
+    Marked parts are forms and elements whose names say that they are not the article. One
     that holds the page's main heading or its main element is not counted as such.
     """
     open_tags: list[tuple[str, bool, int, frozenset[int]]] = []  # tag, whether its text counts, container or -1, marked parts
@@ -92,7 +92,7 @@ def blocks(page: str) -> tuple[list[Container], list[Block]]:
         tag = (mark[3] or "").lower()
         if tag == "br":
             words.append(" ")
-        if not tag or tag == "br":
+        if tag in ("", "br", "head"):  # what a head holds is no text, and some pages never close it
             continue
         if tag in _INLINE and not (tag == "span" or _other_part(mark[4])):
             in_link = not mark[2] if tag == "a" else in_link
@@ -112,7 +112,7 @@ def blocks(page: str) -> tuple[list[Container], list[Block]]:
             parts = open_tags[-1][3] if open_tags else frozenset()
             if tag in ("h1", "main") and counts:
                 wrappers |= parts
-            if tag not in _NEVER_OTHER and _other_part(mark[4]):
+            if tag == "form" or (tag not in _NEVER_OTHER and _other_part(mark[4])):
                 parts, marked = parts | {marked}, marked + 1
             number = -1
             if tag in _CONTAINERS:
@@ -139,6 +139,10 @@ def _general_class(attributes: str) -> str:
 
 
 def _scores(containers: list[Container], found: list[Block]) -> dict[str, float]:
+    """How much each container path looks like the main text: its own text counts most, linked text against it.
+
+    Marked parts count only if they hold most of the page's text, and then less.
+    """
     total = sum(len(b.text) for b in found)
     held: dict[int, int] = defaultdict(int)
     for block in found:
@@ -154,43 +158,50 @@ def _scores(containers: list[Container], found: list[Block]) -> dict[str, float]
     return dict(scores)
 
 
-def container_scores(page: str) -> dict[str, float]:
-    """How much each container path looks like the main text: its own text counts most, linked text against it.
+def _widened(number: int, containers: list[Container], found: list[Block]) -> int:
+    """The nearest article or main around a container, or else the widest one that puts mostly unlinked text before it.
 
-    Marked parts count only if they hold most of the page's text, and then less.
+    A title and a lead stand before the body of an article; what follows it on its own is as likely another part.
     """
-    return _scores(*blocks(page))
-
-
-def _widened(number: int, containers: list[Container], found: list[Block]) -> int:
-    """The nearest article or main around a container, or else the widest one that adds mostly unlinked text."""
     up = number
     while up >= 0:
         if containers[up].tag in ("article", "main"):
             return up
         up = containers[up].above
     while (up := containers[number].above) >= 0:
-        added = [b for b in found if up in b.around and number not in b.around and b.parts <= containers[up].parts]
-        if sum(len(b.text) * (1 - 2 * b.linked) for b in added) < 0:
-            break
-        if containers[number].parts - containers[up].parts:
+        start = next((k for k, b in enumerate(found) if number in b.around), 0)
+        before = [b for b in found[:start] if up in b.around and b.parts <= containers[up].parts]
+        if sum(len(b.text) * (1 - 2 * b.linked) for b in before) <= 0 or containers[number].parts - containers[up].parts:
             break
         number = up
     return number
 
 
+def _choice(containers: list[Container], found: list[Block]) -> str | None:
+    """The path of the article around the container with the highest score."""
+    scores = _scores(containers, found)
+    if not scores:
+        return None
+    best = max(scores, key=lambda p: (scores[p], p))
+    return containers[_widened(next(n for n, c in enumerate(containers) if c.path == best), containers, found)].path
+
+
+def article_path(page: str) -> str | None:
+    """The path a page votes for, or None for a page without containers that hold text."""
+    return _choice(*blocks(page))
+
+
 def extract(page: str, path: str | None) -> str:
-    """The blocks of the article around the containers with this path, joined by blank lines.
+    """The blocks inside the containers with this path, joined by blank lines.
 
-    Without such a container, those around the page's best one. Marked parts inside the article are left out.
+    Without such a container, those of the page's own choice. Marked parts inside the article are left out.
     """
     containers, found = blocks(page)
     if all(c.path != path for c in containers):
-        scores = _scores(containers, found)
-        path = max(scores, key=lambda p: (scores[p], p), default=None)
+        path = _choice(containers, found)
     if path is None:
         return "\n\n".join(b.text for b in found if not b.parts)
-    inside = {_widened(n, containers, found) for n, c in enumerate(containers) if c.path == path}
+    inside = {n for n, c in enumerate(containers) if c.path == path}
     return "\n\n".join(b.text for b in found if any(n in inside and b.parts <= containers[n].parts for n in b.around))
 
 
@@ -200,12 +211,11 @@ def host(url: Column) -> Column:
 
 
 def host_paths(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """Rows (host, path): the container path that most pages of the host score highest."""
+    """Rows (host, path): the article's path by the vote of most pages of the host."""
 
     @F.arrow_udf("string")
     def best_path(texts: pa.Array) -> pa.Array:
-        every = (container_scores(text.as_py()) for text in texts)
-        return pa.array([max(s, key=lambda p, s=s: (s[p], p), default=None) for s in every], pa.string())
+        return pa.array([article_path(text.as_py()) for text in texts], pa.string())
 
     votes = pages.select(host(F.col(url)).alias("host"), best_path(whole_text(html)).alias("path"))
     tally = votes.where("path is not null").groupBy("host", "path").agg(F.count("*").alias("votes"))

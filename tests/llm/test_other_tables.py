@@ -20,6 +20,9 @@ def test_any_turn_reads_back():
         role = pick.choice(["user", "assistant", "system", "tool", "", text])
         rendered = chat_format.render_turn(role, text) + chat_format.render_turn("user", text)
         assert chat_format.parse(rendered) == [(role, text), ("user", text)]
+        marks = [*chat_format.MARKS["user"], *chat_format.MARKS.get(role, ("<<ROLE:", "|>", "<</ROLE>>"))]
+        controls = {c for pair in chat_format.MARKS.values() for c in pair} | {"<<ROLE:", "|>", "<</ROLE>>"}
+        assert sum(rendered.count(c) for c in controls) == len(marks)  # those of the grammar, none inside a text
 
 
 def test_conversations_are_formatted_whole(spark, monkeypatch):
@@ -77,8 +80,7 @@ def test_pages_follow_their_host(spark):
 
 
 def _own_text(page: str) -> str:
-    scores = main_text.container_scores(page)
-    return main_text.extract(page, max(scores, key=scores.get, default=None))
+    return main_text.extract(page, main_text.article_path(page))
 
 
 def test_names_of_wrappers_do_not_hide_the_article():
@@ -94,6 +96,24 @@ def test_names_of_wrappers_do_not_hide_the_article():
     assert _own_text(page) == "A long first paragraph of the story.\n\nAnd a second one."
 
 
+def test_pages_that_leave_their_head_open_or_sit_in_one_form():
+    story = "<p>A long first paragraph of the story.</p><p>And a second one.</p>"
+    said = "A long first paragraph of the story.\n\nAnd a second one."
+    assert _own_text(f"<html><head><title>No</title><meta charset=utf-8><body><div>{story}</div></body></html>") == said
+    assert _own_text(f"<head><title>No</title><style>p {{}}</style><div class=post>{story}</div>") == said
+    search = "<div class=search><label>Find</label><input name=q></div>"
+    assert _own_text(f"<body><form id=aspnet action=/><nav>Menu</nav><div class=post>{story}</div></form></body>") == said
+    assert _own_text(f"<body><form>{search}</form><div class=post>{story}<form>Your name <input></form></div></body>") == said
+
+
+def test_a_block_beside_the_article_is_left_out(spark):
+    letter = "<div class=box><p>Get our stories by mail every single morning, free of charge.</p></div>"
+    page = "<html><body><div class=top><a href=/>Home</a></div><div class=text><p>{}</p></div>{}</body></html>"
+    told = [f"Story number {i} goes on for quite a while and then it ends. " * (6 if i else 1) for i in range(9)]  # the first page alone would not tell
+    rows = spark.createDataFrame([(i, "https://c.example/", page.format(t, letter)) for i, t in enumerate(told)], "page_id int, url string, html string")
+    assert [r.text for r in main_text.with_main_text(rows, "text").orderBy("page_id").collect()] == [t.strip() for t in told]
+
+
 def test_title_and_lead_around_the_inner_container_are_kept():
     inner = "<div class=entry-content><p>" + "The body of the story. " * 20 + "</p></div>"
     links = "<div class=more><a href=/1>Another story</a> <a href=/2>One more story</a></div>"
