@@ -17,11 +17,9 @@
 
 from __future__ import annotations
 
-import base64
 import os
 import re
-from array import array
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,12 +30,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
 from aviolake import session
+from aviolake.llm.token_ids import RANK_FILE, codec
 
 CAPACITY = 1024
 END_TOKEN = 2
-RANK_FILE = "byte_bpe_50k.tiktoken"
-#: How the tokenizer splits text before merging bytes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Tokens that stand for a string of their own in a text, which the byte ranks do not have.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 _CACHED_WORDS = 800_000
 _MIXED_SPACE = re.compile(r" [^\S ]|[^\S ] ")
 _NONE = 1e-6
@@ -50,21 +48,18 @@ class WordEncoder:
 
     Byte-level BPE with this split pattern never joins a word with the space
     after it, so a text may be cut before any single space that has a visible
-    character on either side. Other texts are encoded whole.
+    character on either side. Other texts are encoded whole. Special tokens
+    are cut out first.
     """
 
     def __init__(self, rank_file: str):
-        import tiktoken
-
-        with open(rank_file, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.ids = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self._encode = codec(rank_file).encode
         self.known: dict[str, bytes] = {}
 
-    def _encode(self, text: str) -> bytes:
-        return array("I", self.ids(text)).tobytes()
-
     def encode(self, text: str) -> bytes:
+        for token, number in SPECIAL_TOKENS.items():
+            if token in text:
+                return np.array([number], "<u4").tobytes().join(self.encode(part) for part in text.split(token))
         first, *words = text.split(" ")
         if not all(words) or _space_beside_space(text):
             return self._encode(text)
@@ -191,22 +186,33 @@ def _fractional(counts: np.ndarray, step: float) -> Counter:
 
 
 def best_fit(counts: np.ndarray) -> Counter:
-    """Best-fit decreasing over a histogram of lengths."""
-    capacity, open_at, fillings = len(counts) - 1, Counter(), Counter()
+    """Best-fit decreasing over a histogram of lengths.
+
+    The fullest sequence with room takes pieces of the current length until no
+    more fit, and so do all others filled alike: one step places them all,
+    however many pieces there are.
+    """
+    capacity, fillings = len(counts) - 1, Counter()
+    partly: dict[int, Counter] = defaultdict(Counter)  # fillings with room left, by their sum
     for length in range(capacity, 0, -1):
         left = int(counts[length])
         while left:
-            room = min((r for r in {sum(f) for f in open_at} if r + length <= capacity), key=lambda s: -s, default=None)
-            filling = next((f for f in open_at if sum(f) == room), ()) if room is not None else ()
-            n = min(left, open_at[filling]) if filling else left if length * 2 > capacity else 1
-            if filling:
-                open_at[filling] -= n
-                if not open_at[filling]:
-                    del open_at[filling]
-            full = (*filling, length)
-            (open_at if sum(full) < capacity else fillings)[full] += n
-            left -= n
-    return fillings + open_at
+            total = max((t for t in partly if t + length <= capacity), default=0)
+            filling, there = next(iter(partly[total].items())) if total else ((), left)
+            each = (capacity - total) // length
+            times, each = (min(there, left // each), each) if left >= each else (1, left)
+            if total:
+                partly[total][filling] -= times
+                partly[total] = +partly[total]
+                if not partly[total]:
+                    del partly[total]
+            full = filling + (length,) * each
+            if sum(full) == capacity:
+                fillings[full] += times
+            else:
+                partly[sum(full)][full] += times
+            left -= times * each
+    return sum(partly.values(), fillings)
 
 
 def solve(counts: np.ndarray, step: float = 0.03) -> Counter:

@@ -97,7 +97,6 @@ def test_packing_places_every_token_once(spark, documents, prose):
     tokenizers = pytest.importorskip("tokenizers")
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = tokenizers.Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     texts = [*ODD, "a  b \n c\n\n d ", "<|endoftext|> it's 12  3", *(prose(i, 20 * i) for i in range(40)), prose(7, 3000)]
     pieces = packing.token_pieces(documents(texts), os.path.join(folder, packing.RANK_FILE)).orderBy("doc_id", "piece").collect()
     for i, text in enumerate(texts):
@@ -123,6 +122,20 @@ def test_solver_stays_near_the_bound():
     assert sum(fillings.values()) <= sum(packing.best_fit(counts).values())
 
 
+def test_a_billion_pieces_are_placed_at_once():
+    for lengths in ([100], range(350, 500), [1], [1024], [1000, 24]):
+        counts = np.zeros(1025, np.int64)
+        counts[list(lengths)] = 10**9 // len(lengths) + 7
+        placed = np.zeros_like(counts)
+        fillings = packing.solve(counts)
+        for filling, times in fillings.items():
+            assert sum(filling) <= 1024
+            np.add.at(placed, list(filling), times)
+        assert (placed == counts).all()
+        fit = 1024 // max(lengths)
+        assert sum(fillings.values()) <= -(-int(counts.sum()) // fit) + 1
+
+
 def test_base_spans_equal_the_plain_patterns(documents, prose):
     pick = random.Random(2)
     parts = ["a", "@", ".", "b-c", "1", "25", "999", "0", "+", " ", "(", "-", "4111111111111111", "x.y", "+1 555", "é"]
