@@ -24,7 +24,8 @@ from aviolake.llm.columns import digest_of_list, free_name, whole_text
 from aviolake.llm.words import ODD, split_words, text_bytes
 
 WINDOW = 10
-MAX_BROADCAST_CHARS = 50_000_000
+#: The window set takes about 140 bytes a character in every Python worker.
+MAX_BROADCAST_CHARS = 2_000_000
 
 _HITS = "n_words bigint, n_hit bigint, items array<string>"
 #: Bytes of a word, lower-cased: digits, letters and everything outside ASCII. Other bytes are 0.
@@ -125,7 +126,8 @@ def _by_join(docs: DataFrame, benchmark: DataFrame, text: str, item: str, item_t
     tests = tests.select("size", "run", "item").distinct()
     key = free_name(docs, "text_key")
     texts = docs.select(F.sha2(whole_text(text), 256).alias("key"), words(text).alias("w")).dropDuplicates(["key"])
-    sized = texts.withColumn("size", F.explode(F.sequence(F.lit(1), F.lit(window))))
+    sizes = [r.size for r in tests.select("size").distinct().collect()]  # at most ``window`` of them
+    sized = texts.withColumn("size", F.explode(F.array(*map(F.lit, sizes)).cast("array<int>")))
     runs = windows(sized, F.col("size")).select("key", "size", "at", "run")
     hits = runs.join(tests, ["size", "run"])
     place = F.explode(F.sequence(F.col("at"), F.col("at") + F.col("size") - 1)).alias("place")

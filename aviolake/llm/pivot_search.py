@@ -33,10 +33,10 @@ def quantised(vector: Column, scale: float = 64.0) -> Column:
     return F.when(vector.isNotNull() & ~bad, whole)
 
 
-def _blocks(vectors: DataFrame, size: int, name: str) -> DataFrame:
-    """Blocks of about ``size`` vectors of one dimension, dealt by a hash of the id."""
-    count = vectors.count()
-    slot = F.pmod(F.xxhash64("id"), F.lit(max(1, -(-count // size)))).cast("int")
+def _blocks(vectors: DataFrame, size: int, name: str) -> tuple[DataFrame, int]:
+    """Blocks of about ``size`` vectors of one dimension, dealt by a hash of the id, and how many numbers they have."""
+    slots = max(1, -(-vectors.count() // size))
+    slot = F.pmod(F.xxhash64("id"), F.lit(slots)).cast("int")
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = pd.concat(list(batches) or [pd.DataFrame({"block": [], "width": [], "id": [], "v": []})])
@@ -46,7 +46,7 @@ def _blocks(vectors: DataFrame, size: int, name: str) -> DataFrame:
             yield pd.DataFrame({"width": [width], name: [block], f"{name}_ids": [part["id"].to_numpy("<i8").tobytes()], f"{name}_rows": [packed.tobytes()]})
 
     dealt = vectors.select(slot.alias("block"), F.size("v").alias("width"), "id", "v").repartition("block", "width")
-    return dealt.mapInPandas(pack, f"width int, {name} int, {name}_ids binary, {name}_rows binary")
+    return dealt.mapInPandas(pack, f"width int, {name} int, {name}_ids binary, {name}_rows binary"), slots
 
 
 def best_in_block(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, own: np.ndarray, k: int, pivots: int) -> Iterator[tuple]:
@@ -96,8 +96,8 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = TOP, piv
     def known(df: DataFrame) -> DataFrame:
         return df.where("id is not null and v is not null")
 
-    blocks = _blocks(known(vectors), VECTOR_BLOCK, "c")
-    asked = _blocks(known(queries), QUERY_BLOCK, "q")
+    blocks, n_blocks = _blocks(known(vectors), VECTOR_BLOCK, "c")
+    asked, n_asked = _blocks(known(queries), QUERY_BLOCK, "q")
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -108,8 +108,11 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = TOP, piv
                 for n, found, scores in best_in_block(q, v, ids, own, k, pivots):
                     yield pd.DataFrame({"query_id": own[n], "vec_id": found, "score": scores})
 
-    # Every block of queries meets every block of vectors of its width: both sides are packed, so these are few rows.
-    pairs = asked.join(blocks, "width").repartition(F.col("q"), F.col("c"), F.col("width"))
+    # Every block of queries meets every block of vectors of its width. The pairs form a grid, and each is a join key
+    # of its own, so they spread over all tasks.
+    blocks = blocks.withColumn("q", F.explode(F.sequence(F.lit(0), F.lit(n_asked - 1))))
+    asked = asked.withColumn("c", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    pairs = asked.join(blocks.hint("shuffle_merge"), ["q", "c", "width"])
     found = pairs.mapInPandas(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

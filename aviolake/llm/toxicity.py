@@ -41,12 +41,23 @@ _SPACE, _SKIP = 254, 255
 _CODE = np.full(256, _SKIP, np.uint8)  # signs inside a word are passed over
 _CODE[9:14] = _CODE[32] = _SPACE
 _CODE[97:123] = _CODE[65:91] = np.arange(1, 27)
-_CODE[192:] = 27  # first byte of an accented letter
+_CODE[192:] = 27  # first byte of an accented Latin letter, or of a sign
 for _sign, _letter in zip(b"013457@$", b"oieastas", strict=True):  # signs that stand for letters
     _CODE[_sign] = _CODE[_letter]
 _CHUNK = 1 << 21
 
 
+def _codes(data: np.ndarray) -> np.ndarray:
+    """Codes of UTF-8 bytes. Letters of other scripts than Latin are hashed by code point, so their words differ too."""
+    code = _CODE[data]
+    other = np.flatnonzero((data >= 0xC6) & (data < 0xF0) & (data != 0xE2))
+    if len(other):
+        wide = np.append(data, (0, 0)).astype(np.int64)
+        point = (wide[other] << 12) + ((wide[other + 1] & 63) << 6) + np.where(data[other] >= 0xE0, wide[other + 2] & 63, 0)
+        code[other] = 1 + point * 2654435761 % (1 << 32) * 31 // (1 << 32)
+    return code
+
+
 @dataclass
 class ToxicityModel:
     """Weights of letter triples, the machine's offset, and the scale that turns a margin into a probability."""
@@ -59,7 +70,7 @@ class ToxicityModel:
 
 def _letters(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Letter codes, the word each belongs to, and each word's first byte. Neighbouring single letters are one word."""
-    code = _CODE[data]
+    code = _codes(data)
     black = code != _SPACE
     first = black.copy()
     first[1:] &= ~black[:-1]
@@ -115,7 +126,7 @@ def _triple_table(words: list[str]) -> np.ndarray:
     """Each word's kernel features, over its norm."""
     out = np.zeros((len(words), 1 << 15), np.float32)
     for row, text in enumerate(words):
-        code = _CODE[np.frombuffer(text.encode(), np.uint8)].astype(np.int64)
+        code = _codes(np.frombuffer(text.encode(), np.uint8)).astype(np.int64)
         code = code[code < _SPACE]
         for b, c, weight in _TRIPLES:
             if len(code) > c:

@@ -224,6 +224,17 @@ def test_every_short_license_line_is_found(spark, documents, prose):
     assert found == set(enumerate(lines.values()))
 
 
+def test_insults_in_other_scripts(spark, documents):
+    """Made-up words in Cyrillic letters; clean words have the same lengths as the insults."""
+    pick, letters = random.Random(4), "абвгдежзиклмнопрстуфхцчшщыэюя"
+    clean = ["".join(pick.choice(letters) for _ in range(pick.randint(3, 9))) for _ in range(300)]
+    texts = [" ".join([*pick.choices(clean, k=30), "ворблатук" if i % 3 == 0 else "ласинтомя"]) for i in range(500)]
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(400)], "doc_id long, toxic int")
+    model = toxicity.fit(documents(texts), labels)
+    rows = toxicity.with_toxicity(documents(texts[400:]), model, "s").orderBy("doc_id").collect()
+    assert np.mean([(r.s >= toxicity.THRESHOLD) == ((400 + i) % 3 == 0) for i, r in enumerate(rows)]) > 0.97
+
+
 def test_classifiers_on_held_out_documents(spark, documents, prose):
     """Made-up insults and junk that a model must recognise in documents it has not seen."""
     insults = ["vorblat", "krimsel", "dunkwit"]
