@@ -167,12 +167,14 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_rows: int
     """A model from at most ``max_rows`` labelled documents outside the held-out fold.
 
     Without labels of both kinds, or without any telling word, every document
-    gets the sample's share of toxic documents as its score.
+    gets the sample's share of toxic documents as its score, but at most half the
+    threshold: what cannot be told apart is not called toxic.
     """
     sample = training_sample(docs, labels, label, FOLDS, HELD_OUT, max_rows)
     rows, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     base = (toxic + 0.5) / (rows + 1)
-    flat = ToxicityModel(np.zeros(1 << 15, np.float32), 0.0, 0.0, float(np.log(base / (1 - base))))
+    share = min(base, THRESHOLD / 2)
+    flat = ToxicityModel(np.zeros(1 << 15, np.float32), 0.0, 0.0, float(np.log(share / (1 - share))))
     if not 0 < toxic < rows:
         return flat
     stems = _stems(sample).checkpoint()

@@ -257,5 +257,6 @@ def test_classifiers_on_held_out_documents(spark, documents, prose):
     assert np.mean([(rated[i] < 0.5) == junk[i] for i in range(400, 600)]) > 0.97
     assert all(0 <= rows[i] <= 1 and 0 <= rated[i] <= 1 for i in range(600, 600 + len(ODD)))
     nothing = labels.limit(0)
-    assert toxicity.drop_toxic(docs, toxicity.fit(docs, nothing)).columns == docs.columns
+    unjudged = toxicity.drop_toxic(docs, toxicity.fit(docs, nothing))
+    assert unjudged.columns == docs.columns and unjudged.count() == docs.count()
     assert quality.with_quality(docs, quality.fit(docs, nothing), "s").where("s = 0.5").count() == docs.count()
