@@ -90,17 +90,11 @@ class Warehouse:
                 f"PARTITIONED BY ({part}) LOCATION '{self.root}/{folder}'")
             # Partitions written in an earlier session are registered once,
             # when the table is first attached; later setups skip the listing.
-            if not attached and self._exists(f"{self.root}/{folder}"):
+            if not attached and session.existing_paths(self.spark, f"{self.root}/{folder}"):
                 sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
         self._create_views()
         return self
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hadoop_path))
-
     def _table(self, name: str) -> DataFrame:
         """A table with the files it has now; a stream writes through a session of its own, which this one does not notice."""
         self.spark.catalog.refreshTable(name)

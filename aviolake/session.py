@@ -49,6 +49,13 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/aviolake-runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def existing_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match ``pattern`` (Hadoop glob syntax), in order of their names."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(str(f.getPath()) for f in found or [])
+
+
 def new_namespace_prefix(base: str = "flights") -> str:
     """A catalog namespace prefix unique to one run."""
     return f"{base}_{uuid.uuid4().hex[:8]}"
