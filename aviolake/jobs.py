@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aviolake import session
-from aviolake.operators import archive, cleaning, gold, landed, quality, reports, search, staging, traffic, views
+from aviolake.operators import archive, cleaning, gold, landed, quality, reports, search, staging, traffic, usual_traffic, views
 from aviolake.plans import batch
 from aviolake.plans.dashboard import dashboard_build as build_dashboard
 from aviolake.plans.warehouse import Warehouse, view_sql
@@ -28,6 +28,7 @@ from aviolake.sources.tables import read_poll_files, read_search_terms, read_sta
 REPORT_AS_OF = dt.datetime(2026, 7, 30, 23, 50, 0)
 MONTH_END_LOAD = dt.datetime(2026, 7, 31, 1, 0, 0)
 RETENTION_NOW = dt.datetime(2026, 7, 31, 0, 0, 0)
+FORECAST_START = dt.datetime(2026, 7, 30, 0, 0, 0)
 REPLAY_DAY = dt.date(2026, 7, 29)
 
 # Cleaning limits under which quarantined reports are looked at again.
@@ -67,28 +68,34 @@ def cleaning_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.cleaning_funnel(read_state_vectors(spark, folder))
 
 
-def _quarantine(spark: SparkSession, folder: str, job: str) -> DataFrame:
-    """Store silver and its quarantine of rejected reports in one pass; returns the quarantine."""
+def _labelled(spark: SparkSession, folder: str, job: str) -> Warehouse:
+    """A warehouse that holds silver and its quarantine of rejected reports, stored in one pass."""
     _ready(spark)
     wh = _warehouse(spark, job)
     archive = read_state_vectors(spark, folder, with_row_identity=True)
     wh.write_reports(cleaning.labelled_states(archive), archive.select("file_name"))
-    return wh.read_quarantine()
+    return wh
 
 
 def rejected_states(spark: SparkSession, folder: str) -> DataFrame:
     """Every rejected report of the archive with the first rule it failed, from the stored quarantine."""
-    return _quarantine(spark, folder, "rejected_states").select(
+    return _labelled(spark, folder, "rejected_states").read_quarantine().select(
         "file_name", "pos", "icao24", "origin_country", "velocity", "reason"
     )
 
 
 def silver_quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantined reports that relaxed limits would keep; silver and quarantine stay as they are."""
-    rejected = _quarantine(spark, folder, "silver_quarantine_replay")
+    rejected = _labelled(spark, folder, "silver_quarantine_replay").read_quarantine()
     return cleaning.replay_quarantine(rejected, RELAXED_VELOCITY_MS, RELAXED_POSITION_AGE_S)
 
 
+def recover_countries(spark: SparkSession, folder: str) -> DataFrame:
+    """The reports without a country that get one from their aircraft's other reports; silver and quarantine stay as they are."""
+    wh = _labelled(spark, folder, "recover_countries")
+    return cleaning.recover_countries(wh.read_silver(), wh.read_quarantine())
+
+
 def country_text_variants(spark: SparkSession, folder: str) -> DataFrame:
     _ready(spark)
     return cleaning.country_text_variants(read_state_vectors(spark, folder))
@@ -294,6 +301,16 @@ def country_hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
     return views.country_hourly_profile(read_window_metrics(spark, folder))
 
 
+def traffic_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    _ready(spark)
+    return usual_traffic.traffic_anomalies(read_window_metrics(spark, folder))
+
+
+def traffic_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    _ready(spark)
+    return usual_traffic.traffic_forecast(read_window_metrics(spark, folder), FORECAST_START)
+
+
 def load_freshness(spark: SparkSession, folder: str) -> DataFrame:
     _ready(spark)
     return views.load_freshness(read_window_metrics(spark, folder), REPORT_AS_OF)
@@ -416,6 +433,16 @@ def flight_tracks(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.flight_tracks(cleaning.clean_states(read_state_vectors(spark, folder)))
 
 
+def resampled_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    _ready(spark)
+    return traffic.resampled_tracks(cleaning.clean_states(read_state_vectors(spark, folder)))
+
+
+def close_encounters(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores silver first: both sides of the search then start from Parquet, not from a cleaning of their own."""
+    return traffic.close_encounters(clean_states(spark, folder))
+
+
 def traffic_density_grid(spark: SparkSession, folder: str) -> DataFrame:
     _ready(spark)
     return traffic.traffic_density_grid(cleaning.clean_states(read_state_vectors(spark, folder)))

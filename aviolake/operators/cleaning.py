@@ -308,6 +308,25 @@ def replay_quarantine(rejected: DataFrame, max_velocity: float, max_position_age
     return kept.select(*schemas.SILVER_COLUMNS, "pos", "old_reason")
 
 
+def recover_countries(silver: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Reports rejected for a missing country, cleaned again with the country their aircraft has elsewhere in silver.
+
+    An aircraft's home is the country that most of its silver rows name; with
+    a tie it has none. Adds the report's ``pos`` and ``support``, the number of
+    silver rows that name the home. Silver and quarantine are only read.
+    """
+    named = silver.where(F.col("icao24").isNotNull()).groupBy("icao24", "origin_country").agg(F.count(F.lit(1)).alias("support"))
+    # An aircraft has as many rows here as countries, however many reports it has.
+    most = F.max("support").over(Window.partitionBy("icao24"))
+    homes = named.withColumn("most", most).where("support = most").groupBy("icao24").agg(
+        F.count(F.lit(1)).alias("tied"), F.first("origin_country").alias("home"), F.first("support").alias("support")
+    )
+    lost = rejected.where(F.col("reason") == "no_country").drop("origin_country", "reason")
+    found = lost.join(homes.where("tied = 1"), "icao24").withColumnRenamed("home", "origin_country")
+    annotated = annotate(typed_vectors(archive_vectors(found, "support")))
+    return silver_rows(annotated, ["snapshot_time", "file_name", "pos", "support"]).select(*schemas.SILVER_COLUMNS, "pos", "support")
+
+
 def country_text_variants(state_vectors: DataFrame) -> DataFrame:
     """Each distinct raw country text, what cleaning makes of it, and how many rows carry it."""
     return (

@@ -1,6 +1,6 @@
-"""Where aircraft fly: flights followed across polls, and a map of traffic density.
+"""Where aircraft fly: flights followed across polls, their positions at equal times, close encounters, traffic density.
 
-Both read silver, where an aircraft has at most one report per snapshot.
+All read silver, where an aircraft has at most one report per snapshot.
 """
 
 from __future__ import annotations
@@ -13,6 +13,15 @@ from aviolake.functions import epoch_to_timestamp
 # One and a half poll intervals: two fixes further apart belong to two flights.
 MAX_FIX_GAP_S = 2700
 EARTH_RADIUS_KM = 6371.0
+MARK_SECONDS = 300
+
+# What counts as close: distance over ground, height and time between the position fixes.
+CLOSE_KM = 20.0
+CLOSE_ALTITUDE_M = 300.0
+CLOSE_SECONDS = 60
+# Cells three times as wide as that: most aircraft are near one or two of them along each axis.
+_CELL_KM = 3 * CLOSE_KM
+_CELL_M = 3 * CLOSE_ALTITUDE_M
 
 
 def has_position() -> Column:
@@ -29,23 +38,19 @@ def great_circle_km(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> C
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(haversine > 1, 1.0).otherwise(haversine)))
 
 
-def flight_tracks(silver: DataFrame) -> DataFrame:
-    """One row per flight: an aircraft's longest run of airborne fixes without a gap over 45 minutes.
-
-    Reports of an aircraft with the same ``time_position`` are one fix, taken
-    from the latest snapshot. A fix on the ground ends a flight and belongs to
-    none. Distance is summed between successive fixes with a known position.
+def _airborne_fixes(silver: DataFrame, file_order: str) -> DataFrame:
+    """Every fix of every flight, with ``flight``, its number within the aircraft, and ``place`` (null if unknown).
 
-    Rows are exchanged once, by aircraft; every window and the final grouping
-    reuse that partitioning. An aircraft has at most one row per poll, so the
-    rows of one aircraft grow with the number of polls, never with traffic.
+    Rows are exchanged once, by aircraft; every window and later grouping by
+    aircraft reuse that partitioning. An aircraft has at most one row per poll,
+    so the rows of one aircraft grow with the number of polls, never with traffic.
     """
     reports = silver.where(F.col("icao24").isNotNull() & F.col("time_position").isNotNull()).select(
-        "icao24", "time_position", "snapshot_time", "file_name", "origin_country", "on_ground", "baro_altitude",
+        "icao24", "time_position", "snapshot_time", file_order, "origin_country", "on_ground", "baro_altitude",
         F.when(has_position(), F.struct("longitude", "latitude")).alias("place"),
     ).repartition("icao24")
     same_fix = Window.partitionBy("icao24", "time_position").orderBy(
-        F.desc_nulls_last("snapshot_time"), F.desc("file_name")
+        F.desc_nulls_last("snapshot_time"), F.desc(file_order)
     )
     fixes = reports.withColumn("copy", F.row_number().over(same_fix)).where("copy = 1")
 
@@ -53,15 +58,31 @@ def flight_tracks(silver: DataFrame) -> DataFrame:
     follows = ~F.lag("on_ground").over(by_time) & (
         F.col("time_position") - F.lag("time_position").over(by_time) <= MAX_FIX_GAP_S
     )
-    airborne = (
+    return (
         fixes.withColumn("starts", F.when(F.coalesce(follows, F.lit(False)), 0).otherwise(1))
         .withColumn("flight", F.sum("starts").over(by_time))
+        .withColumn("is_last", F.lead("time_position").over(by_time).isNull())
         .where(~F.col("on_ground"))
     )
+
+
+def flight_tracks(silver: DataFrame, file_order: str = "file_name") -> DataFrame:
+    """One row per flight: an aircraft's longest run of airborne fixes without a gap over 45 minutes.
+
+    Reports of an aircraft with the same ``time_position`` are one fix, taken
+    from the latest snapshot and then the greatest ``file_order``. A fix on the
+    ground ends a flight and belongs to none. Distance is summed between
+    successive fixes with a known position.
+    """
+    return _flights(silver, file_order).drop("is_last")
+
+
+def _flights(silver: DataFrame, file_order: str) -> DataFrame:
+    """The rows of :func:`flight_tracks`, and whether each is its aircraft's latest (``is_last``)."""
     earlier = Window.partitionBy("icao24", "flight").orderBy("time_position").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    legs = airborne.withColumn("from", F.last("place", ignorenulls=True).over(earlier)).withColumn(
+    legs = _airborne_fixes(silver, file_order).withColumn("from", F.last("place", ignorenulls=True).over(earlier)).withColumn(
         "km", great_circle_km(F.col("from.longitude"), F.col("from.latitude"),
                               F.col("place.longitude"), F.col("place.latitude"))
     )
@@ -72,9 +93,92 @@ def flight_tracks(silver: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("fixes"),
         F.max("baro_altitude").alias("max_altitude"),
         F.coalesce(F.sum("km"), F.lit(0.0)).alias("distance_km"),
+        F.bool_or("is_last").alias("is_last"),
     ).drop("flight")
 
 
+def _on_sphere(lon: Column, lat: Column, scale: float = 1.0) -> dict[str, Column]:
+    """A position in degrees as x, y and z on a sphere of radius ``scale``."""
+    lon, lat = F.radians(lon), F.radians(lat)
+    return {"x": scale * F.cos(lat) * F.cos(lon), "y": scale * F.cos(lat) * F.sin(lon), "z": scale * F.sin(lat)}
+
+
+def resampled_tracks(silver: DataFrame) -> DataFrame:
+    """Every flight's position at each full five minutes from its first known position to its last.
+
+    Between two fixes an aircraft is taken to follow the great circle at even
+    speed and to climb evenly; ``gap_seconds`` says how far they are apart.
+    Each fix answers for the marks up to the next one, so no search is needed.
+    """
+    whole = Window.partitionBy("icao24", "flight")
+    in_order = whole.orderBy("time_position")
+    known = _airborne_fixes(silver, "file_name").withColumn("flight_start", F.min("time_position").over(whole)).where("place is not null")
+    after = F.struct("time_position", "place", "baro_altitude")
+    steps = known.withColumn("next", F.lead(after).over(in_order))
+    t, end = F.col("time_position"), F.coalesce(F.col("next.time_position") - 1, F.col("time_position"))
+    first = t + F.pmod(-t, F.lit(MARK_SECONDS))
+    marks = steps.withColumn("mark_time", F.explode(F.when(first <= end, F.sequence(first, end, F.lit(MARK_SECONDS).cast("bigint")))))
+
+    at_fix = F.col("mark_time") == t
+    gap = F.col("next.time_position") - t
+    share = (F.col("mark_time") - t) / gap
+    here, there = (F.col("place.longitude"), F.col("place.latitude")), (F.col("next.place.longitude"), F.col("next.place.latitude"))
+    arc = great_circle_km(*here, *there) / EARTH_RADIUS_KM
+    a, b = F.sin((1 - share) * arc), F.sin(share * arc)  # weights of both ends along the arc
+    start, stop = _on_sphere(*here), _on_sphere(*there)
+    x, y, z = (a * start[axis] + b * stop[axis] for axis in "xyz")
+    stays = at_fix | (arc < 1e-12)
+    return marks.select(
+        "icao24",
+        "mark_time",
+        "flight_start",
+        F.when(stays, here[0]).otherwise(F.degrees(F.atan2(y, x))).alias("longitude"),
+        F.when(stays, here[1]).otherwise(F.degrees(F.atan2(z, F.sqrt(x * x + y * y)))).alias("latitude"),
+        F.when(at_fix, F.col("baro_altitude"))
+        .otherwise(F.col("baro_altitude") + share * (F.col("next.baro_altitude") - F.col("baro_altitude")))
+        .alias("baro_altitude"),
+        F.when(at_fix, F.lit(0)).otherwise(gap).cast("bigint").alias("gap_seconds"),
+    )
+
+
+def close_encounters(silver: DataFrame) -> DataFrame:
+    """Pairs of airborne aircraft of one poll within 20 km, 300 m of height and 60 seconds of each other.
+
+    Positions become points in space around the earth's centre, where no two
+    aircraft within 20 km differ by more along any axis. Space is cut into
+    cells, also by height; one aircraft of a pair looks only into its own
+    cell, the other is listed in every cell near it. Poles and the 180th
+    meridian need no special case, and no poll is compared all against all.
+    """
+    flying = silver.where(
+        ~F.col("on_ground") & F.col("icao24").isNotNull() & F.col("time_position").isNotNull() & F.col("baro_altitude").isNotNull() & has_position()
+    )
+    space = _on_sphere(F.col("longitude"), F.col("latitude"), EARTH_RADIUS_KM)
+    axes = {**{axis: (value, _CELL_KM, CLOSE_KM + 0.001) for axis, value in space.items()}, "h": (F.col("baro_altitude"), _CELL_M, CLOSE_ALTITUDE_M)}
+    facts = F.struct("icao24", "time_position", "longitude", "latitude", "baro_altitude")
+    keys = ["file_name", *axes]
+    own = flying.select("file_name", "snapshot_time", facts.alias("a"), *[F.floor(v / size).alias(axis) for axis, (v, size, _) in axes.items()])
+    near = flying.select("file_name", facts.alias("b"), *[v.alias(axis) for axis, (v, _, _) in axes.items()])
+    for axis, (_, size, reach) in axes.items():
+        cells = F.sequence(F.floor((F.col(axis) - reach) / size), F.floor((F.col(axis) + reach) / size))
+        near = near.withColumn(axis, F.explode(cells))
+    distance = great_circle_km(F.col("a.longitude"), F.col("a.latitude"), F.col("b.longitude"), F.col("b.latitude"))
+    pairs = own.join(near, keys).where(
+        (F.col("a.icao24") < F.col("b.icao24"))
+        & (F.lower("a.icao24") != F.lower("b.icao24"))
+        & (F.abs(F.col("a.baro_altitude") - F.col("b.baro_altitude")) <= CLOSE_ALTITUDE_M)
+        & (F.abs(F.col("a.time_position") - F.col("b.time_position")) <= CLOSE_SECONDS)
+    )
+    return pairs.select(
+        "file_name",
+        "snapshot_time",
+        F.col("a.icao24").alias("aircraft_a"),
+        F.col("b.icao24").alias("aircraft_b"),
+        distance.alias("distance_km"),
+        F.abs(F.col("a.baro_altitude") - F.col("b.baro_altitude")).alias("altitude_gap_m"),
+    ).where(F.col("distance_km") <= CLOSE_KM)
+
+
 def traffic_density_grid(silver: DataFrame) -> DataFrame:
     """Sightings and distinct aircraft per UTC day and one-degree cell; rows without a position are left out.
 
