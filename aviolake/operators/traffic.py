@@ -61,7 +61,6 @@ def _airborne_fixes(silver: DataFrame, file_order: str) -> DataFrame:
     return (
         fixes.withColumn("starts", F.when(F.coalesce(follows, F.lit(False)), 0).otherwise(1))
         .withColumn("flight", F.sum("starts").over(by_time))
-        .withColumn("is_last", F.lead("time_position").over(by_time).isNull())
         .where(~F.col("on_ground"))
     )
 
@@ -74,11 +73,6 @@ def flight_tracks(silver: DataFrame, file_order: str = "file_name") -> DataFrame
     ground ends a flight and belongs to none. Distance is summed between
     successive fixes with a known position.
     """
-    return _flights(silver, file_order).drop("is_last")
-
-
-def _flights(silver: DataFrame, file_order: str) -> DataFrame:
-    """The rows of :func:`flight_tracks`, and whether each is its aircraft's latest (``is_last``)."""
     earlier = Window.partitionBy("icao24", "flight").orderBy("time_position").rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -93,7 +87,6 @@ def _flights(silver: DataFrame, file_order: str) -> DataFrame:
         F.count(F.lit(1)).alias("fixes"),
         F.max("baro_altitude").alias("max_altitude"),
         F.coalesce(F.sum("km"), F.lit(0.0)).alias("distance_km"),
-        F.bool_or("is_last").alias("is_last"),
     ).drop("flight")
 
 

@@ -42,7 +42,7 @@ def poll_file_stream(spark: SparkSession, inbox: str, max_files_per_trigger: int
     return reader.parquet(inbox)
 
 
-def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
+def start_stream(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 minutes")
     return writer.start()
@@ -68,7 +68,7 @@ def stream_land_poll_files(spark: SparkSession, inbox: str, bronze_table: str, c
     def handle(batch_df: DataFrame, batch_id: int) -> None:
         bronze_io.land_poll_files(batch_df.sparkSession, bronze_table, _in_landing_order(batch_df))
 
-    return _start(poll_file_stream(spark, inbox, max_files_per_trigger), handle, checkpoint, available_now)
+    return start_stream(poll_file_stream(spark, inbox, max_files_per_trigger), handle, checkpoint, available_now)
 
 
 def stream_load(spark: SparkSession, inbox: str, warehouse: Warehouse, checkpoint: str,
@@ -85,7 +85,7 @@ def stream_load(spark: SparkSession, inbox: str, warehouse: Warehouse, checkpoin
         stamp = load_time or warehouse.load_time_of(_stream_key(checkpoint), batch_id, _utc_now())
         batch.load_landed(warehouse, _in_landing_order(batch_df), stamp)
 
-    return _start(poll_file_stream(spark, inbox, max_files_per_trigger), handle, checkpoint, available_now)
+    return start_stream(poll_file_stream(spark, inbox, max_files_per_trigger), handle, checkpoint, available_now)
 
 
 def stream_quality_report(spark: SparkSession, inbox: str, warehouse: Warehouse, checkpoint: str,
@@ -97,7 +97,7 @@ def stream_quality_report(spark: SparkSession, inbox: str, warehouse: Warehouse,
         stamp = warehouse.load_time_of(_stream_key(checkpoint), batch_id, _utc_now())
         warehouse.append_audit(landed.landed_quality_report(_in_landing_order(batch_df)), stamp)
 
-    return _start(poll_file_stream(spark, inbox, max_files_per_trigger), handle, checkpoint, available_now)
+    return start_stream(poll_file_stream(spark, inbox, max_files_per_trigger), handle, checkpoint, available_now)
 
 
 def stream_snapshot_profile(spark: SparkSession, inbox: str, out: str, checkpoint: str,
@@ -109,7 +109,7 @@ def stream_snapshot_profile(spark: SparkSession, inbox: str, out: str, checkpoin
         rows = landed.snapshot_profile(_in_landing_order(batch_df))
         rows.write.mode("overwrite").parquet(f"{out.rstrip('/')}/batch={batch_id}")
 
-    return _start(poll_file_stream(spark, inbox, max_files_per_trigger), handle, checkpoint, available_now)
+    return start_stream(poll_file_stream(spark, inbox, max_files_per_trigger), handle, checkpoint, available_now)
 
 
 def newest_positions(rows: DataFrame) -> DataFrame:
@@ -137,7 +137,7 @@ def stream_live_positions(spark: SparkSession, inbox: str, out: str, checkpoint:
             known = known.unionByName(batch_df.sparkSession.read.parquet(f"{out}/version={batch_id - 1}"))
         newest_positions(known).write.mode("overwrite").parquet(f"{out}/version={batch_id}")
 
-    return _start(poll_file_stream(spark, inbox, max_files_per_trigger), handle, checkpoint, available_now)
+    return start_stream(poll_file_stream(spark, inbox, max_files_per_trigger), handle, checkpoint, available_now)
 
 
 def read_positions(spark: SparkSession, out: str) -> DataFrame:

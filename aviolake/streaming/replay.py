@@ -19,7 +19,7 @@ from aviolake.functions import timestamp_to_epoch
 from aviolake.plans.warehouse import Warehouse
 from aviolake.sources import bronze as bronze_io
 from aviolake.sources.tables import read_poll_files, read_window_metrics
-from aviolake.streaming import loads
+from aviolake.streaming import flights, loads
 
 
 def replay(files: DataFrame, root: str, start_stream: Callable[[str, str], StreamingQuery]) -> None:
@@ -81,3 +81,14 @@ def stream_live_positions(spark: SparkSession, folder: str) -> DataFrame:
         lambda inbox, ckpt: loads.stream_live_positions(spark, inbox, out, ckpt),
     )
     return loads.read_positions(spark, out)
+
+
+def stream_flight_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    jobs._ready(spark)
+    wh = Warehouse(spark, session.new_run_folder(spark, "stream_flights"), session.new_namespace_prefix()).setup()
+    tables = flights.FlightTables(wh)
+    replay(
+        read_poll_files(spark, folder), session.new_run_folder(spark, "stream"),
+        lambda inbox, ckpt: flights.stream_flight_tracks(spark, inbox, tables, ckpt),
+    )
+    return tables.read()
