@@ -114,23 +114,6 @@ def pick_latest(vectors: DataFrame, snapshot_keys: list[str]) -> DataFrame:
     return vectors.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def pick_latest_with_reports(vectors: DataFrame, snapshot_keys: list[str]) -> DataFrame:
-    """The newest report of raw (text) ``vectors``, plus ``reports``: the group's distinct positions.
-
-    An aggregation: the newest report is the minimum of an ordering struct
-    that carries the row, and the distinct count is planned by Spark as a
-    two-step aggregation, both combined map-side.
-    """
-    lc = parse_double("last_contact")
-    order = [lc.isNull().alias("o_missing"), (-lc).alias("o_newest"), F.col("pos").alias("o_pos")]
-    carried = [c for c in vectors.columns if c not in (*snapshot_keys, "icao24")]
-    picked = vectors.groupBy(*snapshot_keys, "icao24").agg(
-        F.min(F.struct(*order, *[F.col(c) for c in carried])).alias("w"),
-        F.count_distinct("pos").alias("reports"),
-    )
-    return picked.select(*snapshot_keys, "icao24", *[F.col(f"w.{c}").alias(c) for c in carried], "reports")
-
-
 def rejection_reason(no_signal: Column, country: Column, velocity: Column,
                      last_contact: Column, time_position: Column,
                      max_velocity: float = MAX_VELOCITY_MS, max_position_age: int = MAX_POSITION_AGE_S) -> Column:
@@ -198,11 +181,16 @@ def dedup_latest(state_vectors: DataFrame) -> DataFrame:
     """The newest report per file and aircraft, before any rule is applied.
 
     Returns the chosen position, its raw ``last_contact`` text and
-    ``reports``, the number of distinct positions the aircraft had.
+    ``reports``, the number of distinct positions the aircraft had. Those are
+    counted apart from the choice: a count needs only a hash table, while
+    carrying the chosen text through the same aggregation would sort all rows.
     """
-    vectors = state_vectors.select("file_name", "icao24", "pos", "last_contact")
-    latest = pick_latest_with_reports(vectors, ["file_name"])
-    return latest.select("file_name", "icao24", "pos", "last_contact", "reports")
+    keys = ["file_name", "icao24"]
+    newest = Window.partitionBy(*keys).orderBy(*_newest_first(parse_double("last_contact"), False))
+    latest = state_vectors.select(*keys, "pos", "last_contact").withColumn("_rank", F.row_number().over(newest)).where("_rank = 1")
+    counted = state_vectors.groupBy(*keys).agg(F.count_distinct("pos").alias("reports"))
+    same = latest["file_name"].eqNullSafe(counted["file_name"]) & latest["icao24"].eqNullSafe(counted["icao24"])
+    return latest.join(counted, same).select(latest["file_name"], latest["icao24"], "pos", "last_contact", "reports")
 
 
 def snapshot_stats(annotated: DataFrame, keys: list[str]) -> DataFrame:
