@@ -1,8 +1,9 @@
 """Connected components of a large graph, by alternating star contraction.
 
 Each round points the neighbours of every node at the smallest one among them,
-with two group-bys and joins. Rounds are cut by reliable checkpoints, so a lost
-executor costs no more than one round, and nothing is gathered on the driver.
+with two group-bys and joins. A node with very many neighbours is dealt over
+several tasks. Rounds are cut by reliable checkpoints, so a lost executor costs
+no more than one round, and nothing is gathered on the driver.
 """
 
 from __future__ import annotations
@@ -10,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aviolake.llm.busy_keys import join_facts, rows_per_part
 
-def _star(edges: DataFrame, larger_only: bool) -> DataFrame:
+
+def _star(edges: DataFrame, larger_only: bool, part_rows: int) -> DataFrame:
     """One contraction of edges (a, b) with a > b: neighbours move to the smallest node they know."""
     both = edges if larger_only else edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("m", "a"))
-    moved = both.join(least, "a")
+    least = both.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("size")).withColumn("m", F.least("m", "a"))
+    moved = join_facts(both, least, "a", F.col("b"), part_rows)
     pairs = moved.where("b > a or b = m").select(F.greatest("b", "a").alias("x"), "m") if not larger_only else moved.where(
         "b <> m"
     ).select(F.col("b").alias("x"), "m").union(least.select(F.col("a").alias("x"), "m"))
@@ -30,9 +33,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"), (F.col("a") != F.col("b")).alias("real"))
     edges = edges.where("real").drop("real").distinct().checkpoint()
-    state = None
+    state = edges.count(), None
     while True:
-        edges = _star(_star(edges, larger_only=False), larger_only=True).checkpoint()
+        part_rows = rows_per_part(2 * state[0])  # the first contraction sees every edge in both directions
+        edges = _star(_star(edges, False, part_rows), True, part_rows).checkpoint()
         found = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if found == state:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(

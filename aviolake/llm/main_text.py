@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aviolake import session
+from aviolake.llm.busy_keys import join_facts, rows_per_part
 from aviolake.llm.columns import free_name, whole_text
 
 _MARKUP = re.compile(
@@ -42,7 +44,8 @@ _OTHER_PARTS = re.compile(
 _NEVER_OTHER = {"html", "body", "main", "article"}
 #: What text counts inside a part that its names mark as another one but that holds most of the page.
 _DOUBTFUL = 0.25
-_PARTS = 32
+#: Paths of all hosts, in characters, that are sent to every worker. With more, pages meet their host's path in a join.
+MAX_BROADCAST_CHARS = 20_000_000
 _DIGITS = re.compile(r"\d+")
 
 
@@ -211,18 +214,21 @@ def host(url: Column) -> Column:
 
 
 def host_paths(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """Rows (host, path): the article's path by the vote of most pages of the host."""
+    """Rows (host, path, size): the article's path by the vote of most pages of the host, and how many pages it has."""
 
     @F.arrow_udf("string")
     def best_path(texts: pa.Array) -> pa.Array:
         return pa.array([article_path(text.as_py()) for text in texts], pa.string())
 
     votes = pages.select(host(F.col(url)).alias("host"), best_path(whole_text(html)).alias("path"))
-    tally = votes.where("path is not null").groupBy("host", "path").agg(F.count("*").alias("votes"))
-    return tally.groupBy("host").agg(F.max_by("path", F.struct("votes", "path")).alias("path"))
+    tally = votes.groupBy("host", "path").agg(F.count("*").alias("votes"))
+    most = F.max_by("path", F.when(F.col("path").isNotNull(), F.struct("votes", "path")))
+    return tally.groupBy("host").agg(most.alias("path"), F.sum("votes").alias("size"))
 
 
-def with_main_text(pages: DataFrame, out: str, url: str = "url", html: str = "html") -> DataFrame:
+def with_main_text(
+    pages: DataFrame, out: str, url: str = "url", html: str = "html", max_broadcast_chars: int = MAX_BROADCAST_CHARS
+) -> DataFrame:
     """``pages`` with the main text in column ``out``: blocks in page order, a blank line between them.
 
     Character references are decoded and white space inside a block becomes one
@@ -234,12 +240,15 @@ def with_main_text(pages: DataFrame, out: str, url: str = "url", html: str = "ht
     def run(texts: pa.Array, paths: pa.Array) -> pa.Array:
         return pa.array([extract(t.as_py(), p.as_py()) for t, p in zip(texts, paths, strict=True)], pa.string())
 
-    name, path, part = (free_name(pages, c) for c in ("page_host", "page_path", "page_part"))
-    # A host with very many pages is dealt over several parts, each of which meets a copy of the host's path.
-    copies = F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1))).alias(part)
-    agreed = host_paths(pages, url, html).select(F.col("host").alias(name), F.col("path").alias(path), copies)
-    dealt = pages.withColumn(name, host(F.col(url))).withColumn(part, F.pmod(F.xxhash64(url, html), F.lit(_PARTS)).cast("int"))
-    joined = dealt.join(agreed, [name, part], "left")
+    session.shared_root(pages.sparkSession)
+    name, path = (free_name(pages, c) for c in ("page_host", "page_path"))
+    agreed = host_paths(pages, url, html).select(F.col("host").alias(name), F.col("path").alias(path), "size").checkpoint()
+    chars, n_pages = agreed.agg(F.sum(F.length(name) + F.coalesce(F.length(path), F.lit(0))), F.sum("size")).first()
+    named = pages.withColumn(name, host(F.col(url)))
+    if (chars or 0) <= max_broadcast_chars:  # the pages themselves stay where they are
+        joined = named.join(F.broadcast(agreed.drop("size")), name, "left")
+    else:
+        joined = join_facts(named, agreed, name, F.col(html), rows_per_part(n_pages or 0))
     return joined.withColumn(out, run(whole_text(html), F.col(path))).select(*pages.columns, out)
 
 

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aviolake import session
+from aviolake.llm.busy_keys import join_facts, rows_per_part
 from aviolake.llm.columns import free_name
 from aviolake.llm.components import connected_components
 
@@ -212,11 +213,11 @@ def near_duplicate_groups(
     session.shared_root(docs.sparkSession)
     prints = docs.select(F.col(doc_id).cast("long").alias("doc_id"), simhash(F.col(text), shingle_words).alias("fingerprint"))
     prints = prints.checkpoint()
-    nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).where("node is not null")
+    nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("size")).where("node is not null")
     links = fingerprint_links(nodes.select(F.col("fingerprint").alias("code"), "node"), max_distance)
     groups = nodes.join(connected_components(links), "node", "left")
-    named = groups.select("fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(named, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+    named = groups.select("fingerprint", F.coalesce("component", "node").alias("component_id"), "size")
+    return join_facts(prints, named, "fingerprint", F.col("doc_id"), rows_per_part(prints.count())).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:

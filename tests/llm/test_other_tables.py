@@ -76,6 +76,8 @@ def test_pages_follow_their_host(spark):
     assert texts[5] == "A & B\n\nTiny"
     assert (texts[6], texts[7], texts[8]) == ("", "", "plain text")
     assert got.columns == [*rows.columns, "text"]
+    joined = main_text.with_main_text(rows, "text", max_broadcast_chars=-1)  # as for very many hosts
+    assert {r.page_id: r.text for r in joined.collect()} == texts and joined.columns == got.columns
     assert main_text.with_main_text(rows.limit(0), "text").count() == 0
 
 
