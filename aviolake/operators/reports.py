@@ -8,13 +8,9 @@ total order, which Spark runs as a per-partition top-k followed by a merge
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aviolake.operators import views
-
 TOP_N = 10
 SHORT_TOP = 5  # length of the short top lists (busiest, fastest)
 
@@ -138,10 +134,8 @@ def country_index_json(index: DataFrame) -> DataFrame:
     return index.select("origin_country", F.to_json(F.struct(*fields, loaded)).alias("json"))
 
 
-def dashboard_frames(window_metrics: DataFrame, as_of: dt.datetime) -> dict[str, DataFrame]:
-    """All dashboard data derived from one staging table at one clock time."""
-    today = views.today_summary(window_metrics, as_of)
-    rolling = views.rolling_24h_activity(window_metrics, as_of)
+def dashboard_frames(today: DataFrame, rolling: DataFrame) -> dict[str, DataFrame]:
+    """All dashboard data, derived from the rows of the two analytics views."""
     index = country_index(today, rolling)
     return {
         "headline_kpis": headline_kpis(today, rolling),
