@@ -157,6 +157,29 @@ def test_redaction_finds_respelled_data_and_leaves_prose(documents, prose):
     assert personal_data.fit(documents(ODD)).trees == []
 
 
+def test_other_spellings_are_told_from_ordinary_numbers(documents, prose):
+    """Numbers, names and hosts are made up; none of the spellings below matches an exact pattern."""
+    pick = random.Random(3)
+    cards = ["4111 1111 1111 1111", "5500-0000-0000-0004", "340000000000009"]
+    texts = [
+        f"{prose(i, 8)} mail ann{i}@host{i}.example.com, server 10.{i % 200}.{pick.randrange(256)}.{pick.randrange(9)}, "
+        f"card {pick.choice(cards)} or call +{pick.randrange(1, 99)} {pick.randrange(100, 999)} {pick.randrange(1000000, 9999999)} {prose(i + 500, 8)}"
+        for i in range(600)
+    ]
+    trees = personal_data.fit(documents(texts))
+    found = {
+        "the server at 10[.]0[.]0[.]12 is down": "ip",
+        "please call (030) 123 4567 89 today": "phone",
+        "card 4111.1111.1111.1111 was charged": "card",
+        "write to ann.smith (at) example (dot) com": "email",
+    }
+    for text, kind in found.items():
+        base, extra = personal_data.find_spans(text, trees)
+        assert (base, [k for k, _, _ in extra]) == ([], [kind]), text
+    for text in ("from 1998 - 2004 and on", "see pages 112, 113, 114, 115", "on 2024-05-17 12:30 we met", "they won 3-2, 4-1, 5-0", "it cost 12,345,678"):
+        assert personal_data.find_spans(text, trees) == ([], []), text
+
+
 def _notices(text, templates):
     """Licence notices of one text by trying every run of words that starts and ends with a template's bigram."""
     pairs = lambda passage: list(pairwise(re.findall(r"[^\W_]+", passage.lower())))
