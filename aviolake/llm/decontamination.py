@@ -14,6 +14,7 @@ window texts instead, which gives the same rows.
 from __future__ import annotations
 
 from collections import defaultdict
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aviolake.llm.columns import digest_of_list, free_name, whole_text
-from aviolake.llm.words import ODD, split_words, text_bytes
+from aviolake.llm.words import ODD, portions, split_words, text_bytes
 
 WINDOW = 10
 #: The window set takes about 140 bytes a character in every Python worker.
@@ -73,6 +74,10 @@ class WindowSet:
 
     def scan(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[list[str]]]:
         """Per text: its words, the words inside any window, and the items with windows in it."""
+        n_words, n_hit, items = zip(*map(self._scan, portions(texts)), strict=True)
+        return np.concatenate(n_words), np.concatenate(n_hit), list(chain.from_iterable(items))
+
+    def _scan(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[list[str]]]:
         data, bounds = text_bytes(texts)
         starts, ends, hashes = split_words(data, bounds[:-1], _FOLD)
         first = np.searchsorted(starts, bounds)  # of each text's words

@@ -1,17 +1,31 @@
 """Splitting whole batches of text into hashed words with array operations.
 
 A batch of texts is one run of UTF-8 bytes, so all its words are found and
-hashed at once, without a Python object for each.
+hashed at once, without a Python object for each. The arrays take many times the
+room of the text they describe, so large batches are taken in portions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
 _POWERS = np.cumprod(np.full(4096, 0x100000001B3, np.uint64))
-_CHUNK = 1 << 22
+_CHUNK = 1 << 18
+_PORTION = 1 << 20
+
+
+def portions(texts: pa.Array) -> Iterator[pa.Array]:
+    """``texts`` in order, cut into arrays of about a megabyte; a longer text stays whole, alone."""
+    if texts.nbytes > _PORTION and len(texts) > 1:
+        half = len(texts) // 2
+        yield from portions(texts[:half])
+        yield from portions(texts[half:])
+    else:
+        yield texts
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

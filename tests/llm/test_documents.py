@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -180,6 +182,17 @@ def test_other_spellings_are_told_from_ordinary_numbers(documents, prose):
         assert personal_data.find_spans(text, trees) == ([], []), text
 
 
+def test_large_batches_are_scanned_in_little_memory(prose):
+    texts = pa.array([prose(i, 300) for i in range(200)] * 50)
+    windows = decontamination.WindowSet([("item", prose(7, 40))])
+    tracemalloc.start()
+    n_words, n_hit, items = windows.scan(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2 * texts.nbytes
+    assert (n_words == 300).all() and len(n_hit) == len(items) == len(texts)
+
+
 def _notices(text, templates):
     """Licence notices of one text by trying every run of words that starts and ends with a template's bigram."""
     pairs = lambda passage: list(pairwise(re.findall(r"[^\W_]+", passage.lower())))
