@@ -8,8 +8,8 @@ proposal by its format and context, and a threshold per kind, set on held-back
 examples to a wanted precision, decides which ones are redacted too.
 
 There are no labels for such spellings, so examples are made from the corpus:
-base spans of a bounded sample of documents are respelled in their own context,
-beside dates, amounts and codes in the same places.
+the base spans of all documents are respelled in their own context, beside dates,
+amounts and codes in the same places.
 """
 
 from __future__ import annotations
@@ -29,7 +29,6 @@ from aviolake import session
 from aviolake.llm.columns import free_name, whole_text
 
 KINDS = ("email", "ip", "card", "phone")
-MAX_TRAINING_DOCS = 3_000
 PRECISION = 0.98
 
 Span = tuple[str, int, int]
@@ -199,45 +198,52 @@ def _nodes(tree) -> list[tuple]:
     return out
 
 
-def fit(docs: DataFrame, text: str = "text", max_docs: int = MAX_TRAINING_DOCS, precision: float = PRECISION) -> BoostedTrees:
-    """Trees and thresholds from at most ``max_docs`` documents that hold base spans, those with the smallest text hash; equal texts count once.
+def fit(docs: DataFrame, text: str = "text", precision: float = PRECISION) -> BoostedTrees:
+    """Trees and thresholds from every document that can hold base spans; equal texts count once.
 
+    Proposals of one format have equal features, so the examples of all documents
+    are counted by features and label, and the trees learn from those counts.
+    Texts are never exchanged between tasks, only the examples made from them.
     Without examples of both outcomes nothing beyond the base spans is selected.
     """
     body = whole_text(text)
 
-    @F.arrow_udf("array<struct<label:double,x:array<double>>>")
+    @F.arrow_udf("array<struct<label:float,x:array<float>>>")
     def make(texts: pa.Array) -> pa.Array:
         rows = [[{"label": y, "x": x} for y, x in examples(t.as_py())] for t in texts]
-        return pa.array(rows, pa.list_(pa.struct([("label", pa.float64()), ("x", pa.list_(pa.float64()))])))
-
-    # The hashes are chosen first, so that no task ever holds more texts than it reads.
-    hashed = docs.select(F.xxhash64(body).alias("hash"), body.alias("text"))
-    likely = F.col("text").rlike(r"@[A-Za-z0-9]|[0-9][0-9 .()-]{7}")
-    smallest = hashed.where(likely).select("hash").distinct().orderBy("hash").limit(max_docs)
-    last = smallest.agg(F.max("hash")).first()[0]
-    if last is None:
-        return BoostedTrees([], dict.fromkeys(KINDS, 2.0))
-    chosen = hashed.where(F.col("hash") <= last).where(likely).dropDuplicates(["hash"])
-    made = chosen.select("hash", F.explode(make("text")).alias("e")).select("hash", "e.label", array_to_vector("e.x").alias("features"), "e.x")
-    made = made.repartition(1, "hash").sortWithinPartitions("hash", "x").checkpoint()  # a bounded sample
-    training, held = made.where("pmod(hash, 4) > 0"), made.where("pmod(hash, 4) = 0")
+        return pa.array(rows, pa.list_(pa.struct([("label", pa.float32()), ("x", pa.list_(pa.float32()))])))
+
+    likely = body.rlike(r"@[A-Za-z0-9-]|[0-9][0-9 .()-]{6}")  # every base span has one of these
+    made = docs.where(likely).select(F.xxhash64(body).alias("hash"), make(body).alias("made")).dropDuplicates(["hash"])
+    made = made.select((F.pmod("hash", F.lit(4)) == 0).alias("held"), F.explode("made").alias("e"))
+    counts = made.groupBy("held", "e.label", "e.x").agg(F.count("*").cast("double").alias("n"))
+    counts = counts.select("held", "label", "x", "n", array_to_vector(F.col("x").cast("array<double>")).alias("features"))
+    counts = counts.repartition(1).sortWithinPartitions("held", "label", "x").checkpoint()  # a row per format: few, in one order
+    training, held = counts.where("not held"), counts.where("held")
     if training.select("label").distinct().count() < 2:
         return BoostedTrees([], dict.fromkeys(KINDS, 2.0))
-    model = GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, seed=7).fit(training)
+    model = GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, seed=7, weightCol="n").fit(training)
     trees = BoostedTrees([(w, _nodes(t)) for w, t in zip(model.treeWeights, model.trees, strict=True)], {})
-    scored = [(KINDS[int(r.x[0])], trees.probability(r.x), r.label) for r in held.select("x", "label").collect()]
-    trees.thresholds = {kind: _threshold([(p, y) for k, p, y in scored if k == kind], precision) for kind in KINDS}
+
+    @F.arrow_udf("double")
+    def probability(x: pa.Array) -> pa.Array:
+        return pa.array([trees.probability(row) for row in x.to_pylist()], pa.float64())
+
+    scored = held.groupBy(F.col("x")[0].cast("int").alias("kind"), probability("x").alias("p"))
+    scored = scored.agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("label")).alias("right")).collect()
+    trees.thresholds = {kind: _threshold([(r.p, r.n, r.right) for r in scored if r.kind == i], precision) for i, kind in enumerate(KINDS)}
     return trees
 
 
-def _threshold(scored: list[tuple[float, float]], precision: float) -> float:
-    """The lowest probability from which on held-back proposals reach the wanted precision; 2 if none does."""
-    best, right = 2.0, 0.0
-    ranked = sorted(scored, reverse=True)
-    for n, (p, y) in enumerate(ranked, 1):
-        right += y
-        if right >= precision * n and (n == len(ranked) or ranked[n][0] < p):
+def _threshold(scored: list[tuple[float, float, float]], precision: float) -> float:
+    """The lowest probability from which on held-back proposals reach the wanted precision; 2 if none does.
+
+    ``scored`` has each probability once, with its proposals and how many of them are right.
+    """
+    best, total, right = 2.0, 0.0, 0.0
+    for p, n, good in sorted(scored, reverse=True):
+        total, right = total + n, right + good
+        if right >= precision * total:
             best = p
     return max(best, 0.5)
 

@@ -182,6 +182,22 @@ def test_other_spellings_are_told_from_ordinary_numbers(documents, prose):
         assert personal_data.find_spans(text, trees) == ([], []), text
 
 
+def test_spellings_are_learned_from_every_document(documents, prose, monkeypatch):
+    """Addresses are made up. Training stops once its rows are counted."""
+    texts = [f"{prose(i, 4)} ann{i}@host{i}.example.com" for i in range(3_500)] + ["dns 8.8.8.8, up", "ann@-x.example"]
+    learned = []
+
+    def count(_, rows):
+        learned.append(rows.agg({"n": "sum"}).first()[0])
+        raise InterruptedError
+
+    monkeypatch.setattr(personal_data.GBTClassifier, "fit", count)
+    with pytest.raises(InterruptedError):
+        personal_data.fit(documents(texts + texts[:100]))
+    kept = documents(texts).where("pmod(xxhash64(text), 4) > 0").collect()
+    assert learned == [sum(len(list(personal_data.examples(r.text))) for r in kept)]
+
+
 def test_large_batches_are_scanned_in_little_memory(prose):
     texts = pa.array([prose(i, 300) for i in range(200)] * 50)
     windows = decontamination.WindowSet([("item", prose(7, 40))])
