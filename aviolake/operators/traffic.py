@@ -102,35 +102,45 @@ def resampled_tracks(silver: DataFrame) -> DataFrame:
     Between two fixes an aircraft is taken to follow the great circle at even
     speed and to climb evenly; ``gap_seconds`` says how far they are apart.
     Each fix answers for the marks up to the next one, so no search is needed.
+    Flights follow each other in time, so all windows share one order of an
+    aircraft's fixes, and what both ends of an arc give is worked out once a fix.
     """
-    whole = Window.partitionBy("icao24", "flight")
-    in_order = whole.orderBy("time_position")
-    known = _airborne_fixes(silver, "file_name").withColumn("flight_start", F.min("time_position").over(whole)).where("place is not null")
-    after = F.struct("time_position", "place", "baro_altitude")
-    steps = known.withColumn("next", F.lead(after).over(in_order))
+    by_time = Window.partitionBy("icao24").orderBy("time_position")
+    first_fix = F.last(F.when(F.col("starts") == 1, F.col("time_position")), ignorenulls=True)
+    known = _airborne_fixes(silver, "file_name").withColumn("flight_start", first_fix.over(by_time)).where("place is not null")
+    after = F.lead(F.struct("flight", "time_position", "place", "baro_altitude")).over(by_time)
+    steps = known.withColumn("after", after).withColumn("next", F.when(F.col("after.flight") == F.col("flight"), F.col("after")))
+    here, there = (F.col("place.longitude"), F.col("place.latitude")), (F.col("next.place.longitude"), F.col("next.place.latitude"))
+    start, stop = _on_sphere(*here), _on_sphere(*there)
     t, end = F.col("time_position"), F.coalesce(F.col("next.time_position") - 1, F.col("time_position"))
     first = t + F.pmod(-t, F.lit(MARK_SECONDS))
-    marks = steps.withColumn("mark_time", F.explode(F.when(first <= end, F.sequence(first, end, F.lit(MARK_SECONDS).cast("bigint")))))
+    marks = steps.where(first <= end).select(
+        "icao24", "time_position", "flight_start", "baro_altitude",
+        here[0].alias("longitude"), here[1].alias("latitude"),
+        (F.col("next.time_position") - t).alias("gap"),
+        (F.col("next.baro_altitude") - F.col("baro_altitude")).alias("climb"),
+        (great_circle_km(*here, *there) / EARTH_RADIUS_KM).alias("arc"),
+        *[value.alias(f"start_{axis}") for axis, value in start.items()],
+        *[value.alias(f"stop_{axis}") for axis, value in stop.items()],
+        F.sequence(first, end, F.lit(MARK_SECONDS).cast("bigint")).alias("marks"),
+    ).withColumn("mark_time", F.explode("marks"))
 
     at_fix = F.col("mark_time") == t
-    gap = F.col("next.time_position") - t
-    share = (F.col("mark_time") - t) / gap
-    here, there = (F.col("place.longitude"), F.col("place.latitude")), (F.col("next.place.longitude"), F.col("next.place.latitude"))
-    arc = great_circle_km(*here, *there) / EARTH_RADIUS_KM
-    a, b = F.sin((1 - share) * arc), F.sin(share * arc)  # weights of both ends along the arc
-    start, stop = _on_sphere(*here), _on_sphere(*there)
-    x, y, z = (a * start[axis] + b * stop[axis] for axis in "xyz")
-    stays = at_fix | (arc < 1e-12)
-    return marks.select(
+    share = (F.col("mark_time") - t) / F.col("gap")
+    a, b = F.sin((1 - share) * F.col("arc")), F.sin(share * F.col("arc"))  # weights of both ends along the arc
+    placed = marks.withColumns({"share": share, "a": a, "b": b}).withColumns(
+        {axis: F.col("a") * F.col(f"start_{axis}") + F.col("b") * F.col(f"stop_{axis}") for axis in "xyz"}
+    )
+    stays = at_fix | (F.col("arc") < 1e-12)
+    x, y, z = F.col("x"), F.col("y"), F.col("z")
+    return placed.select(
         "icao24",
         "mark_time",
         "flight_start",
-        F.when(stays, here[0]).otherwise(F.degrees(F.atan2(y, x))).alias("longitude"),
-        F.when(stays, here[1]).otherwise(F.degrees(F.atan2(z, F.sqrt(x * x + y * y)))).alias("latitude"),
-        F.when(at_fix, F.col("baro_altitude"))
-        .otherwise(F.col("baro_altitude") + share * (F.col("next.baro_altitude") - F.col("baro_altitude")))
-        .alias("baro_altitude"),
-        F.when(at_fix, F.lit(0)).otherwise(gap).cast("bigint").alias("gap_seconds"),
+        F.when(stays, F.col("longitude")).otherwise(F.degrees(F.atan2(y, x))).alias("longitude"),
+        F.when(stays, F.col("latitude")).otherwise(F.degrees(F.atan2(z, F.sqrt(x * x + y * y)))).alias("latitude"),
+        F.when(at_fix, F.col("baro_altitude")).otherwise(F.col("baro_altitude") + F.col("share") * F.col("climb")).alias("baro_altitude"),
+        F.when(at_fix, F.lit(0)).otherwise(F.col("gap")).cast("bigint").alias("gap_seconds"),
     )
 
 
