@@ -5,6 +5,9 @@ All read silver, where an aircraft has at most one report per snapshot.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,9 +22,9 @@ MARK_SECONDS = 300
 CLOSE_KM = 20.0
 CLOSE_ALTITUDE_M = 300.0
 CLOSE_SECONDS = 60
-# Cells three times as wide as that: most aircraft are near one or two of them along each axis.
-_CELL_KM = 3 * CLOSE_KM
-_CELL_M = 3 * CLOSE_ALTITUDE_M
+# Cells six times as wide as that: an aircraft is listed in fewer than two of them on average.
+_CELL_KM = 6 * CLOSE_KM
+_CELL_M = 6 * CLOSE_ALTITUDE_M
 
 
 def has_position() -> Column:
@@ -149,36 +152,45 @@ def close_encounters(silver: DataFrame) -> DataFrame:
 
     Positions become points in space around the earth's centre, where no two
     aircraft within 20 km differ by more along any axis. Space is cut into
-    cells, also by height; one aircraft of a pair looks only into its own
-    cell, the other is listed in every cell near it. Poles and the 180th
-    meridian need no special case, and no poll is compared all against all.
+    cells, also by height. Each aircraft is listed in its own cell and in those
+    that begin within reach above it, so a pair meets where the higher of the
+    two is at home along every axis, and only there does it count. Poles and the
+    180th meridian need no special case, and no poll is compared all against all.
     """
     flying = silver.where(
         ~F.col("on_ground") & F.col("icao24").isNotNull() & F.col("time_position").isNotNull() & F.col("baro_altitude").isNotNull() & has_position()
     )
     space = _on_sphere(F.col("longitude"), F.col("latitude"), EARTH_RADIUS_KM)
     axes = {**{axis: (value, _CELL_KM, CLOSE_KM + 0.001) for axis, value in space.items()}, "h": (F.col("baro_altitude"), _CELL_M, CLOSE_ALTITUDE_M)}
-    facts = F.struct("icao24", "time_position", "longitude", "latitude", "baro_altitude")
-    keys = ["file_name", *axes]
-    own = flying.select("file_name", "snapshot_time", facts.alias("a"), *[F.floor(v / size).alias(axis) for axis, (v, size, _) in axes.items()])
-    near = flying.select("file_name", facts.alias("b"), *[v.alias(axis) for axis, (v, _, _) in axes.items()])
-    for axis, (_, size, reach) in axes.items():
-        cells = F.sequence(F.floor((F.col(axis) - reach) / size), F.floor((F.col(axis) + reach) / size))
-        near = near.withColumn(axis, F.explode(cells))
-    distance = great_circle_km(F.col("a.longitude"), F.col("a.latitude"), F.col("b.longitude"), F.col("b.latitude"))
-    pairs = own.join(near, keys).where(
-        (F.col("a.icao24") < F.col("b.icao24"))
-        & (F.lower("a.icao24") != F.lower("b.icao24"))
-        & (F.abs(F.col("a.baro_altitude") - F.col("b.baro_altitude")) <= CLOSE_ALTITUDE_M)
-        & (F.abs(F.col("a.time_position") - F.col("b.time_position")) <= CLOSE_SECONDS)
+    facts = ["file_name", "snapshot_time", "icao24", "time_position", "longitude", "latitude", "baro_altitude"]
+    listed = flying.select(*facts, *[v.alias(axis) for axis, (v, _, _) in axes.items()], F.lit(0).alias("home"))
+    for bit, (axis, (_, size, reach)) in enumerate(axes.items()):
+        own = F.floor(F.col(axis) / size)
+        cells = F.sequence(own, F.floor((F.col(axis) + reach) / size))
+        listed = listed.select("*", F.explode(cells).alias("cell")).withColumn("home", F.col("home") + F.when(F.col("cell") == own, 1 << bit).otherwise(0))
+        listed = listed.withColumn(axis, F.col("cell")).drop("cell")
+
+    def both(column: str) -> tuple[Column, Column]:
+        return F.col(f"a.{column}"), F.col(f"b.{column}")
+
+    (id_a, id_b), (height_a, height_b), (time_a, time_b) = both("icao24"), both("baro_altitude"), both("time_position")
+    same_cell = reduce(and_, (a == b for a, b in map(both, ["file_name", *axes])))
+    pairs = listed.alias("a").join(listed.alias("b"), same_cell).where(
+        (F.col("a.home").bitwiseOR(F.col("b.home")) == (1 << len(axes)) - 1)
+        & (id_a < id_b)
+        & (F.lower(id_a) != F.lower(id_b))
+        & (F.abs(height_a - height_b) <= CLOSE_ALTITUDE_M)
+        & (F.abs(time_a - time_b) <= CLOSE_SECONDS)
     )
+    # Both sides are asked for the same columns, so the listed aircraft are exchanged once for the two.
+    snapshot_a, snapshot_b = both("snapshot_time")
     return pairs.select(
-        "file_name",
-        "snapshot_time",
-        F.col("a.icao24").alias("aircraft_a"),
-        F.col("b.icao24").alias("aircraft_b"),
-        distance.alias("distance_km"),
-        F.abs(F.col("a.baro_altitude") - F.col("b.baro_altitude")).alias("altitude_gap_m"),
+        F.col("a.file_name").alias("file_name"),
+        F.when(id_a < id_b, snapshot_a).otherwise(snapshot_b).alias("snapshot_time"),
+        id_a.alias("aircraft_a"),
+        id_b.alias("aircraft_b"),
+        great_circle_km(F.col("a.longitude"), F.col("a.latitude"), F.col("b.longitude"), F.col("b.latitude")).alias("distance_km"),
+        F.abs(height_a - height_b).alias("altitude_gap_m"),
     ).where(F.col("distance_km") <= CLOSE_KM)
 
 
