@@ -18,7 +18,6 @@
 from __future__ import annotations
 
 import os
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -31,52 +30,57 @@ from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, St
 
 from aviolake import session
 from aviolake.llm.token_ids import RANK_FILE, codec
+from aviolake.llm.words import portions
 
 CAPACITY = 1024
 END_TOKEN = 2
 #: Tokens that stand for a string of their own in a text, which the byte ranks do not have.
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
-_CACHED_WORDS = 800_000
-_MIXED_SPACE = re.compile(r" [^\S ]|[^\S ] ")
 _NONE = 1e-6
 _ROUNDS = 200
 _WORTHWHILE = 5
 
 
-class WordEncoder:
-    """Token ids of whole texts as little-endian 32-bit integers, encoding each distinct word once.
+def encode(text: str, rank_file: str) -> bytes:
+    """Token ids of a whole text as little-endian 32-bit integers. Special tokens are cut out first."""
+    for token, number in SPECIAL_TOKENS.items():
+        if token in text:
+            return np.array([number], "<u4").tobytes().join(encode(part, rank_file) for part in text.split(token))
+    return codec(rank_file).encode(text)
 
-    Byte-level BPE with this split pattern never joins a word with the space
-    after it, so a text may be cut before any single space that has a visible
-    character on either side. Other texts are encoded whole. Special tokens
-    are cut out first.
-    """
 
-    def __init__(self, rank_file: str):
-        self._encode = codec(rank_file).encode
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        for token, number in SPECIAL_TOKENS.items():
-            if token in text:
-                return np.array([number], "<u4").tobytes().join(self.encode(part) for part in text.split(token))
-        first, *words = text.split(" ")
-        if not all(words) or _space_beside_space(text):
-            return self._encode(text)
-        known = self.known
-        for word in set(words).difference(known):
-            known[word] = self._encode(" " + word)
-        ids = self._encode(first) + b"".join([known[w] for w in words])
-        if len(known) > _CACHED_WORDS:
-            known.clear()
-        return ids
-
-
-def _space_beside_space(text: str) -> bool:
-    """Whether a space stands beside other white space."""
-    if text.replace("\n", "").isprintable():
-        return "\n " in text or " \n" in text
-    return _MIXED_SPACE.search(text) is not None
+def cut_documents(
+    batch: pa.RecordBatch, rank_file: str, task: int, seen: Counter, capacity: int = CAPACITY, end_token: int = END_TOKEN
+) -> Iterator[pa.RecordBatch]:
+    """The pieces of a batch of document ids and texts, handed on after about a megabyte of text each.
+
+    ``seen`` counts the task's pieces by length, from one batch to the next.
+    """
+    end, at = np.array([end_token], "<u4").tobytes(), 0
+    for texts in portions(batch.column(1)):
+        rows = []
+        for row, text in enumerate(texts, at):
+            ids = encode(text.as_py() or "", rank_file) + end
+            total = len(ids) // 4
+            cuts = [0, *range(total % capacity or capacity, total + 1, capacity)] if total > capacity else [0, total]
+            for piece, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
+                rows.append((row, piece, a, b - a, ids[4 * a : 4 * b], seen[b - a]))
+                seen[b - a] += 1
+        at += len(texts)
+        if rows:
+            row, piece, start, length, ids, nth = zip(*rows, strict=True)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column(0).take(pa.array(row)),
+                    pa.array(piece, pa.int32()),
+                    pa.array(start, pa.int64()),
+                    pa.array(length, pa.int64()),
+                    pa.array(ids, pa.binary()),
+                    pa.array([task] * len(rows), pa.int32()),
+                    pa.array(nth, pa.int64()),
+                ],
+                names=["doc_id", "piece", "start", "length", "ids", "task", "nth"],
+            )
 
 
 def token_pieces(
@@ -103,33 +107,11 @@ def token_pieces(
             StructField("nth", LongType()),
         ]
     )
-    end = np.array([end_token], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task, seen = WordEncoder(rank_file), TaskContext.get().partitionId(), Counter()
+        task, seen = TaskContext.get().partitionId(), Counter()
         for batch in batches:
-            rows = []
-            for row, text in enumerate(batch.column(1)):
-                ids = encoder.encode(text.as_py() or "") + end
-                total = len(ids) // 4
-                cuts = [0, *range(total % capacity or capacity, total + 1, capacity)] if total > capacity else [0, total]
-                for piece, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
-                    rows.append((row, piece, a, b - a, ids[4 * a : 4 * b], seen[b - a]))
-                    seen[b - a] += 1
-            if rows:
-                row, piece, start, length, ids, nth = zip(*rows, strict=True)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).take(pa.array(row)),
-                        pa.array(piece, pa.int32()),
-                        pa.array(start, pa.int64()),
-                        pa.array(length, pa.int64()),
-                        pa.array(ids, pa.binary()),
-                        pa.array([task] * len(rows), pa.int32()),
-                        pa.array(nth, pa.int64()),
-                    ],
-                    names=schema.names,
-                )
+            yield from cut_documents(batch, rank_file, task, seen, capacity, end_token)
 
     return docs.select(F.col(doc_id), F.col(text)).mapInArrow(cut, schema)
 

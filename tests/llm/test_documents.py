@@ -6,6 +6,7 @@ import os
 import random
 import re
 import tracemalloc
+from collections import Counter
 from itertools import pairwise
 
 import numpy as np
@@ -112,6 +113,20 @@ def test_packing_places_every_token_once(spark, documents, prose):
     assert packing.pack_documents(documents(texts).limit(0)).count() == 0
 
 
+def test_large_batches_are_cut_into_pieces_in_little_memory(prose):
+    rank_file = os.path.join(os.environ["TOKENIZER_DIR"], packing.RANK_FILE)
+    texts = pa.array([prose(i, 300) for i in range(4_000)])
+    packing.encode("", rank_file)  # loads the vocabulary
+    seen, pieces = Counter(), 0
+    tracemalloc.start()
+    for made in packing.cut_documents(pa.record_batch([pa.array(range(len(texts))), texts], ["doc_id", "text"]), rank_file, 0, seen):
+        pieces += made.num_rows
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < texts.nbytes / 2
+    assert pieces == sum(seen.values()) >= len(texts)
+
+
 def test_solver_stays_near_the_bound():
     pick = np.random.default_rng(1)
     counts = np.bincount(pick.integers(1, 1025, 20_000), minlength=1025)
